@@ -57,7 +57,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return round(value, 6)
+        return value
     if hasattr(value, "item"):
         return _norm(value.item())
     return value
@@ -75,12 +75,12 @@ def assert_same(df, sql: str, sf: str, ordered: bool = False) -> None:
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     if not ordered:
         def key(r):
-            return tuple((v is None, str(type(v)), str(v)) for v in r)
+            return tuple((v is None, str(type(v)), str(round(v, 4) if isinstance(v, float) else v)) for v in r)
         got, want = sorted(got, key=key), sorted(want, key=key)
     for g, w in zip(got, want):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) or isinstance(b, float):
-                assert a is not None and b is not None and abs(float(a) - float(b)) < 1e-6, (g, w)
+                assert a is not None and b is not None and abs(float(a) - float(b)) < 1e-9 * max(1.0, abs(float(b))), (g, w)
             else:
                 assert a == b, (g, w)
