@@ -35,9 +35,11 @@ def shared_dir(spark: SparkSession) -> str:
     deployment (or by a test harness); a machine-local folder would be lost
     with its executor.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        current = spark.sparkContext.getCheckpointDir()
+        # setCheckpointDir(dir) checkpoints into dir/<context id>; the shared folder is dir.
+        path = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")
