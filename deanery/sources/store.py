@@ -60,6 +60,11 @@ class TableStore:
         last = records[-1]
         return last["seq"], json.loads(last["state"])
 
+    def info(self) -> dict:
+        """The ``info`` of the latest published record (counters a job keeps between batches)."""
+        records = self._records()
+        return json.loads(records[-1]["info"] or "{}") if records else {}
+
     def committed(self, batch_id: str) -> dict | None:
         """The record of ``batch_id`` if it was published, else None."""
         for record in self._records():
