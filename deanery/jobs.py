@@ -13,9 +13,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deanery.plans import academics, attendance, audit, enrollment, grades, purge, quality, reports, students
-from deanery.plans import timetable
+from deanery.plans import (academics, attendance, audit, batches, enrollment, grades, loads, models, network,
+                           purge, quality, reports, sketches, students, timetable)
 from deanery.sources.tables import Tables
+from deanery.streaming import activity as activity_streams
+from deanery.streaming import requests as request_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -100,3 +102,32 @@ grade_change_history = on_folder(audit.grade_change_history)
 classroom_conflicts = on_folder(timetable.classroom_conflicts)
 faculty_timetable_clash = on_folder(timetable.faculty_timetable_clash)
 student_timetable_clash = on_folder(timetable.student_timetable_clash)
+
+# Graphs, sketches and models.
+co_enrollment_components = on_folder(network.co_enrollment_components)
+exposure_contacts = on_folder(network.exposure_contacts)
+approx_distinct_students_per_course = on_folder(sketches.approx_distinct_students_per_course)
+approx_section_size_quantiles = on_folder(sketches.approx_section_size_quantiles)
+heavy_requested_offerings = on_folder(sketches.heavy_requested_offerings)
+withdrawal_risk_model = on_folder(models.withdrawal_risk_model)
+grade_prediction = on_folder(models.grade_prediction)
+course_recommendation = on_folder(models.course_recommendation)
+student_segments = on_folder(models.student_segments)
+
+# Jobs with side effects: they publish tables in a store under the shared checkpoint folder.
+enroll_batch = batches.enroll_batch
+grade_batch = batches.grade_batch
+dropped_enrollment_purge = batches.dropped_enrollment_purge
+quality_scan = batches.quality_scan
+student_upsert = batches.student_upsert
+student_versions = batches.student_versions
+load_records = loads.load_records
+offering_load = loads.offering_load
+student_intake = loads.student_intake
+enrollment_load = loads.enrollment_load
+attendance_ingest = loads.attendance_ingest
+enroll_request_stream = request_streams.enroll_request_stream
+seat_availability_stream = request_streams.seat_availability_stream
+grade_request_stream = request_streams.grade_request_stream
+attendance_stream = activity_streams.attendance_stream
+audit_activity_stream = activity_streams.audit_activity_stream

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deanery.session import shared_dir
+
 _ROW_BITS = 33
 
 
@@ -45,11 +47,8 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str | Column],
               .withColumn("_mono", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mono"), _ROW_BITS))
               .withColumn("_row", F.col("_mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
-    if spark.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
-    else:
-        # Without a shared folder, pin the tagged rows in memory and on local disk.
-        tagged = tagged.persist()
+    shared_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deanery.session import shared_dir
+
 _ROW_BITS = 33
 
 
@@ -27,10 +29,8 @@ def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
     group_by = list(group_by)
     tagged = (df.orderBy(*group_by, order_by)
               .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS)))
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
-    else:
-        tagged = tagged.persist()
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     end = 0 if inclusive else -1
     local = Window.partitionBy("_slice", *group_by).orderBy(order_by).rowsBetween(
         Window.unboundedPreceding, end)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deanery.functions.rules import grade_points
+from deanery.functions.time import hour_start
 from deanery.plans.common import distinct_rows, section_seats
 from deanery.plans.reports import course_enrollment_counts
 from deanery.sources.tables import Tables
@@ -345,7 +346,7 @@ GROUP BY co.faculty_id
 
 def registration_rush_profile(t: Tables) -> DataFrame:
     """Requests per hour of registration, distinct students, and the share aimed at the top section."""
-    r = t.enroll_request.select("student_id", "offering_id", F.date_trunc("hour", "requested_at").alias("hour"))
+    r = t.enroll_request.select("student_id", "offering_id", hour_start(F.col("requested_at")).alias("hour"))
     top = (t.enroll_request.where(F.col("offering_id").isNotNull()).groupBy("offering_id")
            .agg(F.count(F.lit(1)).alias("n"))
            .orderBy(F.desc("n"), F.asc("offering_id")).limit(1)

@@ -183,6 +183,38 @@ def load_all(t: Tables, actor: str = BATCH_ACTOR, as_of: str = BATCH_TIME) -> di
     return out
 
 
+OFFERING_LOAD_SQL = """
+WITH v AS (SELECT DISTINCT * FROM course_offering
+           WHERE offering_id IS NOT NULL AND length(offering_id) <= 15
+             AND course_id IN (SELECT course_id FROM course) AND semester_id IN (SELECT semester_id FROM semester)
+             AND faculty_id IN (SELECT faculty_id FROM faculty))
+SELECT * FROM v WHERE offering_id = (SELECT min(offering_id) FROM v w WHERE w.course_id = v.course_id
+                                      AND w.semester_id = v.semester_id AND w.faculty_id = v.faculty_id)
+"""
+
+STUDENT_INTAKE_SQL = """
+WITH v AS (SELECT DISTINCT * FROM student
+           WHERE student_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+             AND dept_id IS NOT NULL AND email IS NOT NULL AND length(student_id) <= 10
+             AND length(first_name) <= 50 AND length(last_name) <= 50 AND length(email) <= 100
+             AND coalesce(length(phone) <= 15, true) AND dept_id IN (SELECT dept_id FROM department)
+             AND email LIKE '%@%.%')
+SELECT * FROM v WHERE student_id = (SELECT min(student_id) FROM v w WHERE lower(w.email) = lower(v.email))
+"""
+
+ENROLLMENT_LOAD_SQL = """
+WITH v AS (SELECT DISTINCT * FROM enrollment
+           WHERE enrollment_id IS NOT NULL AND length(enrollment_id) <= 15
+             AND student_id IN (SELECT student_id FROM student)
+             AND offering_id IN (SELECT offering_id FROM course_offering))
+SELECT enrollment_id, student_id, offering_id, enrollment_date, grade,
+       CASE lower(trim(status)) WHEN 'active' THEN 'Active' WHEN 'completed' THEN 'Completed'
+            WHEN 'withdrawn' THEN 'Withdrawn' WHEN 'dropped' THEN 'Dropped' ELSE status END AS status
+FROM v WHERE enrollment_id = (SELECT min(enrollment_id) FROM v w WHERE w.student_id = v.student_id
+                              AND w.offering_id = v.offering_id)
+"""
+
+
 # -- jobs over a source folder --------------------------------------------
 
 def _store_load(spark: SparkSession, folder: str, job: str, loaded: dict[str, Loaded],
@@ -221,8 +253,9 @@ def enrollment_load(spark: SparkSession, folder: str) -> DataFrame:
 def attendance_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the accepted marks of the attendance feed; quarantine the rest with the reason."""
     t = Tables(spark, folder)
-    return _store_load(spark, folder, "attendance_ingest", {"attendance": load_marks(t.attendance, t.enrollment)},
-                       "attendance")
+    stored = _store_load(spark, folder, "attendance_ingest",
+                         {"attendance": load_marks(t.attendance, t.enrollment)}, "attendance")
+    return stored.select("attendance_id", "enrollment_id", "date", "status")
 
 
 def load_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -29,17 +31,25 @@ def build_session(master: str = "local[*]", app: str = "deanery",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, also made the checkpoint folder.
 
-    Lineage cuts and job-owned tables go here. It must be set by the
-    deployment (or by a test harness); a machine-local folder would be lost
-    with its executor.
+    Lineage cuts and job-owned tables go here. The deployment sets it to
+    shared storage; a machine-local folder would be lost with its executor.
+    Only a single-machine (local) session without a setting gets a scratch
+    folder of its own, as tests do.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
         # setCheckpointDir(dir) checkpoints into dir/<context id>; the shared folder is dir.
-        path = current.rstrip("/").rsplit("/", 1)[0] if current else None
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return path.rstrip("/")
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="deanery-shared-")
+        sc.setCheckpointDir(path)
+        return path
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")

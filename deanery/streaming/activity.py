@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deanery.functions.rules import canonical_mark
+from deanery.functions.time import hour_start
 from deanery.plans.common import mark_counts
 from deanery.sources.store import TableStore, store_for
 from deanery.sources.tables import SCHEMAS, table_path
@@ -75,7 +76,7 @@ def daily_counts(store: TableStore) -> DataFrame:
 
 def process_hourly(store: TableStore, batch: DataFrame, commit_id: str) -> None:
     """Upsert the updated hourly windows of one micro-batch into the activity table."""
-    update = batch.select("changed_by", F.col("hour").cast("timestamp_ntz").alias("hour"), "action_type",
+    update = batch.select("changed_by", "hour", "action_type",
                           F.col("count").alias("entries"))
     keys = ["changed_by", "hour", "action_type"]
     if store.has("hourly_activity"):
@@ -94,7 +95,7 @@ def start_audit_activity_stream(store: TableStore, audit_path: str, once: bool =
     events = stream.withColumn("_event", F.timestamp_seconds(F.unix_timestamp("action_date")))
     hourly = (events.withWatermark("_event", AUDIT_LATENESS)
               .groupBy("changed_by", F.window("_event", "1 hour"), "action_type")
-              .agg(F.count(F.lit(1)).alias("count"), F.min(F.date_trunc("hour", "action_date")).alias("hour")))
+              .agg(F.count(F.lit(1)).alias("count"), F.min(hour_start(F.col("action_date"))).alias("hour")))
     return run_stream(hourly, store, lambda b, cid: process_hourly(store, b, cid), "audit_activity",
                       output_mode="update")
 
@@ -113,3 +114,9 @@ def audit_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = store_for(spark, "audit_activity_stream", folder)
     start_audit_activity_stream(store, table_path(folder, "enrollment_audit"))
     return store.read("hourly_activity", HOURLY)
+
+
+AUDIT_ACTIVITY_HOURLY_SQL = """
+SELECT changed_by, date_trunc('hour', action_date) AS hour, action_type, count(*)::BIGINT AS entries
+FROM enrollment_audit GROUP BY 1, 2, 3
+"""
