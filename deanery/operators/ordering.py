@@ -2,16 +2,17 @@
 
 A window ``row_number().over(partitionBy(g).orderBy(o))`` sorts each whole
 group in one task, and without a group it pulls the whole table into a
-single partition. Here the table is range-partitioned on (group, order)
-instead, so one hot group spreads over as many tasks as its size needs; each
-row's position is its offset inside its partition plus the number of rows of
-its group in earlier partitions. Only a per-(partition, group) count table
-is shuffled to compute those offsets.
-
-``monotonically_increasing_id`` encodes (partition index, row index); after a
-global sort both are in sort order. The tagged rows are checkpointed to the
-shared checkpoint folder before they are counted and joined, so a recomputed
-task can never see a different partitioning than the counts did.
+single partition. Here rows are first cut into range buckets of the sort
+key, from boundaries sampled once on the driver (as Spark's range
+partitioner does), so a hot group is spread over many buckets. Each row's
+position is its row number inside its (group, bucket) plus the number of the
+group's rows in earlier buckets, which comes from a small count table with
+one row per (group, bucket).
+
+Buckets are a pure function of the row, fixed by literal boundaries, so any
+recomputed task produces the same numbers; nothing needs to be
+materialised, and the result is exact as long as the order columns are
+unique within a group.
 """
 
 from __future__ import annotations
@@ -21,57 +22,90 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deanery.session import shared_dir
+# Sampled rows per bucket boundary; more gives more even buckets.
+_SAMPLES_PER_BUCKET = 20
+
+
+def _bucket_count(df: DataFrame) -> int:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(16, min(1024, 4 * parts))
+
+
+def _none_first(row: tuple) -> tuple:
+    return tuple((v is not None, v if v is not None else 0) for v in row)
+
 
-_ROW_BITS = 33
+def range_bucket(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> Column:
+    """An int column 0..k cutting ``df`` into about ``buckets`` ranges of ``cols`` (lexicographic).
 
+    Boundaries are taken from a seeded sample, so equal keys always share a
+    bucket and bucket i holds only keys below those of bucket i+1.
+    """
+    cols = list(cols)
+    buckets = buckets or _bucket_count(df)
+    # A uniform sample of fixed size in one pass: the rows with the smallest random tags
+    # (each task keeps only its own smallest ones before they are merged).
+    tagged = df.select(*cols, F.rand(17).alias("_tag"))
+    sample = [tuple(r)[:-1] for r in tagged.orderBy("_tag").limit(_SAMPLES_PER_BUCKET * buckets).collect()]
+    if not sample:
+        return F.lit(0)
+    sample.sort(key=_none_first)
+    step = max(1, len(sample) // buckets)
+    bounds = []
+    for i in range(step, len(sample), step):
+        if not bounds or _none_first(sample[i]) != _none_first(bounds[-1]):
+            bounds.append(sample[i])
+    if not bounds:
+        return F.lit(0)
+    key = F.struct(*[F.col(c) for c in cols])
+    types = dict(df.dtypes)
+
+    def literal(row: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, row)])
+
+    lits = [literal(b) for b in bounds]
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
+    def search(lo: int, hi: int) -> Column:
+        # Number of boundaries <= key among lits[lo:hi], by binary search (depth log2 k).
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
 
+    return search(0, len(lits))
 
-def ordered_positions(df: DataFrame, order_by: Sequence[str | Column],
-                      group_by: Sequence[str] = (), out: str = "position",
-                      start: int | Column = 0) -> DataFrame:
+
+def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
+                      out: str = "position", start: int | Column = 0) -> DataFrame:
     """Add ``out`` = start + 1, 2, 3, ... in ``order_by`` order, restarting per ``group_by``.
 
-    Positions are dense and have no ties: rows equal in every order column
-    are numbered in an arbitrary but fixed order, so callers pass a unique
-    tie-breaker as the last order column when the result must be exact.
-    ``start`` may be a column (for example a per-group stored maximum).
+    Positions are dense. Rows equal in every order column are numbered in an
+    arbitrary order, so callers pass a unique tie-breaker as the last order
+    column when the result must be exact. ``start`` may be a column.
     """
-    spark = df.sparkSession
-    group_by = list(group_by)
-    sort_keys = _cols(group_by) + _cols(order_by)
-    tagged = (df.orderBy(*sort_keys)
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mono"), _ROW_BITS))
-              .withColumn("_row", F.col("_mono").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
-    shared_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_part", *group_by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    group_by, order_by = list(group_by), list(order_by)
+    tagged = df.withColumn("_bucket", range_bucket(df, [*group_by, *order_by]))
+    local = Window.partitionBy(*group_by, "_bucket").orderBy(*order_by)
+    ranked = tagged.withColumn("_local", F.row_number().over(local))
+    counts = tagged.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     renamed = [f"_g{i}" for i in range(len(group_by))]
-    counts = counts.select(F.col("_part").alias("_cpart"),
-                           *[F.col(g).alias(r) for g, r in zip(group_by, renamed)],
-                           "_offset", "_first")
-    if not group_by:
-        # One row per partition: its size is bounded by the partition count.
-        counts = F.broadcast(counts)
-    cond = tagged["_part"] == counts["_cpart"]
+    offsets = counts.select(F.col("_bucket").alias("_cbucket"),
+                            *[F.col(g).alias(r) for g, r in zip(group_by, renamed)],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = ranked["_bucket"] == offsets["_cbucket"]
     for g, r in zip(group_by, renamed):
-        cond = cond & tagged[g].eqNullSafe(counts[r])
+        cond = cond & ranked[g].eqNullSafe(offsets[r])
+    if not group_by:
+        # One row per bucket: bounded by the bucket count, so broadcasting it is safe.
+        offsets = F.broadcast(offsets)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    joined = tagged.join(counts, cond, "inner")
-    return joined.withColumn(
-        out, (start_col + F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long")
-    ).drop("_mono", "_part", "_row", "_offset", "_first", "_cpart", *renamed)
+    joined = ranked.join(offsets, cond, "inner")
+    return joined.withColumn(out, (start_col + F.col("_offset") + F.col("_local")).cast("long")) \
+        .drop("_bucket", "_cbucket", "_local", "_offset", *renamed)
 
 
-def dense_ids(df: DataFrame, order_by: Sequence[str | Column], out: str = "id",
+def dense_ids(df: DataFrame, order_by: Sequence[str], out: str = "id",
               start: int | Column = 0) -> DataFrame:
     """Gap-free ids start+1, start+2, ... over the whole table in ``order_by`` order."""
     return ordered_positions(df, order_by, (), out, start)

@@ -1,10 +1,10 @@
 """Skew-safe "last non-NULL value so far" within groups, in a sort order.
 
 A window ``last(v, ignorenulls).over(partitionBy(g).orderBy(o))`` sorts a
-whole group in one task. Here rows are range-partitioned on (group, order),
-so a hot group spans many tasks: each task scans its own slice, and the
-value carried in from earlier slices comes from a small table with one row
-per (slice, group).
+whole group in one task. Here rows are cut into range buckets of
+(group, order) first, so a hot group spans many buckets: each bucket scans
+its own slice of the group, and the value carried in from earlier slices
+comes from a small table with one row per (bucket, group).
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deanery.session import shared_dir
-
-_ROW_BITS = 33
+from deanery.operators.ordering import range_bucket
 
 
 def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
@@ -27,16 +25,15 @@ def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
     row itself is excluded (the value as it stood just before the row).
     """
     group_by = list(group_by)
-    tagged = (df.orderBy(*group_by, order_by)
-              .withColumn("_slice", F.shiftright(F.monotonically_increasing_id(), _ROW_BITS)))
-    shared_dir(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    base = df.withColumn("_slice", range_bucket(df, [*group_by, order_by]))
     end = 0 if inclusive else -1
     local = Window.partitionBy("_slice", *group_by).orderBy(order_by).rowsBetween(
         Window.unboundedPreceding, end)
+    tagged = base
     for v in values:
         tagged = tagged.withColumn(f"_local_{v}", F.last(v, ignorenulls=True).over(local))
-    seg = tagged.groupBy("_slice", *group_by).agg(
+    # The last non-NULL value of each (slice, group), then the latest of those from earlier slices.
+    seg = base.groupBy("_slice", *group_by).agg(
         *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order_by))).alias(f"_seg_{v}") for v in values])
     earlier = Window.partitionBy(*group_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.select(F.col("_slice").alias("_seg_slice"), *[F.col(g).alias(f"_g_{g}") for g in group_by],
