@@ -35,26 +35,30 @@ def _none_first(row: tuple) -> tuple:
     return tuple((v is not None, v if v is not None else 0) for v in row)
 
 
-def range_bucket(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> Column:
+def range_bucket(df: DataFrame, cols: Sequence[str], buckets: int | None = None,
+                 sample: DataFrame | None = None) -> Column:
     """An int column 0..k cutting ``df`` into about ``buckets`` ranges of ``cols`` (lexicographic).
 
     Boundaries are taken from a seeded sample, so equal keys always share a
-    bucket and bucket i holds only keys below those of bucket i+1.
+    bucket and bucket i holds only keys below those of bucket i+1. ``sample``
+    may name a cheaper table with the same columns and a similar spread of
+    keys (such as the raw input of a long plan); the numbering stays exact
+    whatever it holds, only the balance of the buckets depends on it.
     """
     cols = list(cols)
     buckets = buckets or _bucket_count(df)
     # A uniform sample of fixed size in one pass: the rows with the smallest random tags
     # (each task keeps only its own smallest ones before they are merged).
-    tagged = df.select(*cols, F.rand(17).alias("_tag"))
-    sample = [tuple(r)[:-1] for r in tagged.orderBy("_tag").limit(_SAMPLES_PER_BUCKET * buckets).collect()]
-    if not sample:
+    tagged = (df if sample is None else sample).select(*cols, F.rand(17).alias("_tag"))
+    picked = [tuple(r)[:-1] for r in tagged.orderBy("_tag").limit(_SAMPLES_PER_BUCKET * buckets).collect()]
+    if not picked:
         return F.lit(0)
-    sample.sort(key=_none_first)
-    step = max(1, len(sample) // buckets)
+    picked.sort(key=_none_first)
+    step = max(1, len(picked) // buckets)
     bounds = []
-    for i in range(step, len(sample), step):
-        if not bounds or _none_first(sample[i]) != _none_first(bounds[-1]):
-            bounds.append(sample[i])
+    for i in range(step, len(picked), step):
+        if not bounds or _none_first(picked[i]) != _none_first(bounds[-1]):
+            bounds.append(picked[i])
     if not bounds:
         return F.lit(0)
     key = F.struct(*[F.col(c) for c in cols])
@@ -76,36 +80,38 @@ def range_bucket(df: DataFrame, cols: Sequence[str], buckets: int | None = None)
 
 
 def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
-                      out: str = "position", start: int | Column = 0) -> DataFrame:
+                      out: str = "position", start: int | Column = 0,
+                      sample: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = start + 1, 2, 3, ... in ``order_by`` order, restarting per ``group_by``.
 
     Positions are dense. Rows equal in every order column are numbered in an
     arbitrary order, so callers pass a unique tie-breaker as the last order
     column when the result must be exact. ``start`` may be a column.
+    ``sample`` is passed on to :func:`range_bucket`.
     """
     group_by, order_by = list(group_by), list(order_by)
-    tagged = df.withColumn("_bucket", range_bucket(df, [*group_by, *order_by]))
-    local = Window.partitionBy(*group_by, "_bucket").orderBy(*order_by)
+    # The group travels as one struct column: struct equality treats NULL fields as equal, so a
+    # plain equi-join on (_gk, _bucket) is NULL-safe and matches the window's partitioning, and
+    # only the small offset table moves for the join.
+    tagged = (df.withColumn("_bucket", range_bucket(df, [*group_by, *order_by], sample=sample))
+              .withColumn("_gk", F.struct(*[F.col(g) for g in group_by])))
+    local = Window.partitionBy("_gk", "_bucket").orderBy(*order_by)
     ranked = tagged.withColumn("_local", F.row_number().over(local))
-    counts = tagged.groupBy(*group_by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = [f"_g{i}" for i in range(len(group_by))]
-    offsets = counts.select(F.col("_bucket").alias("_cbucket"),
-                            *[F.col(g).alias(r) for g, r in zip(group_by, renamed)],
+    # The last row number of a (group, bucket) is its row count.
+    counts = ranked.groupBy("_gk", "_bucket").agg(F.max("_local").alias("_n"))
+    before = Window.partitionBy("_gk").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_gk", "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    cond = ranked["_bucket"] == offsets["_cbucket"]
-    for g, r in zip(group_by, renamed):
-        cond = cond & ranked[g].eqNullSafe(offsets[r])
     if not group_by:
         # One row per bucket: bounded by the bucket count, so broadcasting it is safe.
         offsets = F.broadcast(offsets)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    joined = ranked.join(offsets, cond, "inner")
+    joined = ranked.join(offsets, ["_gk", "_bucket"], "inner")
     return joined.withColumn(out, (start_col + F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_bucket", "_cbucket", "_local", "_offset", *renamed)
+        .drop("_gk", "_bucket", "_local", "_offset")
 
 
 def dense_ids(df: DataFrame, order_by: Sequence[str], out: str = "id",
-              start: int | Column = 0) -> DataFrame:
+              start: int | Column = 0, sample: DataFrame | None = None) -> DataFrame:
     """Gap-free ids start+1, start+2, ... over the whole table in ``order_by`` order."""
-    return ordered_positions(df, order_by, (), out, start)
+    return ordered_positions(df, order_by, (), out, start, sample)

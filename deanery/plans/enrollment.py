@@ -67,7 +67,8 @@ def decide_enrollments(requests: DataFrame, student: DataFrame, offering: DataFr
         F.min("request_seq").alias("request_seq"),
         F.first("max_capacity").alias("max_capacity"),
         F.first("_stored_seats").alias("_stored_seats"))
-    ranked = ordered_positions(firsts, ["request_seq"], ["offering_id"], out="_k")
+    # Bucket boundaries come from the raw requests: a cheap scan with the same spread of keys.
+    ranked = ordered_positions(firsts, ["request_seq"], ["offering_id"], out="_k", sample=req)
     admitted = ranked.select(
         "student_id", "offering_id", F.col("request_seq").alias("_first_seq"),
         (F.col("max_capacity").isNull() | (F.col("_stored_seats") + F.col("_k") <= F.col("max_capacity")))
@@ -113,11 +114,16 @@ def max_audit_id(audit: DataFrame) -> int:
 
 
 def audit_rows(changed: DataFrame, action: str, order_by: str, start: int,
-               as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR) -> DataFrame:
-    """Audit log rows for changed enrollments, ids continuing densely after ``start``."""
+               as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
+               sample: DataFrame | None = None) -> DataFrame:
+    """Audit log rows for changed enrollments, ids continuing densely after ``start``.
+
+    ``sample`` (with column ``order_by``) is a cheap table with the same spread
+    of keys, used to cut the numbering into ranges.
+    """
     keep = ["enrollment_id", "student_id", "offering_id"]
     rows = changed.select(*dict.fromkeys([order_by, *keep]))
-    numbered = ordered_positions(rows, [order_by], (), out="audit_id", start=start)
+    numbered = ordered_positions(rows, [order_by], (), out="audit_id", start=start, sample=sample)
     return numbered.select("audit_id", "enrollment_id", "student_id", "offering_id",
                            F.lit(action).alias("action_type"),
                            F.lit(as_of).cast("timestamp_ntz").alias("action_date"),
@@ -129,7 +135,9 @@ def audit_inserts(t: Tables, as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
     """One INSERT audit row per enrollment the request batch adds, in enrollment_id order."""
     outcomes = enroll_outcomes(t) if outcomes is None else outcomes
     added = admitted_rows(outcomes)
-    return audit_rows(added, "INSERT", "enrollment_id", max_audit_id(t.enrollment_audit), as_of, actor)
+    keys = t.enroll_request.select(new_enrollment_id(F.col("request_seq")).alias("enrollment_id"))
+    return audit_rows(added, "INSERT", "enrollment_id", max_audit_id(t.enrollment_audit), as_of, actor,
+                      sample=keys)
 
 
 def capacity_demand(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
