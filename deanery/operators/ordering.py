@@ -97,8 +97,8 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence
               .withColumn("_gk", F.struct(*[F.col(g) for g in group_by])))
     local = Window.partitionBy("_gk", "_bucket").orderBy(*order_by)
     ranked = tagged.withColumn("_local", F.row_number().over(local))
-    # The last row number of a (group, bucket) is its row count.
-    counts = ranked.groupBy("_gk", "_bucket").agg(F.max("_local").alias("_n"))
+    # Counted with a map-side partial aggregate: only one row per (group, bucket) per task moves.
+    counts = tagged.groupBy("_gk", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_gk").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_gk", "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
