@@ -218,57 +218,77 @@ FROM v WHERE enrollment_id = (SELECT min(enrollment_id) FROM v w WHERE w.student
 
 # -- jobs over a source folder --------------------------------------------
 
+class LoadRejected(ValueError):
+    """A load in mode "fail" met rows that break a rule; nothing was published."""
+
+
+def _publish_load(store, job: str, loaded: dict[str, Loaded], mode: str) -> None:
+    """Stage accepted and quarantined rows of every table, then publish them together.
+
+    With ``mode="quarantine"`` bad rows are kept aside and the good ones are
+    stored. With ``mode="fail"`` the load publishes nothing when any row is
+    rejected, as a database aborts a whole statement on one bad row; the
+    staged folders stay unreferenced.
+    """
+    if mode not in ("quarantine", "fail"):
+        raise ValueError(f"unknown load mode {mode!r}")
+    if store.committed(job) is not None:
+        if mode == "fail":
+            for name in loaded:
+                if store.read(f"quarantine.{name}", None).limit(1).count() > 0:
+                    raise LoadRejected(f"{job}: an earlier run of this load quarantined rows of {name}")
+        return
+    replace = {}
+    for name, parts in loaded.items():
+        replace[name] = store.stage(job, name, parts.accepted)
+        quarantined = store.stage(job, f"quarantine_{name}", parts.rejected)
+        replace[f"quarantine.{name}"] = quarantined
+        if mode == "fail" and store.spark.read.parquet(quarantined).limit(1).count() > 0:
+            raise LoadRejected(f"{job}: rows of {name} break a rule; nothing was loaded")
+    store.publish(job, replace=replace)
+
+
 def _store_load(spark: SparkSession, folder: str, job: str, loaded: dict[str, Loaded],
-                result: str) -> DataFrame:
+                result: str, mode: str = "quarantine") -> DataFrame:
     store = store_for(spark, job, folder)
-    if store.committed(job) is None:
-        replace = {}
-        for name, parts in loaded.items():
-            replace[name] = store.stage(job, name, parts.accepted)
-            replace[f"quarantine.{name}"] = store.stage(job, f"quarantine_{name}", parts.rejected)
-        store.publish(job, replace=replace)
+    _publish_load(store, job, loaded, mode)
     return store.read(result, None)
 
 
-def offering_load(spark: SparkSession, folder: str) -> DataFrame:
+def offering_load(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     """Validate and store course offerings; rejected rows go to quarantine with their rule."""
     t = Tables(spark, folder)
     loaded = load_offerings(t.course_offering, t.course, t.semester, t.faculty)
-    return _store_load(spark, folder, "offering_load", {"course_offering": loaded}, "course_offering")
+    return _store_load(spark, folder, "offering_load", {"course_offering": loaded}, "course_offering", mode)
 
 
-def student_intake(spark: SparkSession, folder: str) -> DataFrame:
+def student_intake(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     """Validate and store student rows; rejected rows go to quarantine with their rule."""
     t = Tables(spark, folder)
     return _store_load(spark, folder, "student_intake", {"student": load_students(t.student, t.department)},
-                       "student")
+                       "student", mode)
 
 
-def enrollment_load(spark: SparkSession, folder: str) -> DataFrame:
+def enrollment_load(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     """Validate and store an enrollment extract; bad grades are kept and reported as warnings."""
     t = Tables(spark, folder)
     loaded = load_enrollments(t.enrollment, t.student, t.course_offering)
-    return _store_load(spark, folder, "enrollment_load", {"enrollment": loaded}, "enrollment")
+    return _store_load(spark, folder, "enrollment_load", {"enrollment": loaded}, "enrollment", mode)
 
 
-def attendance_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def attendance_ingest(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     """Append the accepted marks of the attendance feed; quarantine the rest with the reason."""
     t = Tables(spark, folder)
     stored = _store_load(spark, folder, "attendance_ingest",
-                         {"attendance": load_marks(t.attendance, t.enrollment)}, "attendance")
+                         {"attendance": load_marks(t.attendance, t.enrollment)}, "attendance", mode)
     return stored.select("attendance_id", "enrollment_id", "date", "status")
 
 
-def load_records(spark: SparkSession, folder: str) -> DataFrame:
+def load_records(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
     """Load every extract parents first; returns loaded and quarantined row counts per table."""
     loaded = load_all(Tables(spark, folder))
     store = store_for(spark, "load_records", folder)
-    if store.committed("load_records") is None:
-        replace = {}
-        for name, parts in loaded.items():
-            replace[name] = store.stage("load_records", name, parts.accepted)
-            replace[f"quarantine.{name}"] = store.stage("load_records", f"quarantine_{name}", parts.rejected)
-        store.publish("load_records", replace=replace)
+    _publish_load(store, "load_records", loaded, mode)
     tallies = None
     for name in LOAD_ORDER:
         for table, loaded_flag in ((name, 1), (f"quarantine.{name}", 0)):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
 from deanery.plans import loads
-from deanery.sources.tables import Tables
+from deanery.sources.store import store_for
+from deanery.sources.tables import SCHEMAS, Tables, table_path
 
 from .conftest import assert_same, data_root
 
@@ -38,3 +40,34 @@ def test_full_load_checks_children_against_accepted_parents(spark, tables):
     assert orphans.count() == 0
     new_audit = out["enrollment_audit"].accepted.count() - tables.enrollment_audit.count()
     assert new_audit == out["enrollment"].accepted.count()
+
+
+def _write_students(spark, folder, students):
+    # Made-up departments and students for the test; one email may lack its domain.
+    spark.createDataFrame([("CSCI", "Computing", None, None, None, None)], SCHEMAS["department"]) \
+        .write.parquet(table_path(folder, "department"))
+    spark.createDataFrame(students, SCHEMAS["student"]).write.parquet(table_path(folder, "student"))
+
+
+def _student(sid, email):
+    return (sid, "Ada", "Byron", "CSCI", email, None, None, None, None)
+
+
+def test_fail_mode_publishes_nothing_when_a_row_is_rejected(spark):
+    folder = tempfile.mkdtemp(prefix="intake-bad-")
+    _write_students(spark, folder, [_student("S000000001", "ada@uni.edu"), _student("S000000002", "ada-at-home")])
+    with pytest.raises(loads.LoadRejected):
+        loads.student_intake(spark, folder, mode="fail")
+    assert store_for(spark, "student_intake", folder).committed("student_intake") is None
+    # The same load in quarantine mode stores the good row and sets the bad one aside.
+    stored = loads.student_intake(spark, folder)
+    assert [r.student_id for r in stored.collect()] == ["S000000001"]
+    with pytest.raises(loads.LoadRejected):
+        loads.student_intake(spark, folder, mode="fail")
+
+
+def test_fail_mode_loads_a_clean_extract(spark):
+    folder = tempfile.mkdtemp(prefix="intake-good-")
+    _write_students(spark, folder, [_student("S000000001", "ada@uni.edu"), _student("S000000002", "b@uni.edu")])
+    stored = loads.student_intake(spark, folder, mode="fail")
+    assert sorted(r.student_id for r in stored.collect()) == ["S000000001", "S000000002"]
