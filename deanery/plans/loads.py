@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deanery.functions.rules import canonical_enrollment_status, canonical_mark, email_fails
+from deanery.functions.rules import allowed_grade, canonical_enrollment_status, canonical_mark, email_fails
 from deanery.plans.common import distinct_rows
 from deanery.plans.enrollment import BATCH_ACTOR, BATCH_TIME, audit_rows, max_audit_id
 from deanery.plans.quality import LENGTH_LIMITS, REQUIRED
@@ -114,8 +114,13 @@ def load_students(student: DataFrame, department: DataFrame) -> Loaded:
     return _split(rows, rule, cols)
 
 
-def load_enrollments(enrollment: DataFrame, student: DataFrame, offering: DataFrame) -> Loaded:
-    """Enrollments of known students in known sections, one per id and per pair; status normalised."""
+def load_enrollments(enrollment: DataFrame, student: DataFrame, offering: DataFrame,
+                     strict: bool = False) -> Loaded:
+    """Enrollments of known students in known sections, one per id and per pair; status normalised.
+
+    A grade outside the allowed list is only a warning (the declared check
+    lets it through); with ``strict=True`` such rows are quarantined as well.
+    """
     cols = [f.name for f in SCHEMAS["enrollment"].fields]
     rows = distinct_rows(enrollment.select(*cols))
     rows = _exists(rows, "student_id", student, "student_id", "_student")
@@ -124,6 +129,8 @@ def load_enrollments(enrollment: DataFrame, student: DataFrame, offering: DataFr
             ("length:enrollment_id", F.char_length("enrollment_id") <= 15),
             ("fk:student_id", F.col("_student").isNotNull()),
             ("fk:offering_id", F.col("_offering").isNotNull())]
+    if strict:
+        base.append(("valid_grade", F.col("grade").isNull() | allowed_grade(F.col("grade"))))
     ok = F.coalesce(_first_failure(base).isNull(), F.lit(False))
     rows = _winner(rows, ok, ["enrollment_id"], "enrollment_id", "_id_first")
     rows = _winner(rows, ok & F.col("_id_first"), ["student_id", "offering_id"], "enrollment_id", "_pair_first")
@@ -269,11 +276,13 @@ def student_intake(spark: SparkSession, folder: str, mode: str = "quarantine") -
                        "student", mode)
 
 
-def enrollment_load(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
-    """Validate and store an enrollment extract; bad grades are kept and reported as warnings."""
+def enrollment_load(spark: SparkSession, folder: str, mode: str = "quarantine",
+                    strict: bool = False) -> DataFrame:
+    """Validate and store an enrollment extract; bad grades are warnings unless ``strict``."""
     t = Tables(spark, folder)
-    loaded = load_enrollments(t.enrollment, t.student, t.course_offering)
-    return _store_load(spark, folder, "enrollment_load", {"enrollment": loaded}, "enrollment", mode)
+    loaded = load_enrollments(t.enrollment, t.student, t.course_offering, strict)
+    job = "enrollment_load_strict" if strict else "enrollment_load"
+    return _store_load(spark, folder, job, {"enrollment": loaded}, "enrollment", mode)
 
 
 def attendance_ingest(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:

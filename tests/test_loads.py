@@ -71,3 +71,13 @@ def test_fail_mode_loads_a_clean_extract(spark):
     _write_students(spark, folder, [_student("S000000001", "ada@uni.edu"), _student("S000000002", "b@uni.edu")])
     stored = loads.student_intake(spark, folder, mode="fail")
     assert sorted(r.student_id for r in stored.collect()) == ["S000000001", "S000000002"]
+
+
+def test_strict_enrollment_load_quarantines_bad_grades(spark, tables):
+    loose = loads.load_enrollments(tables.enrollment, tables.student, tables.course_offering)
+    strict = loads.load_enrollments(tables.enrollment, tables.student, tables.course_offering, strict=True)
+    bad = "grade IS NOT NULL AND upper(grade) NOT IN ('A','A-','B+','B','B-','C+','C','C-','D+','D','F','I','W')"
+    assert loose.accepted.where(bad).count() > 0
+    assert strict.accepted.where(bad).count() == 0
+    assert strict.rejected.where("rule = 'valid_grade'").count() > 0
+    assert strict.accepted.count() + strict.rejected.count() == loose.accepted.count() + loose.rejected.count()
