@@ -52,8 +52,12 @@ def process_enroll_batch(store: TableStore, batch: DataFrame, commit_id: str, as
     """Decide one micro-batch of enrollment requests and publish its effects."""
     spark = store.spark
     seats = store.read("seats", SEATS) if store.has("seats") else section_seats(store.read("enrollment"))
+    # Only stored enrollments of the batch's students can make a request "already enrolled", so the
+    # pair lookup reads those instead of de-duplicating the whole table every micro-batch.
+    named = batch.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+    stored = store.read("enrollment").join(named, "student_id", "left_semi")
     outcomes = decide_enrollments(batch, store.read("student"), store.read("course_offering"),
-                                  store.read("enrollment"), seats=seats)
+                                  stored, seats=seats)
     decided_path = store.stage(commit_id, "enroll_outcomes", outcomes)
     decided = spark.read.schema(ENROLL_RESULT).parquet(decided_path)
     added = admitted_rows(decided, as_of)
