@@ -95,11 +95,21 @@ FROM pt WINDOW w AS (PARTITION BY course_id ORDER BY start_date, semester_id)
 """
 
 
+# Hash slices per department for the first stage of the per-department top-k.
+TOP_K_SLICES = 64
+
+
 def top_courses_per_department(t: Tables, k: int = 3) -> DataFrame:
     """The k most enrolled courses of each department over all terms."""
     counts = course_enrollment_counts(t).where(F.col("enrollment_count") >= 1)
-    w = Window.partitionBy("dept_id").orderBy(F.desc("enrollment_count"), F.asc("course_id"))
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.desc("enrollment_count"), F.asc("course_id")]
+    # Two-stage top-k: a department's k best are among the k best of each of its hash slices, so a
+    # department holding most courses is ranked in many tasks and only k rows per slice meet.
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("course_id"), F.lit(TOP_K_SLICES)))
+    first = Window.partitionBy("dept_id", "_slice").orderBy(*order)
+    short = sliced.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    w = Window.partitionBy("dept_id").orderBy(*order)
+    return (short.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("dept_id", F.col("rank").cast("int").alias("rank"), "course_id", "enrollment_count"))
 
 
