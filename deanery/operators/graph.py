@@ -17,28 +17,31 @@ from pyspark.sql import functions as F
 
 from deanery.session import shared_dir
 
-MAX_ROUNDS = 200
-
-
 def connected_components(members: DataFrame, member: str, group: str) -> DataFrame:
     """member, component (smallest member id of its component), size.
 
     Min-label propagation: every member starts with its own id; each round a
     group takes the smallest label of its members and every member the
-    smallest label of its groups. It stops when no label changes; the number
-    of rounds is bounded by the component diameter.
+    smallest label of its groups, then the label of its label. It stops when
+    no label changes, which happens once every component carries its
+    smallest member id; there is no round limit, so the answer is always exact.
     """
     spark = members.sparkSession
     shared_dir(spark)
     edges = (members.select(F.col(member).alias("m"), F.col(group).alias("g"))
              .where(F.col("m").isNotNull() & F.col("g").isNotNull()).distinct().checkpoint(eager=True))
     labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         group_label = (edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("new")))
-        updated = (labels.join(proposed, "m", "left")
-                   .select("m", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce("new", "label") < F.col("label")).alias("_changed"))
+        step = labels.join(proposed, "m", "left").select(
+            "m", F.col("label").alias("_old"), F.least("label", F.coalesce("new", "label")).alias("label"))
+        # Pointer jumping: a label is itself a member of the same component, so taking that
+        # member's label as well shortens long chains to a few rounds and keeps the result exact.
+        targets = labels.select(F.col("m").alias("_t"), F.col("label").alias("_tl"))
+        best = F.least("label", F.coalesce("_tl", "label"))
+        updated = (step.join(targets, step["label"] == targets["_t"], "left")
+                   .select("m", best.alias("label"), (best < F.col("_old")).alias("_changed"))
                    .checkpoint(eager=True))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -11,6 +11,7 @@ import random
 
 from pyspark.sql import types as T
 
+from deanery.operators.graph import connected_components
 from deanery.operators.ordering import dense_ids, ordered_positions, range_bucket
 from deanery.operators.scan import carry_forward
 
@@ -108,3 +109,17 @@ def test_carry_forward_matches_python(spark):
                 if not inclusive and v is not None:
                     last = v
         assert got == want
+
+
+def test_components_on_a_long_chain(spark):
+    # A made-up path of 80 members whose smallest id sits at the far end, plus a separate pair.
+    n = 80
+    rows = []
+    for i in range(n - 1):
+        rows += [(f"m{n - i:03d}", f"g{i}"), (f"m{n - i - 1:03d}", f"g{i}")]
+    rows += [("x1", "h"), ("x2", "h"), ("x2", "h")]
+    members = spark.createDataFrame(rows, "member string, grp string")
+    got = {r.member: (r.component, r.size) for r in connected_components(members, "member", "grp").collect()}
+    want = {f"m{i:03d}": ("m001", n) for i in range(1, n + 1)}
+    want.update({"x1": ("x1", 2), "x2": ("x1", 2)})
+    assert got == want
