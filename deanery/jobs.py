@@ -61,6 +61,7 @@ enroll_outcomes = on_folder(enrollment.enroll_outcomes)
 enroll_apply = on_folder(enrollment.enroll_apply)
 audit_inserts = on_folder(enrollment.audit_inserts)
 capacity_demand = on_folder(enrollment.capacity_demand)
+offering_waitlist = on_folder(enrollment.offering_waitlist)
 grade_outcomes = on_folder(grades.grade_outcomes)
 grade_apply = on_folder(grades.grade_apply)
 audit_updates = on_folder(grades.audit_updates)

@@ -155,6 +155,23 @@ def capacity_demand(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
         F.count(F.when((F.col("full") > 0) & (F.col("ok") == 0), 1)).alias("rejected_students"))
 
 
+def offering_waitlist(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
+    """Students turned away by a full section, in the order they first asked, per section.
+
+    offering_id, position (1, 2, ...), student_id, request_seq (the student's
+    first turned-away request). When seats free up, the section offers them
+    in position order. The most requested section holds most of the queue, so
+    positions come from the skew-safe ordered numbering.
+    """
+    outcomes = enroll_outcomes(t) if outcomes is None else outcomes
+    turned_away = (outcomes.where(F.col("result") == MSG_FULL)
+                   .groupBy("offering_id", "student_id").agg(F.min("request_seq").alias("request_seq")))
+    numbered = ordered_positions(turned_away, ["request_seq"], ["offering_id"], out="position",
+                                 sample=t.enroll_request.select("offering_id", "request_seq"))
+    return numbered.select("offering_id", F.col("position").cast("int").alias("position"),
+                           "student_id", "request_seq")
+
+
 def seat_availability(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
     """Seats taken and left in each existing section named by a request, after the batch."""
     outcomes = enroll_outcomes(t) if outcomes is None else outcomes
@@ -237,6 +254,15 @@ SELECT offering_id, sum(n)::BIGINT AS requests, sum(ok)::BIGINT AS admitted, sum
 FROM pp GROUP BY offering_id
 """
 
+OFFERING_WAITLIST_SQL = f"""
+WITH o AS ({_DECIDE_SQL}),
+away AS (SELECT offering_id, student_id, min(request_seq) AS request_seq FROM o
+         WHERE result = 'Error: Course has reached maximum capacity' GROUP BY offering_id, student_id)
+SELECT offering_id, (row_number() OVER (PARTITION BY offering_id ORDER BY request_seq))::INTEGER AS position,
+       student_id, request_seq
+FROM away
+"""
+
 SEAT_AVAILABILITY_SQL = f"""
 WITH o AS ({_DECIDE_SQL}),
 named AS (SELECT DISTINCT o.offering_id FROM o JOIN course_offering co ON o.offering_id = co.offering_id),

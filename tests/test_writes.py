@@ -21,6 +21,7 @@ CASES = [
     (en.enroll_apply, en.ENROLL_APPLY_SQL),
     (en.audit_inserts, en.AUDIT_INSERTS_SQL),
     (en.capacity_demand, en.CAPACITY_DEMAND_SQL),
+    (en.offering_waitlist, en.OFFERING_WAITLIST_SQL),
     (en.seat_availability, en.SEAT_AVAILABILITY_SQL),
     (gr.grade_outcomes, gr.GRADE_OUTCOMES_SQL),
     (gr.grade_apply, gr.GRADE_APPLY_SQL),
