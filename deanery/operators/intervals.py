@@ -36,7 +36,11 @@ def overlapping_pairs(slots: DataFrame, id_col: str, group_by: Sequence[str]) ->
                    F.col("_start").alias("_sa"), F.col("_end").alias("_ea"))
     b = cut.select(F.col(id_col).alias(f"{id_col}_b"), *group_by, "_day", "_bucket",
                    F.col("_start").alias("_sb"), F.col("_end").alias("_eb"))
+    # An overlap starts at the later start, which lies in one bucket both slots touch; keeping only
+    # that bucket reports each overlapping pair once per day instead of once per shared hour.
+    first_shared = F.floor(F.greatest("_sa", "_sb") / BUCKET_MINUTES).cast("int")
     pairs = (a.join(b, [*group_by, "_day", "_bucket"])
              .where((F.col(f"{id_col}_a") < F.col(f"{id_col}_b"))
-                    & (F.col("_sa") < F.col("_eb")) & (F.col("_sb") < F.col("_ea"))))
+                    & (F.col("_sa") < F.col("_eb")) & (F.col("_sb") < F.col("_ea"))
+                    & (F.col("_bucket") == first_shared)))
     return pairs.select(f"{id_col}_a", f"{id_col}_b", *group_by).distinct()
