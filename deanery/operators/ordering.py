@@ -26,9 +26,15 @@ from pyspark.sql import functions as F
 _SAMPLES_PER_BUCKET = 20
 
 
+# Most buckets per numbering. The bucket lookup is one generated expression with a literal per
+# boundary; past a few hundred boundaries it grows too large for whole-stage code generation
+# (Spark then falls back to much slower interpreted code), so the count is capped here.
+_MAX_BUCKETS = 256
+
+
 def _bucket_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(16, min(1024, 4 * parts))
+    return max(16, min(_MAX_BUCKETS, 4 * parts))
 
 
 def _none_first(row: tuple) -> tuple:
