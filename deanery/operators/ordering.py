@@ -37,52 +37,79 @@ def _bucket_count(df: DataFrame) -> int:
     return max(16, min(_MAX_BUCKETS, 4 * parts))
 
 
-def _none_first(row: tuple) -> tuple:
-    return tuple((v is not None, v if v is not None else 0) for v in row)
+_SIGN_BIT = -(1 << 63)
 
 
-def range_bucket(df: DataFrame, cols: Sequence[str], buckets: int | None = None,
-                 sample: DataFrame | None = None) -> Column:
-    """An int column 0..k cutting ``df`` into about ``buckets`` ranges of ``cols`` (lexicographic).
+def _long_bytes(x: Column) -> Column:
+    # Eight big-endian bytes with the sign bit flipped, so unsigned byte order is numeric order.
+    return F.unhex(F.lpad(F.hex(x.cast("long").bitwiseXOR(F.lit(_SIGN_BIT))), 16, "0"))
+
+
+def sort_key(df: DataFrame, cols: Sequence[str]) -> Column:
+    """One binary value per row whose unsigned byte order is the lexicographic order of ``cols``.
+
+    NULL sorts first in every column. Strings end with two zero bytes and
+    escape their own zero characters, so a string sorts before its
+    extensions; integers, dates and timestamps become sign-flipped
+    big-endian longs. Comparing two such keys is one scalar comparison.
+    """
+    types = dict(df.dtypes)
+    parts = []
+    for c in cols:
+        col, kind = F.col(c), types[c]
+        if kind == "string":
+            body = F.concat(F.encode(F.replace(col, F.lit("\u0000"), F.lit("\u0000\u00ff")), "UTF-8"),
+                            F.unhex(F.lit("0000")))
+        elif kind in ("bigint", "int", "smallint", "tinyint"):
+            body = _long_bytes(col)
+        elif kind == "date":
+            body = _long_bytes(F.unix_date(col))
+        elif kind.startswith("timestamp"):
+            body = _long_bytes(F.unix_micros(col.cast("timestamp")))
+        else:
+            raise TypeError(f"cannot order-encode column {c} of type {kind}")
+        parts.append(F.when(col.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("01")), body)))
+    return F.concat(*parts)
+
+
+def with_range_bucket(df: DataFrame, cols: Sequence[str], out: str = "_bucket", buckets: int | None = None,
+                      sample: DataFrame | None = None) -> DataFrame:
+    """Add int ``out`` in 0..k cutting ``df`` into about ``buckets`` ranges of ``cols`` (lexicographic).
 
     Boundaries are taken from a seeded sample, so equal keys always share a
     bucket and bucket i holds only keys below those of bucket i+1. ``sample``
     may name a cheaper table with the same columns and a similar spread of
     keys (such as the raw input of a long plan); the numbering stays exact
     whatever it holds, only the balance of the buckets depends on it.
+    Rows and boundaries are compared through :func:`sort_key`, computed once
+    per row, and the lookup is a binary search over the boundaries.
     """
     cols = list(cols)
     buckets = buckets or _bucket_count(df)
+    source = df if sample is None else sample
     # A uniform sample of fixed size in one pass: the rows with the smallest random tags
     # (each task keeps only its own smallest ones before they are merged).
-    tagged = (df if sample is None else sample).select(*cols, F.rand(17).alias("_tag"))
-    picked = [tuple(r)[:-1] for r in tagged.orderBy("_tag").limit(_SAMPLES_PER_BUCKET * buckets).collect()]
-    if not picked:
-        return F.lit(0)
-    picked.sort(key=_none_first)
+    tagged = source.select(sort_key(source, cols).alias("_key"), F.rand(17).alias("_tag"))
+    picked = sorted(bytes(r[0]) for r in tagged.orderBy("_tag").limit(_SAMPLES_PER_BUCKET * buckets).collect())
     step = max(1, len(picked) // buckets)
     bounds = []
     for i in range(step, len(picked), step):
-        if not bounds or _none_first(picked[i]) != _none_first(bounds[-1]):
+        if not bounds or picked[i] != bounds[-1]:
             bounds.append(picked[i])
     if not bounds:
-        return F.lit(0)
-    key = F.struct(*[F.col(c) for c in cols])
-    types = dict(df.dtypes)
-
-    def literal(row: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(cols, row)])
-
-    lits = [literal(b) for b in bounds]
+        return df.withColumn(out, F.lit(0))
+    key = F.col("_rb_key")
+    lits = [F.lit(b) for b in bounds]
 
     def search(lo: int, hi: int) -> Column:
-        # Number of boundaries <= key among lits[lo:hi], by binary search (depth log2 k).
+        # Number of boundaries <= key among lits[lo:hi] (depth log2 of hi - lo).
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
         return F.when(key >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
 
-    return search(0, len(lits))
+    return (df.withColumn("_rb_key", sort_key(df, cols))
+            .withColumn(out, search(0, len(lits))).drop("_rb_key"))
 
 
 def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
@@ -93,13 +120,13 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence
     Positions are dense. Rows equal in every order column are numbered in an
     arbitrary order, so callers pass a unique tie-breaker as the last order
     column when the result must be exact. ``start`` may be a column.
-    ``sample`` is passed on to :func:`range_bucket`.
+    ``sample`` is passed on to :func:`with_range_bucket`.
     """
     group_by, order_by = list(group_by), list(order_by)
     # The group travels as one struct column: struct equality treats NULL fields as equal, so a
     # plain equi-join on (_gk, _bucket) is NULL-safe and matches the window's partitioning, and
     # only the small offset table moves for the join.
-    tagged = (df.withColumn("_bucket", range_bucket(df, [*group_by, *order_by], sample=sample))
+    tagged = (with_range_bucket(df, [*group_by, *order_by], sample=sample)
               .withColumn("_gk", F.struct(*[F.col(g) for g in group_by])))
     local = Window.partitionBy("_gk", "_bucket").orderBy(*order_by)
     ranked = tagged.withColumn("_local", F.row_number().over(local))

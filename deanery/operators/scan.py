@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deanery.operators.ordering import range_bucket
+from deanery.operators.ordering import with_range_bucket
 
 
 def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
@@ -24,10 +24,10 @@ def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
 
     ``order_by`` must be unique within a group. With ``inclusive=False`` the
     row itself is excluded (the value as it stood just before the row).
-    ``sample`` is passed on to :func:`range_bucket`.
+    ``sample`` is passed on to :func:`with_range_bucket`.
     """
     group_by = list(group_by)
-    base = df.withColumn("_slice", range_bucket(df, [*group_by, order_by], sample=sample))
+    base = with_range_bucket(df, [*group_by, order_by], out="_slice", sample=sample)
     end = 0 if inclusive else -1
     local = Window.partitionBy("_slice", *group_by).orderBy(order_by).rowsBetween(
         Window.unboundedPreceding, end)

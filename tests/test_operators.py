@@ -12,7 +12,7 @@ import random
 from pyspark.sql import types as T
 
 from deanery.operators.graph import connected_components
-from deanery.operators.ordering import dense_ids, ordered_positions, range_bucket
+from deanery.operators.ordering import dense_ids, ordered_positions, with_range_bucket
 from deanery.operators.scan import carry_forward
 
 _SCHEMA = T.StructType([
@@ -51,7 +51,7 @@ def _brute_positions(rows):
 
 def test_range_bucket_is_monotone_in_the_key(spark):
     df = spark.createDataFrame(_rows(), _SCHEMA)
-    got = df.withColumn("b", range_bucket(df, ["g", "seq"], buckets=24)).collect()
+    got = with_range_bucket(df, ["g", "seq"], out="b", buckets=24).collect()
     ordered = sorted(got, key=lambda r: ((r.g is not None, r.g or ""), r.seq))
     buckets = [r.b for r in ordered]
     assert buckets == sorted(buckets)
