@@ -59,20 +59,20 @@ def run_table(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(runs, "id long, start int, windows int, anchor long, content long")
 
 
-def window_table(texts: DataFrame) -> DataFrame:
-    """(id, start, content) for every window in ``runs`` (start, windows) of each row of ``texts`` (id, text, runs)."""
+def window_table(rows: DataFrame) -> DataFrame:
+    """(id, start, content) for every window in ``runs`` (start, windows) of each row of ``rows`` (id, doc, runs)."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for some in (batch[i:i + 1000] for i in range(0, len(batch), 1000)):
                 rows = []
-                for i, text, runs in zip(some["id"], some["text"], some["runs"]):
-                    words = text_words(text)
+                for i, doc, runs in zip(some["id"], some["doc"], some["runs"]):
+                    words = text_words(doc["text"])
                     rows += [(i, at, _hash(words[at:at + WINDOW]))
                              for run in runs for at in range(run["start"], run["start"] + run["windows"])]
                 yield pd.DataFrame(rows, columns=["id", "start", "content"])
 
-    return texts.mapInPandas(windows, "id long, start int, content long")
+    return rows.select("id", "doc", "runs").mapInPandas(windows, "id long, start int, content long")
 
 
 @F.pandas_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
@@ -90,37 +90,38 @@ def remaining(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_words", "n_removed", "text"])
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """(id, repeated: array of (start, windows)) for rows of ``texts`` (id, text) with a window that occurs again.
+def repeated_windows(rows: DataFrame) -> DataFrame:
+    """(id, repeated: array of (start, windows)) for ``rows`` (id, doc with text) with a window that occurs again.
 
     Equal windows share an anchor, so a run whose anchor occurs once is unique. Runs of equal content
     are repeated as a whole. What is left are runs that share only their anchor, as at the edges of a
     common passage: one run of each content is cut into windows, which are counted. Counts are summed
     before each shuffle, so a passage that very many documents share is no burden for one task.
+    Whole rows are joined with their runs, so that a caller who joins them again shares that shuffle.
     """
-    runs = run_table(texts)
-    contents = settled(runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("id", "start", "windows")).alias("one")))
-    shared = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    unlike = settled(contents.join(shared, "anchor", "left_semi").selectExpr("one.*", "times"))
-    cut = window_table(texts.dropDuplicates(["id"]).join(
-        unlike.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs")), "id"))
-    cut = settled(cut)
+    runs = run_table(rows.select("id", "doc.text"))
+    contents = runs.groupBy("anchor", "content").agg((F.count("*") > 1).alias("again"))
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 OR again")
+    contents = settled(contents.join(anchors.select("anchor", F.expr("n > 1").alias("unlike")), "anchor")
+                       .select("content", "again", "unlike"))
+    found = settled(runs.drop("anchor").join(contents, "content"))
+    unlike = found.where("unlike").groupBy("content").agg(F.min(F.struct("id", "start", "windows")).alias("one"))
+    cut = window_table(rows.join(unlike.groupBy("one.id").agg(
+        F.collect_set(F.struct("one.start", "one.windows")).alias("runs")), "id").dropDuplicates(["id"]))
     again = cut.groupBy("content").agg(F.count("*").alias("n")).where("n > 1")
     single = cut.join(again, "content", "left_semi").selectExpr("id", "start", "1 AS windows")
-    whole = runs.join(contents.where("times > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    return (whole.select("id", "start", "windows").unionByName(single).groupBy("id")
+    return (found.where("again").select("id", "start", "windows").unionByName(single).groupBy("id")
             .agg(F.collect_set(F.struct("start", "windows")).alias("repeated")))
 
 
 def without_passages(docs: DataFrame) -> DataFrame:
-    """``doc``, a row of ``docs`` (text and any other columns) as it is, and ``left`` (n_words, n_removed, text).
+    """``doc``, a row of ``docs`` (doc_id, text and any other columns) as it is, and ``left`` (n_words, n_removed, text).
 
     A word goes if any ``WINDOW`` consecutive words around it also start anywhere else, in the same
     document or another one, judged on the texts as given. Shorter texts keep all words.
     """
-    rows = docs.select(F.xxhash64("text").alias("id"), F.struct("*").alias("doc"))
-    found = repeated_windows(rows.select("id", F.col("doc.text").alias("text")))
+    rows = docs.select(F.xxhash64("text", "doc_id").alias("id"), F.struct("*").alias("doc"))
+    found = repeated_windows(rows)
     return rows.join(found, "id", "left").select("doc", remaining("doc.text", "repeated").alias("left"))
 
 
