@@ -2,17 +2,15 @@
 
 A window ``row_number().over(partitionBy(g).orderBy(o))`` sorts each whole
 group in one task, and without a group it pulls the whole table into a
-single partition. Here rows are first cut into range buckets of the sort
-key, from boundaries sampled once on the driver (as Spark's range
-partitioner does), so a hot group is spread over many buckets. Each row's
-position is its row number inside its (group, bucket) plus the number of the
-group's rows in earlier buckets, which comes from a small count table with
-one row per (group, bucket).
-
-Buckets are a pure function of the row, fixed by literal boundaries, so any
-recomputed task produces the same numbers; nothing needs to be
-materialised, and the result is exact as long as the order columns are
-unique within a group.
+single partition. Here Spark first deals the rows into ranges of the sort
+key, so a hot group is spread over many ranges. Each row's position is its
+row number inside its (group, range) plus the number of the group's rows in
+earlier ranges, which comes from a small count table with one row per
+(group, range).
+
+The dealt rows are kept in the shared checkpoint folder. So the input is
+computed once, and a recomputed task reads the same ranges again. The result
+is exact as long as the order columns are unique within a group.
 """
 
 from __future__ import annotations
@@ -22,111 +20,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled rows per bucket boundary; more gives more even buckets.
-_SAMPLES_PER_BUCKET = 20
-
-
-# Most buckets per numbering. The bucket lookup is one generated expression with a literal per
-# boundary; past a few hundred boundaries it grows too large for whole-stage code generation
-# (Spark then falls back to much slower interpreted code), so the count is capped here.
-_MAX_BUCKETS = 256
-
-
-def _bucket_count(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(16, min(_MAX_BUCKETS, 4 * parts))
-
-
-_SIGN_BIT = -(1 << 63)
+from deanery.session import shared_dir
 
-
-def _long_bytes(x: Column) -> Column:
-    # Eight big-endian bytes with the sign bit flipped, so unsigned byte order is numeric order.
-    return F.unhex(F.lpad(F.hex(x.cast("long").bitwiseXOR(F.lit(_SIGN_BIT))), 16, "0"))
-
-
-def sort_key(df: DataFrame, cols: Sequence[str]) -> Column:
-    """One binary value per row whose unsigned byte order is the lexicographic order of ``cols``.
-
-    NULL sorts first in every column. Strings end with two zero bytes and
-    escape their own zero characters, so a string sorts before its
-    extensions; integers, dates and timestamps become sign-flipped
-    big-endian longs. Comparing two such keys is one scalar comparison.
-    """
-    types = dict(df.dtypes)
-    parts = []
-    for c in cols:
-        col, kind = F.col(c), types[c]
-        if kind == "string":
-            body = F.concat(F.encode(F.replace(col, F.lit("\u0000"), F.lit("\u0000\u00ff")), "UTF-8"),
-                            F.unhex(F.lit("0000")))
-        elif kind in ("bigint", "int", "smallint", "tinyint"):
-            body = _long_bytes(col)
-        elif kind == "date":
-            body = _long_bytes(F.unix_date(col))
-        elif kind.startswith("timestamp"):
-            body = _long_bytes(F.unix_micros(col.cast("timestamp")))
-        else:
-            raise TypeError(f"cannot order-encode column {c} of type {kind}")
-        parts.append(F.when(col.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("01")), body)))
-    return F.concat(*parts)
+#: About how many rows a range holds; the number of ranges follows from the size of the table.
+ROWS_PER_RANGE = 500_000
 
 
 def with_range_bucket(df: DataFrame, cols: Sequence[str], out: str = "_bucket", buckets: int | None = None,
-                      sample: DataFrame | None = None) -> DataFrame:
-    """Add int ``out`` in 0..k cutting ``df`` into about ``buckets`` ranges of ``cols`` (lexicographic).
+                      sized_by: DataFrame | None = None) -> DataFrame:
+    """``df`` dealt into ranges of ``cols`` (lexicographic, NULL first), with the range's number in int ``out``.
 
-    Boundaries are taken from a seeded sample, so equal keys always share a
-    bucket and bucket i holds only keys below those of bucket i+1. ``sample``
-    may name a cheaper table with the same columns and a similar spread of
-    keys (such as the raw input of a long plan); the numbering stays exact
-    whatever it holds, only the balance of the buckets depends on it.
-    Rows and boundaries are compared through :func:`sort_key`, computed once
-    per row, and the lookup is a binary search over the boundaries.
+    Equal keys share a range, and a range holds only keys below those of the next one. Without
+    ``buckets``, their number grows with the rows of ``sized_by``, a cheaper table of about the same
+    size (such as the raw input of a long plan), or else of ``df`` itself.
     """
-    cols = list(cols)
-    buckets = buckets or _bucket_count(df)
-    source = df if sample is None else sample
-    # A uniform sample of fixed size in one pass: the rows with the smallest random tags
-    # (each task keeps only its own smallest ones before they are merged).
-    tagged = source.select(sort_key(source, cols).alias("_key"), F.rand(17).alias("_tag"))
-    picked = sorted(bytes(r[0]) for r in tagged.orderBy("_tag").limit(_SAMPLES_PER_BUCKET * buckets).collect())
-    step = max(1, len(picked) // buckets)
-    bounds = []
-    for i in range(step, len(picked), step):
-        if not bounds or picked[i] != bounds[-1]:
-            bounds.append(picked[i])
-    if not bounds:
-        return df.withColumn(out, F.lit(0))
-    key = F.col("_rb_key")
-    lits = [F.lit(b) for b in bounds]
-
-    def search(lo: int, hi: int) -> Column:
-        # Number of boundaries <= key among lits[lo:hi] (depth log2 of hi - lo).
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return (df.withColumn("_rb_key", sort_key(df, cols))
-            .withColumn(out, search(0, len(lits))).drop("_rb_key"))
+    if buckets is None:
+        rows = (df if sized_by is None else sized_by).count()
+        buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE))
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(buckets, *cols).withColumn(out, F.spark_partition_id()).checkpoint()
 
 
 def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
                       out: str = "position", start: int | Column = 0,
-                      sample: DataFrame | None = None) -> DataFrame:
+                      sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = start + 1, 2, 3, ... in ``order_by`` order, restarting per ``group_by``.
 
     Positions are dense. Rows equal in every order column are numbered in an
     arbitrary order, so callers pass a unique tie-breaker as the last order
     column when the result must be exact. ``start`` may be a column.
-    ``sample`` is passed on to :func:`with_range_bucket`.
+    ``sized_by`` is passed on to :func:`with_range_bucket`.
     """
     group_by, order_by = list(group_by), list(order_by)
     # The group travels as one struct column: struct equality treats NULL fields as equal, so a
     # plain equi-join on (_gk, _bucket) is NULL-safe and matches the window's partitioning, and
     # only the small offset table moves for the join.
-    tagged = (with_range_bucket(df, [*group_by, *order_by], sample=sample)
+    tagged = (with_range_bucket(df, [*group_by, *order_by], sized_by=sized_by)
               .withColumn("_gk", F.struct(*[F.col(g) for g in group_by])))
     local = Window.partitionBy("_gk", "_bucket").orderBy(*order_by)
     ranked = tagged.withColumn("_local", F.row_number().over(local))
@@ -136,7 +65,7 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence
     offsets = counts.select("_gk", "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if not group_by:
-        # One row per bucket: bounded by the bucket count, so broadcasting it is safe.
+        # One row per range, each standing for ROWS_PER_RANGE rows, so broadcasting it is safe.
         offsets = F.broadcast(offsets)
     start_col = start if isinstance(start, Column) else F.lit(start)
     joined = ranked.join(offsets, ["_gk", "_bucket"], "inner")
@@ -145,6 +74,6 @@ def ordered_positions(df: DataFrame, order_by: Sequence[str], group_by: Sequence
 
 
 def dense_ids(df: DataFrame, order_by: Sequence[str], out: str = "id",
-              start: int | Column = 0, sample: DataFrame | None = None) -> DataFrame:
+              start: int | Column = 0, sized_by: DataFrame | None = None) -> DataFrame:
     """Gap-free ids start+1, start+2, ... over the whole table in ``order_by`` order."""
-    return ordered_positions(df, order_by, (), out, start, sample)
+    return ordered_positions(df, order_by, (), out, start, sized_by)

@@ -19,15 +19,15 @@ from deanery.operators.ordering import with_range_bucket
 
 def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
                   values: Sequence[str], inclusive: bool = True, suffix: str = "_last",
-                  sample: DataFrame | None = None) -> DataFrame:
+                  sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``<value><suffix>``: the latest non-NULL ``value`` of the group up to this row.
 
     ``order_by`` must be unique within a group. With ``inclusive=False`` the
     row itself is excluded (the value as it stood just before the row).
-    ``sample`` is passed on to :func:`with_range_bucket`.
+    ``sized_by`` is passed on to :func:`with_range_bucket`.
     """
     group_by = list(group_by)
-    base = with_range_bucket(df, [*group_by, order_by], out="_slice", sample=sample)
+    base = with_range_bucket(df, [*group_by, order_by], out="_slice", sized_by=sized_by)
     end = 0 if inclusive else -1
     local = Window.partitionBy("_slice", *group_by).orderBy(order_by).rowsBetween(
         Window.unboundedPreceding, end)

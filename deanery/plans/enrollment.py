@@ -68,7 +68,7 @@ def decide_enrollments(requests: DataFrame, student: DataFrame, offering: DataFr
         F.first("max_capacity").alias("max_capacity"),
         F.first("_stored_seats").alias("_stored_seats"))
     # Bucket boundaries come from the raw requests: a cheap scan with the same spread of keys.
-    ranked = ordered_positions(firsts, ["request_seq"], ["offering_id"], out="_k", sample=req)
+    ranked = ordered_positions(firsts, ["request_seq"], ["offering_id"], out="_k", sized_by=req)
     admitted = ranked.select(
         "student_id", "offering_id", F.col("request_seq").alias("_first_seq"),
         (F.col("max_capacity").isNull() | (F.col("_stored_seats") + F.col("_k") <= F.col("max_capacity")))
@@ -115,15 +115,14 @@ def max_audit_id(audit: DataFrame) -> int:
 
 def audit_rows(changed: DataFrame, action: str, order_by: str, start: int,
                as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
-               sample: DataFrame | None = None) -> DataFrame:
+               sized_by: DataFrame | None = None) -> DataFrame:
     """Audit log rows for changed enrollments, ids continuing densely after ``start``.
 
-    ``sample`` (with column ``order_by``) is a cheap table with the same spread
-    of keys, used to cut the numbering into ranges.
+    ``sized_by`` is a cheap table of about the same size, from which the number of ranges follows.
     """
     keep = ["enrollment_id", "student_id", "offering_id"]
     rows = changed.select(*dict.fromkeys([order_by, *keep]))
-    numbered = ordered_positions(rows, [order_by], (), out="audit_id", start=start, sample=sample)
+    numbered = ordered_positions(rows, [order_by], (), out="audit_id", start=start, sized_by=sized_by)
     return numbered.select("audit_id", "enrollment_id", "student_id", "offering_id",
                            F.lit(action).alias("action_type"),
                            F.lit(as_of).cast("timestamp_ntz").alias("action_date"),
@@ -137,7 +136,7 @@ def audit_inserts(t: Tables, as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
     added = admitted_rows(outcomes)
     keys = t.enroll_request.select(new_enrollment_id(F.col("request_seq")).alias("enrollment_id"))
     return audit_rows(added, "INSERT", "enrollment_id", max_audit_id(t.enrollment_audit), as_of, actor,
-                      sample=keys)
+                      sized_by=keys)
 
 
 def capacity_demand(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
@@ -167,7 +166,7 @@ def offering_waitlist(t: Tables, outcomes: DataFrame | None = None) -> DataFrame
     turned_away = (outcomes.where(F.col("result") == MSG_FULL)
                    .groupBy("offering_id", "student_id").agg(F.min("request_seq").alias("request_seq")))
     numbered = ordered_positions(turned_away, ["request_seq"], ["offering_id"], out="position",
-                                 sample=t.enroll_request.select("offering_id", "request_seq"))
+                                 sized_by=t.enroll_request.select("offering_id", "request_seq"))
     return numbered.select("offering_id", F.col("position").cast("int").alias("position"),
                            "student_id", "request_seq")
 

@@ -71,7 +71,7 @@ def audit_updates(t: Tables, as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
     ids = distinct_rows(t.enrollment, "enrollment_id", "student_id", "offering_id")
     changed = successful(outcomes).select("request_seq", "enrollment_id").join(ids, "enrollment_id")
     return audit_rows(changed, "UPDATE", "request_seq", max_audit_id(t.enrollment_audit), as_of, actor,
-                      sample=t.grade_request.select("request_seq"))
+                      sized_by=t.grade_request.select("request_seq"))
 
 
 def grade_distribution(t: Tables) -> DataFrame:

@@ -185,7 +185,7 @@ def load_all(t: Tables, actor: str = BATCH_ACTOR, as_of: str = BATCH_TIME) -> di
     out["attendance"] = load_marks(t.attendance, out["enrollment"].accepted)
     audit = audit_rows(out["enrollment"].accepted, "INSERT", "enrollment_id",
                        max_audit_id(t.enrollment_audit), as_of, actor,
-                       sample=t.enrollment.select("enrollment_id"))
+                       sized_by=t.enrollment.select("enrollment_id"))
     out["enrollment_audit"] = Loaded(t.enrollment_audit.unionByName(audit),
                                      t.enrollment_audit.limit(0).withColumn("rule", F.lit(None).cast("string")))
     return out

@@ -51,7 +51,7 @@ def audit_deletes(t: Tables, as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
     deleted = decisions.where(F.col("result") == "deleted").select("enrollment_id")
     rows = distinct_rows(t.enrollment, "enrollment_id", "student_id", "offering_id").join(deleted, "enrollment_id")
     return audit_rows(rows, "DELETE", "enrollment_id", max_audit_id(t.enrollment_audit), as_of, actor,
-                      sample=t.enrollment.select("enrollment_id"))
+                      sized_by=t.enrollment.select("enrollment_id"))
 
 
 DELETE_RESTRICTED_SQL = """

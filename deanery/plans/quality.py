@@ -232,7 +232,7 @@ def assign_attendance_ids(t: Tables, start: int = 0) -> DataFrame:
     firsts = (t.attendance.groupBy("enrollment_id", "date")
               .agg(F.min("attendance_id").alias("old_id")))
     return dense_ids(firsts, ["enrollment_id", "date"], out="new_id", start=start,
-                     sample=t.attendance.select("enrollment_id", "date")) \
+                     sized_by=t.attendance.select("enrollment_id", "date")) \
         .select("enrollment_id", "date", "old_id", "new_id")
 
 

@@ -76,7 +76,7 @@ def student_update_gate(t: Tables) -> DataFrame:
     ch = classify_changes(t.student, t.student_change).where("known")
     ch = ch.withColumn("_good_email", F.when(F.col("accepted"), F.col("email")))
     ch = carry_forward(ch, ["student_id"], "change_seq", ["_good_email"], inclusive=False,
-                       suffix="_before", sample=t.student_change.select("student_id", "change_seq"))
+                       suffix="_before", sized_by=t.student_change.select("student_id", "change_seq"))
     initial = distinct_rows(t.student, "student_id", F.col("email").alias("_email0"))
     ch = ch.join(initial, "student_id", "left")
     email_after = F.coalesce(F.col("email"), F.col("_good_email_before"), F.col("_email0"))
@@ -113,9 +113,9 @@ def student_versions(t: Tables) -> DataFrame:
     ch = classify_changes(t.student, t.student_change).where("accepted")
     ch = carry_forward(ch.select("student_id", "change_seq", "changed_at", *tracked),
                        ["student_id"], "change_seq", tracked, inclusive=True, suffix="_now",
-                       sample=t.student_change.select("student_id", "change_seq"))
+                       sized_by=t.student_change.select("student_id", "change_seq"))
     ch = ordered_positions(ch, ["change_seq"], ["student_id"], out="version",
-                           sample=t.student_change.select("student_id", "change_seq"))
+                           sized_by=t.student_change.select("student_id", "change_seq"))
     base = distinct_rows(t.student, "student_id", *[F.col(c).alias(f"_{c}0") for c in tracked])
     ch = ch.join(base, "student_id", "left")
     changed = ch.select("student_id", F.col("version").cast("int").alias("version"),

@@ -21,9 +21,12 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deanery.session import shared_dir
 from deanery.sources.tables import SCHEMAS, table_path
 
 _RECORD = T.StructType([
@@ -113,7 +116,8 @@ class TableStore:
 
         The record is one file written by one task and moved into place when
         the write job commits, so readers see all of the batch or none of it.
-        A concurrent second writer fails on the existing ``seq`` folder.
+        A concurrent second writer fails on the existing ``seq`` record. A folder that a stopped writer
+        left without a record is passed over.
         """
         seq, state = self._head()
         state = dict(state)
@@ -123,12 +127,29 @@ class TableStore:
             state[name] = (state.get(name) or self.paths(name)) + [path]
         record = self.spark.createDataFrame(
             [(batch_id, json.dumps(state), json.dumps(info or {}))], _RECORD).coalesce(1)
-        record.write.mode("errorifexists").json(f"{self.root}/commits/seq={seq + 1}")
-
-
-def store_for(spark: SparkSession, job: str, source: str) -> TableStore:
-    """The store a job keeps under the shared checkpoint folder for one source folder."""
-    from deanery.session import shared_dir
-    key = uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/")).hex[:16]
+        while True:
+            seq += 1
+            try:
+                record.write.mode("errorifexists").json(f"{self.root}/commits/seq={seq}")
+                return
+            except AnalysisException as taken:
+                if taken.getCondition() != "PATH_ALREADY_EXISTS" or self._head()[0] >= seq:
+                    raise
+
+
+def input_version(spark: SparkSession, source: str) -> str:
+    """A digest of the paths, sizes and modification times of all files under ``source``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{seen[0]}:{seen[1]}"
+
+
+def store_for(spark: SparkSession, job: str, source: str, follows: bool = False) -> TableStore:
+    """The store a job keeps under the shared checkpoint folder for one source folder.
+
+    A batch job's store belongs to the files as they are now: running it again changes nothing, and
+    changed files are processed afresh. A stream (``follows``) keeps one store while its source grows.
+    """
+    name = source.rstrip("/") + ("" if follows else f"#{input_version(spark, source)}")
+    key = uuid.uuid5(uuid.NAMESPACE_URL, name).hex[:16]
     return TableStore(spark, f"{shared_dir(spark)}/deanery-store/{job}/{key}", source)
-

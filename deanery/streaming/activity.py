@@ -104,14 +104,14 @@ def start_audit_activity_stream(store: TableStore, audit_path: str, once: bool =
 
 def attendance_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's attendance feed to the end; marks per class date."""
-    store = store_for(spark, "attendance_stream", folder)
+    store = store_for(spark, "attendance_stream", folder, follows=True)
     start_attendance_stream(store, table_path(folder, "attendance"))
     return daily_counts(store)
 
 
 def audit_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's audit log to the end; entries per account, hour and action."""
-    store = store_for(spark, "audit_activity_stream", folder)
+    store = store_for(spark, "audit_activity_stream", folder, follows=True)
     start_audit_activity_stream(store, table_path(folder, "enrollment_audit"))
     return store.read("hourly_activity", HOURLY)
 

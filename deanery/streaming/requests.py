@@ -143,21 +143,21 @@ def graded_enrollment(store: TableStore) -> DataFrame:
 
 def enroll_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's enrollment requests to the end; the decisions, each request once."""
-    store = store_for(spark, "enroll_request_stream", folder)
+    store = store_for(spark, "enroll_request_stream", folder, follows=True)
     start_enroll_stream(store, table_path(folder, "enroll_request"))
     return enroll_stream_outcomes(store)
 
 
 def seat_availability_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's enrollment requests to the end; seats taken and left per requested section."""
-    store = store_for(spark, "enroll_request_stream", folder)
+    store = store_for(spark, "enroll_request_stream", folder, follows=True)
     start_enroll_stream(store, table_path(folder, "enroll_request"))
     return seat_table(store)
 
 
 def grade_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's grade requests to the end; the decisions, each request once."""
-    store = store_for(spark, "grade_request_stream", folder)
+    store = store_for(spark, "grade_request_stream", folder, follows=True)
     start_grade_stream(store, table_path(folder, "grade_request"))
     return store.read("grade_outcomes", GRADE_RESULT)
 

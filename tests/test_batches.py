@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from deanery.plans import batches, enrollment, grades, purge
-from deanery.sources.store import TableStore
+from deanery.sources.store import TableStore, store_for
 from deanery.sources.tables import Tables
 
 from .conftest import data_root
@@ -67,3 +67,23 @@ def test_batches_chain_on_one_store(spark):
     first_update = batches.last_audit_rows(store, "g1").first()
     if first_update is not None:
         assert first_update.audit_id == max_after_enroll + 1
+
+
+def test_a_half_written_commit_does_not_block_the_next(spark):
+    store = _store(spark, "sf0.001")
+    rows = spark.range(3)
+    store.publish("first", replace={"t": store.stage("first", "t", rows)})
+    # What a writer stopped in the middle leaves: the folder of its commit without a record.
+    os.makedirs(os.path.join(store.root, "commits", "seq=2", "_temporary"))
+    store.publish("second", append={"t": store.stage("second", "t", rows)})
+    assert store.read("t", None).count() == 6
+    assert store.committed("second") is not None
+
+
+def test_a_changed_input_gets_a_fresh_store(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "student.parquet"))
+    first = store_for(spark, "job", str(tmp_path)).root
+    assert store_for(spark, "job", str(tmp_path)).root == first
+    spark.range(4).write.mode("append").parquet(str(tmp_path / "student.parquet"))
+    assert store_for(spark, "job", str(tmp_path)).root != first
+    assert store_for(spark, "job", str(tmp_path), follows=True).root != first

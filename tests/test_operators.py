@@ -7,13 +7,13 @@ offsets and carried values are exercised.
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 
 from pyspark.sql import types as T
 
+from deanery.operators import ordering
 from deanery.operators.graph import connected_components
-from deanery.operators.ordering import dense_ids, ordered_positions, sort_key, with_range_bucket
+from deanery.operators.ordering import dense_ids, ordered_positions, with_range_bucket
 from deanery.operators.scan import carry_forward
 
 _SCHEMA = T.StructType([
@@ -68,15 +68,14 @@ def test_ordered_positions_match_python_with_hot_and_null_groups(spark):
     assert got == _brute_positions(rows)
 
 
-def test_ordered_positions_with_a_sample_from_another_table(spark):
+def test_ordered_positions_over_more_than_256_ranges_of_a_hot_group(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 4)
     rows = _rows()
     df = spark.createDataFrame(rows, _SCHEMA)
-    # The sample only steers the bucket boundaries; numbers stay exact even from a skewed sample.
-    sample = spark.createDataFrame(_rows(500, seed=9), _SCHEMA).where("g = 'hot' or g is null")
-    got = {(r.g, r.seq): r.k for r in ordered_positions(df, ["seq"], ["g"], out="k", start=100,
-                                                        sample=sample).collect()}
-    want = {key: 100 + pos for key, pos in _brute_positions(rows).items()}
-    assert got == want
+    hot = with_range_bucket(df, ["g", "seq"], out="b").where("g = 'hot'")
+    got = {(r.g, r.seq): r.k for r in ordered_positions(df, ["seq"], ["g"], out="k", start=100, sized_by=df).collect()}
+    assert hot.select("b").distinct().count() > 200
+    assert got == {key: 100 + pos for key, pos in _brute_positions(rows).items()}
 
 
 def test_dense_ids_are_gap_free_in_order(spark):
@@ -124,20 +123,3 @@ def test_components_on_a_long_chain(spark):
     want = {f"m{i:03d}": ("m001", n) for i in range(1, n + 1)}
     want.update({"x1": ("x1", 2), "x2": ("x1", 2)})
     assert got == want
-
-
-def test_sort_key_orders_like_the_columns(spark):
-    rng = random.Random(3)
-    # Made-up keys: strings sharing prefixes and holding NUL characters, signed numbers, dates, NULLs.
-    words = ["", "a", "a\u0000", "a\u0000b", "ab", "b", "é", "z" * 5, None]
-    rows = [(rng.choice(words), rng.choice([None, -(1 << 62), -5, -1, 0, 1, 7, 1 << 62]),
-             rng.choice([None, dt.date(1999, 12, 31), dt.date(2025, 10, 15)])) for _ in range(400)]
-    df = spark.createDataFrame(rows, "s string, n bigint, d date")
-    got = [(tuple(r[:3]), bytes(r[3])) for r in df.select("s", "n", "d", sort_key(df, ["s", "n", "d"])).collect()]
-
-    def natural(row):
-        return tuple((v is not None, v if v is not None else 0) for v in row)
-
-    by_key = [r for r, _ in sorted(got, key=lambda x: x[1])]
-    assert [natural(r) for r in by_key] == sorted(natural(r) for r, _ in got)
-    assert len({k for _, k in got}) == len({r for r, _ in got})
