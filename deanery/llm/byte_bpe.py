@@ -5,8 +5,8 @@ from __future__ import annotations
 import base64
 import gc
 import os
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -20,7 +20,7 @@ from deanery.llm.common import documents
 #: How the published vocabulary splits a text into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,7 +44,7 @@ def merged(raw: str, ranks: dict[str, int], least: int = 1) -> list[str]:
 
 
 class Encoder(dict):
-    """Piece to ids, computed on first use; remembers up to ``REMEMBERED`` pieces at a time.
+    """Piece to ids (packed 32-bit integers), computed on first use; remembers up to ``REMEMBERED`` pieces at a time.
 
     Bytes are mapped to the characters of the same number, so that an automaton over text finds the
     longest token at a position. The encoding is the sequence of longest tokens in which every two
@@ -68,11 +68,11 @@ class Encoder(dict):
             if len(parts) < 3:
                 self.tokens.add_word(token)
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         raw = piece.encode("utf-8", "replace").decode("latin-1")
-        ids = self[piece] = [self.ranks[raw]] if raw in self.ranks else self.backtracked(raw)
+        ids = self[piece] = array("i", [self.ranks[raw]] if raw in self.ranks else self.backtracked(raw)).tobytes()
         return ids
 
     def longest(self, start: str) -> str:
@@ -138,7 +138,7 @@ class TextEncoder(dict):
         super().__init__()
         self.split, self.pieces = regex.compile(PATTERN).findall, Encoder(ranks)
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise LookupError
         if len(self) >= REMEMBERED:
@@ -146,17 +146,17 @@ class TextEncoder(dict):
         ids = self[word] = self.by_pattern(" " + word)
         return ids
 
-    def by_pattern(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+    def by_pattern(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def ids(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")
         if words and first and not first[-1].isspace():
             try:
-                return np.fromiter(chain(self.by_pattern(first), chain.from_iterable(map(self.__getitem__, words))), np.int32)
+                return np.frombuffer(self.by_pattern(first) + b"".join(map(self.__getitem__, words)), np.int32)
             except LookupError:
                 pass
-        return np.array(self.by_pattern(text), np.int32)
+        return np.frombuffer(self.by_pattern(text), np.int32)
 
 
 def encoded(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
