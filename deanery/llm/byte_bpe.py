@@ -7,6 +7,7 @@ import gc
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import tee
 
 import ahocorasick
 import numpy as np
@@ -14,13 +15,14 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from deanery.llm.common import documents
 
 #: How the published vocabulary splits a text into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -191,14 +193,27 @@ def decoded(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     return raw
 
 
+def encoded_and_decoded(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A column function: text to a struct of its ids and the bytes (raw) that they decode to, in one Python worker."""
+    encode, decode = encoded(spark, ranks).func, decoded(ranks).func
+
+    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("raw", BinaryType())]))
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ids, again = tee(encode(texts))
+        for one, raw in zip(ids, decode(again)):
+            yield pd.DataFrame({"ids": one, "raw": raw})
+
+    return both
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes that they decode to.
 
     ``tokenizer_dir`` holds the rank file; by default the folder that TOKENIZER_DIR names.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    ids = documents(spark, folder).select("doc_id", encoded(spark, ranks)("text").alias("ids"))
-    return ids.select("doc_id", "ids", decoded(ranks)("ids").alias("raw")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("raw", 256).alias("decoded_sha256"))
+    both = documents(spark, folder).select("doc_id", encoded_and_decoded(spark, ranks)("text").alias("both"))
+    return both.select(
+        "doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.raw", 256).alias("decoded_sha256"))
