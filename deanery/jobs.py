@@ -58,15 +58,15 @@ assign_ids = on_folder(quality.assign_attendance_ids)
 
 # Bulk writes, computed without side effects.
 enroll_outcomes = on_folder(enrollment.enroll_outcomes)
-enroll_apply = on_folder(enrollment.enroll_apply)
-audit_inserts = on_folder(enrollment.audit_inserts)
+enroll_apply = batches.enroll_apply
+audit_inserts = batches.audit_inserts
 capacity_demand = on_folder(enrollment.capacity_demand)
 offering_waitlist = on_folder(enrollment.offering_waitlist)
 grade_outcomes = on_folder(grades.grade_outcomes)
-grade_apply = on_folder(grades.grade_apply)
-audit_updates = on_folder(grades.audit_updates)
-delete_restricted = on_folder(purge.delete_restricted)
-audit_deletes = on_folder(purge.audit_deletes)
+grade_apply = batches.grade_apply
+audit_updates = batches.audit_updates
+delete_restricted = batches.dropped_enrollment_purge
+audit_deletes = batches.audit_deletes
 student_insert_gate = on_folder(students.student_insert_gate)
 student_update_gate = on_folder(students.student_update_gate)
 possible_duplicate_students = on_folder(students.possible_duplicate_students)

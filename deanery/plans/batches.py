@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deanery.plans import enrollment, grades, purge, quality, students
@@ -41,7 +40,7 @@ def store_tables(store: TableStore) -> Tables:
 
 def _once(store: TableStore, batch_id: str, result: str, schema: T.StructType,
           run: Callable[[Tables], None]) -> DataFrame:
-    if store.committed(batch_id) is None:
+    if not store.committed(batch_id):
         run(store_tables(store))
     return store.read(f"{result}.{batch_id}", schema)
 
@@ -59,7 +58,8 @@ def run_enroll_batch(store: TableStore, batch_id: str, requests: DataFrame | Non
                                      enrollment.enroll_apply(t, as_of, outcomes=decided))
         audit = store.stage(batch_id, "enrollment_audit",
                             enrollment.audit_inserts(t, audit_time, actor, outcomes=decided))
-        store.publish(batch_id, replace={"enrollment": new_enrollment, f"enroll_outcomes.{batch_id}": decided_path},
+        store.publish(batch_id, replace={"enrollment": new_enrollment, f"enroll_outcomes.{batch_id}": decided_path,
+                                         f"enrollment_audit.{batch_id}": audit},
                       append={"enrollment_audit": audit})
     return _once(store, batch_id, "enroll_outcomes", ENROLL_RESULT, run)
 
@@ -75,7 +75,8 @@ def run_grade_batch(store: TableStore, batch_id: str, requests: DataFrame | None
         new_enrollment = store.stage(batch_id, "enrollment", grades.grade_apply(t, outcomes=decided))
         audit = store.stage(batch_id, "enrollment_audit",
                             grades.audit_updates(t, audit_time, actor, outcomes=decided))
-        store.publish(batch_id, replace={"enrollment": new_enrollment, f"grade_outcomes.{batch_id}": decided_path},
+        store.publish(batch_id, replace={"enrollment": new_enrollment, f"grade_outcomes.{batch_id}": decided_path,
+                                         f"enrollment_audit.{batch_id}": audit},
                       append={"enrollment_audit": audit})
     return _once(store, batch_id, "grade_outcomes", GRADE_RESULT, run)
 
@@ -89,7 +90,8 @@ def run_dropped_purge(store: TableStore, batch_id: str, audit_time: str = BATCH_
         kept = store.stage(batch_id, "enrollment", purge.enrollment_after_delete(t, decisions=decided))
         audit = store.stage(batch_id, "enrollment_audit",
                             purge.audit_deletes(t, audit_time, actor, decisions=decided))
-        store.publish(batch_id, replace={"enrollment": kept, f"delete_outcomes.{batch_id}": decided_path},
+        store.publish(batch_id, replace={"enrollment": kept, f"delete_outcomes.{batch_id}": decided_path,
+                                         f"enrollment_audit.{batch_id}": audit},
                       append={"enrollment_audit": audit})
     return _once(store, batch_id, "delete_outcomes", DELETE_RESULT, run)
 
@@ -125,19 +127,59 @@ def student_history(store: TableStore, batch_id: str) -> DataFrame:
 
 # -- jobs over a source folder -------------------------------------------
 
+def _enrolled(spark: SparkSession, folder: str) -> tuple[TableStore, DataFrame]:
+    store = store_for(spark, "enroll_batch", folder)
+    return store, run_enroll_batch(store, "enroll_request")
+
+
+def _graded(spark: SparkSession, folder: str) -> tuple[TableStore, DataFrame]:
+    store = store_for(spark, "grade_batch", folder)
+    return store, run_grade_batch(store, "grade_request")
+
+
+def _purged(spark: SparkSession, folder: str) -> tuple[TableStore, DataFrame]:
+    store = store_for(spark, "dropped_enrollment_purge", folder)
+    return store, run_dropped_purge(store, "dropped_purge")
+
+
 def enroll_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the folder's enrollment request table as one batch (idempotent per folder)."""
-    return run_enroll_batch(store_for(spark, "enroll_batch", folder), "enroll_request")
+    """Run the folder's enrollment request table as one batch; returns the answer to every request."""
+    return _enrolled(spark, folder)[1]
+
+
+def enroll_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the same batch; returns the enrollment table it stored as a new snapshot."""
+    return enrollment_snapshot(_enrolled(spark, folder)[0])
+
+
+def audit_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the same batch; returns the INSERT rows it appended to the audit log."""
+    return last_audit_rows(_enrolled(spark, folder)[0], "enroll_request")
 
 
 def grade_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the folder's grade request table as one batch (idempotent per folder)."""
-    return run_grade_batch(store_for(spark, "grade_batch", folder), "grade_request")
+    """Run the folder's grade request table as one batch; returns the answer to every request."""
+    return _graded(spark, folder)[1]
+
+
+def grade_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the same batch; returns the enrollment table it stored as a new snapshot."""
+    return enrollment_snapshot(_graded(spark, folder)[0])
+
+
+def audit_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the same batch; returns the UPDATE rows it appended to the audit log."""
+    return last_audit_rows(_graded(spark, folder)[0], "grade_request")
 
 
 def dropped_enrollment_purge(spark: SparkSession, folder: str) -> DataFrame:
-    """Purge the folder's dropped enrollments that have no attendance (idempotent per folder)."""
-    return run_dropped_purge(store_for(spark, "dropped_enrollment_purge", folder), "dropped_purge")
+    """Purge the folder's dropped enrollments that have no attendance, and store the table without them."""
+    return _purged(spark, folder)[1]
+
+
+def audit_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the same purge; returns the DELETE rows it appended to the audit log."""
+    return last_audit_rows(_purged(spark, folder)[0], "dropped_purge")
 
 
 def quality_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +212,4 @@ def audit_log(store: TableStore) -> DataFrame:
 
 def last_audit_rows(store: TableStore, batch_id: str) -> DataFrame:
     """Audit rows a committed batch appended."""
-    record = store.committed(batch_id)
-    if record is None:
-        raise KeyError(batch_id)
-    path = record["state"]["enrollment_audit"][-1]
-    return store.spark.read.schema(SCHEMAS["enrollment_audit"]).parquet(path).orderBy(F.col("audit_id"))
+    return store.read(f"enrollment_audit.{batch_id}", SCHEMAS["enrollment_audit"])

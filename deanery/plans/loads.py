@@ -239,7 +239,7 @@ def _publish_load(store, job: str, loaded: dict[str, Loaded], mode: str) -> None
     """
     if mode not in ("quarantine", "fail"):
         raise ValueError(f"unknown load mode {mode!r}")
-    if store.committed(job) is not None:
+    if store.committed(job):
         if mode == "fail":
             for name in loaded:
                 if store.read(f"quarantine.{name}", None).limit(1).count() > 0:

@@ -1,12 +1,12 @@
 """Approximate distinct counts, quantiles and heavy hitters with bounded error.
 
-Distinct students per course are counted with mergeable HyperLogLog sketches
-(Spark's DataSketches functions): one sketch per section is built map-side,
-sketches are unioned per course, and only sketches cross the network. Small
-courses, where a relative error is most visible, are then counted exactly
-from their own rows. Section-size quantiles use ``percentile_approx``; the
-heavy-hitter counts come from a grouped count that combines map-side, which
-is exact and as cheap as a sketch when sections are far fewer than requests.
+Distinct students per course are counted with mergeable theta sketches: one
+sketch per section is built map-side, sketches are unioned per course, and
+only sketches cross the network. A theta sketch holds every value until it
+is full, so small courses come out exact. Section-size quantiles use
+``percentile_approx``; the heavy-hitter counts come from a grouped count
+that combines map-side, which is exact and as cheap as a sketch when
+sections are far fewer than requests.
 """
 
 from __future__ import annotations
@@ -17,27 +17,17 @@ from pyspark.sql import functions as F
 from deanery.plans.common import section_seats
 from deanery.sources.tables import Tables
 
-# log2 of HLL buckets: relative standard error about 1.04 / 2^(14/2) = 0.8%.
-HLL_LG_K = 14
-# Courses whose estimate is at most this are recounted exactly.
-EXACT_BELOW = 1000
+# log2 of the values a sketch holds: exact up to 16,384, then a relative standard error of 1 / 2^(14/2) = 0.8%.
+SKETCH_LG_K = 14
 
 
 def approx_distinct_students_per_course(t: Tables) -> DataFrame:
     """course_id, students_est: distinct students ever enrolled in any section of the course."""
-    rows = (t.enrollment.select("offering_id", "student_id")
-            .where(F.col("offering_id").isNotNull())
-            .join(t.course_offering.select("offering_id", "course_id"), "offering_id"))
     per_section = (t.enrollment.where(F.col("offering_id").isNotNull()).groupBy("offering_id")
-                   .agg(F.hll_sketch_agg("student_id", HLL_LG_K).alias("sketch")))
-    per_course = (per_section.join(t.course_offering.select("offering_id", "course_id"), "offering_id")
-                  .groupBy("course_id").agg(F.hll_union_agg("sketch").alias("sketch"))
-                  .select("course_id", F.hll_sketch_estimate("sketch").cast("double").alias("students_est")))
-    small = per_course.where(F.col("students_est") <= EXACT_BELOW).select("course_id")
-    exact = (rows.join(small, "course_id", "left_semi").groupBy("course_id")
-             .agg(F.countDistinct("student_id").cast("double").alias("exact")))
-    return (per_course.join(exact, "course_id", "left")
-            .select("course_id", F.coalesce("exact", "students_est").alias("students_est")))
+                   .agg(F.theta_sketch_agg("student_id", SKETCH_LG_K).alias("sketch")))
+    return (per_section.join(t.course_offering.select("offering_id", "course_id"), "offering_id")
+            .groupBy("course_id").agg(F.theta_union_agg("sketch", SKETCH_LG_K).alias("sketch"))
+            .select("course_id", F.theta_sketch_estimate("sketch").cast("double").alias("students_est")))
 
 
 APPROX_DISTINCT_STUDENTS_EXACT_SQL = """

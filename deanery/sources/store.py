@@ -3,14 +3,14 @@
 Parquet cannot update rows in place, and a batch changes two tables at once
 (enrollment and its audit log), so a batch writes every new file under a
 fresh, never-reused folder and then publishes one small commit record that
-names the files making up each table. Readers only follow committed records:
+names the files making up each table. Readers only follow the latest record:
 a batch stopped half-way leaves unreferenced folders and no visible change,
-and a rerun of a committed batch id finds its record and changes nothing.
+and a rerun of a committed batch id finds it recorded and changes nothing.
 
 Layout under ``root``::
 
     data/<table>/<batch>-<attempt>/   parquet written by one attempt of a batch
-    commits/seq=<n>/                  one JSON record per published batch
+    commits/<n>.json                  the record of the n-th published batch
 
 A table is either replaced by a new snapshot or extended by an appended
 part. Its first state is the raw extract the store was seeded from.
@@ -21,7 +21,6 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +28,11 @@ from pyspark.sql import types as T
 from deanery.session import shared_dir
 from deanery.sources.tables import SCHEMAS, table_path
 
-_RECORD = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("state", T.StringType()),
-    T.StructField("info", T.StringType()),
-])
-_RECORD_READ = T.StructType(_RECORD.fields + [T.StructField("seq", T.LongType())])
+
+def _numbered(batch_id: str) -> tuple[str, int]:
+    """``name@n`` as (name, n); any other batch id stands for itself."""
+    name, at, number = batch_id.rpartition("@")
+    return (name, int(number)) if at else (batch_id, 0)
 
 
 class TableStore:
@@ -44,40 +42,43 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.source = source
+        self._latest: tuple[int, dict] = (0, {"state": {}, "info": {}, "done": {}})
 
     # -- commit records -------------------------------------------------
-    def _records(self) -> list[dict]:
-        path = f"{self.root}/commits"
-        try:
-            rows = self.spark.read.schema(_RECORD_READ).json(path).collect()
-        except Exception as err:  # the folder does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
-    def _head(self) -> tuple[int, dict]:
-        records = self._records()
-        if not records:
-            return 0, {}
-        last = records[-1]
-        return last["seq"], json.loads(last["state"])
+    def _file(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _numbers(self) -> list[int]:
+        fs, folder = self._file("commits")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), reverse=True)
+
+    def _head(self) -> dict:
+        """The latest complete record. Older ones are not read, and none is read twice."""
+        for number in self._numbers():
+            if number == self._latest[0]:
+                break
+            text = self.spark.read.text(f"{self.root}/commits/{number}.json", wholetext=True).first()
+            try:
+                self._latest = (number, json.loads(text[0] if text else ""))
+                break
+            except json.JSONDecodeError:  # its writer was stopped
+                continue
+        return self._latest[1]
 
     def info(self) -> dict:
         """The ``info`` of the latest published record (counters a job keeps between batches)."""
-        records = self._records()
-        return json.loads(records[-1]["info"] or "{}") if records else {}
+        return self._head()["info"]
 
-    def committed(self, batch_id: str) -> dict | None:
-        """The record of ``batch_id`` if it was published, else None."""
-        for record in self._records():
-            if record["batch_id"] == batch_id:
-                return {"state": json.loads(record["state"]), "info": json.loads(record["info"] or "{}")}
-        return None
+    def committed(self, batch_id: str) -> bool:
+        """Whether ``batch_id`` was published. Batches ``name@n`` are published in the order of n."""
+        name, number = _numbered(batch_id)
+        return self._head()["done"].get(name, -1) >= number
 
     # -- reads ------------------------------------------------------------
     def paths(self, name: str) -> list[str]:
-        _, state = self._head()
+        state = self._head()["state"]
         if name in state:
             return state[name]
         if self.source is not None and name in SCHEMAS:
@@ -114,27 +115,21 @@ class TableStore:
                 append: dict[str, str] | None = None, info: dict | None = None) -> None:
         """Atomically make staged folders the new version of their tables.
 
-        The record is one file written by one task and moved into place when
-        the write job commits, so readers see all of the batch or none of it.
-        A concurrent second writer fails on the existing ``seq`` record. A folder that a stopped writer
-        left without a record is passed over.
+        The record is one file, created only if no other has its number, so of two writers that
+        publish at once one fails. An incomplete record that a stopped writer left is passed over.
         """
-        seq, state = self._head()
-        state = dict(state)
+        head = self._head()
+        state = dict(head["state"])
         for name, path in (replace or {}).items():
             state[name] = [path]
         for name, path in (append or {}).items():
             state[name] = (state.get(name) or self.paths(name)) + [path]
-        record = self.spark.createDataFrame(
-            [(batch_id, json.dumps(state), json.dumps(info or {}))], _RECORD).coalesce(1)
-        while True:
-            seq += 1
-            try:
-                record.write.mode("errorifexists").json(f"{self.root}/commits/seq={seq}")
-                return
-            except AnalysisException as taken:
-                if taken.getCondition() != "PATH_ALREADY_EXISTS" or self._head()[0] >= seq:
-                    raise
+        name, number = _numbered(batch_id)
+        record = {"state": state, "info": info or {}, "done": {**head["done"], name: number}}
+        fs, path = self._file(f"commits/{max(self._numbers(), default=0) + 1}.json")
+        out = fs.create(path, False)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
 
 
 def input_version(spark: SparkSession, source: str) -> str:
@@ -152,4 +147,4 @@ def store_for(spark: SparkSession, job: str, source: str, follows: bool = False)
     """
     name = source.rstrip("/") + ("" if follows else f"#{input_version(spark, source)}")
     key = uuid.uuid5(uuid.NAMESPACE_URL, name).hex[:16]
-    return TableStore(spark, f"{shared_dir(spark)}/deanery-store/{job}/{key}", source)
+    return TableStore(spark, f"{shared_dir(spark)}/deanery-tables/{job}/{key}", source)

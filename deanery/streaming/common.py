@@ -43,14 +43,14 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def run_stream(stream: DataFrame, store: TableStore, process: Callable[[DataFrame, str], None],
                name: str, once: bool = True, output_mode: str = "append") -> StreamingQuery:
-    """Start ``process`` over micro-batches, committing each one under the id ``<name>-<n>``.
+    """Start ``process`` over micro-batches, committing each one under the id ``<name>@<n>``.
 
     With ``once`` the query reads everything available and stops
     (``availableNow``); otherwise it keeps running.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        commit_id = f"{name}-{batch_id}"
-        if store.committed(commit_id) is None:
+        commit_id = f"{name}@{batch_id}"
+        if not store.committed(commit_id):
             process(batch, commit_id)
 
     writer = (stream.writeStream.foreachBatch(each).outputMode(output_mode)

@@ -5,17 +5,23 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from deanery.plans import batches, enrollment, grades, purge
 from deanery.sources.store import TableStore, store_for
 from deanery.sources.tables import Tables
 
-from .conftest import data_root
+from .conftest import assert_same, data_root
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _texts(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
 def _store(spark, folder):
     root = tempfile.mkdtemp(prefix="deanery-store-")
     return TableStore(spark, root, os.path.join(data_root(), folder))
@@ -39,7 +45,7 @@ def test_stopped_batch_leaves_tables_unchanged_and_rerun_completes(spark):
     t = Tables(spark, store.source)
     # A stop after staging but before publishing leaves only unreferenced folders.
     store.stage("b1", "enrollment", enrollment.enroll_apply(t))
-    assert store.committed("b1") is None
+    assert not store.committed("b1")
     assert batches.enrollment_snapshot(store).count() == t.enrollment.count()
     batches.run_enroll_batch(store, "b1")
     assert _rows(batches.enrollment_snapshot(store)) == _rows(enrollment.enroll_apply(t))
@@ -73,11 +79,55 @@ def test_a_half_written_commit_does_not_block_the_next(spark):
     store = _store(spark, "sf0.001")
     rows = spark.range(3)
     store.publish("first", replace={"t": store.stage("first", "t", rows)})
-    # What a writer stopped in the middle leaves: the folder of its commit without a record.
-    os.makedirs(os.path.join(store.root, "commits", "seq=2", "_temporary"))
-    store.publish("second", append={"t": store.stage("second", "t", rows)})
+    # What a writer stopped in the middle leaves: the start of a record.
+    with open(os.path.join(store.root, "commits", "2.json"), "w") as record:
+        record.write('{"state": {"t": ')
+    again = TableStore(spark, store.root)
+    assert again.read("t", None).count() == 3
+    again.publish("second", append={"t": again.stage("second", "t", rows)})
     assert store.read("t", None).count() == 6
-    assert store.committed("second") is not None
+    assert store.committed("first") and store.committed("second")
+
+
+def test_only_the_latest_commit_is_read(spark):
+    store = _store(spark, "sf0.001")
+    for step in range(4):
+        store.publish(f"stream@{step}", info={"step": step})
+    # Earlier records are made unreadable for the test.
+    for number in (1, 2, 3):
+        os.remove(os.path.join(store.root, "commits", f"{number}.json"))
+    again = TableStore(spark, store.root)
+    assert again.info() == {"step": 3}
+    assert again.committed("stream@0") and not again.committed("stream@4")
+
+
+def test_of_two_writers_of_one_commit_one_fails(spark, monkeypatch):
+    store = _store(spark, "sf0.001")
+    store.publish("first")
+    late = TableStore(spark, store.root)
+    monkeypatch.setattr(late, "_numbers", lambda: [])
+    with pytest.raises(Exception, match="exists"):
+        late.publish("second")
+    assert not store.committed("second")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_write_jobs_store_what_they_return(spark, folder):
+    source = os.path.join(data_root(), folder)
+    t = Tables(spark, source)
+    for apply, log, name, sql, log_sql in [
+            (batches.enroll_apply, batches.audit_inserts, "enroll_batch",
+             enrollment.ENROLL_APPLY_SQL, enrollment.AUDIT_INSERTS_SQL),
+            (batches.grade_apply, batches.audit_updates, "grade_batch", grades.GRADE_APPLY_SQL, grades.AUDIT_UPDATES_SQL)]:
+        assert_same(apply(spark, source), sql, source)
+        assert_same(log(spark, source), log_sql, source)
+        stored = store_for(spark, name, source)
+        assert_same(stored.read("enrollment"), sql, source)
+        assert _texts(stored.read("enrollment_audit")) == _texts(t.enrollment_audit.unionByName(log(spark, source)))
+    assert_same(batches.dropped_enrollment_purge(spark, source), purge.DELETE_RESTRICTED_SQL, source)
+    assert_same(batches.audit_deletes(spark, source), purge.AUDIT_DELETES_SQL, source)
+    stored = store_for(spark, "dropped_enrollment_purge", source)
+    assert _texts(stored.read("enrollment")) == _texts(purge.enrollment_after_delete(t))
 
 
 def test_a_changed_input_gets_a_fresh_store(spark, tmp_path):

@@ -58,7 +58,7 @@ def test_fail_mode_publishes_nothing_when_a_row_is_rejected(spark):
     _write_students(spark, folder, [_student("S000000001", "ada@uni.edu"), _student("S000000002", "ada-at-home")])
     with pytest.raises(loads.LoadRejected):
         loads.student_intake(spark, folder, mode="fail")
-    assert store_for(spark, "student_intake", folder).committed("student_intake") is None
+    assert not store_for(spark, "student_intake", folder).committed("student_intake")
     # The same load in quarantine mode stores the good row and sets the bad one aside.
     stored = loads.student_intake(spark, folder)
     assert [r.student_id for r in stored.collect()] == ["S000000001"]
