@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from deanery.functions.rules import allowed_grade, canonical_enrollment_status, canonical_mark, email_fails
 from deanery.plans.common import distinct_rows
 from deanery.plans.enrollment import BATCH_ACTOR, BATCH_TIME, audit_rows, max_audit_id
-from deanery.plans.quality import LENGTH_LIMITS, REQUIRED
-from deanery.sources.store import store_for
-from deanery.sources.tables import LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, Tables
+from deanery.plans.quality import LENGTH_LIMITS, REQUIRED, UNIQUE
+from deanery.sources.store import input_version, store_for
+from deanery.sources.tables import LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, Tables, conform, table_path
 
 
 @dataclass
 class Loaded:
-    accepted: DataFrame
+    accepted: DataFrame | None
     rejected: DataFrame
+    #: Accepted rows that break a rule which only warns, with that rule.
+    warned: DataFrame | None = None
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -137,20 +139,31 @@ def load_enrollments(enrollment: DataFrame, student: DataFrame, offering: DataFr
     rows = rows.withColumn("status", canonical_enrollment_status(F.col("status")))
     rule = _first_failure(base + [("primary_key", F.col("_id_first")),
                                   ("unique_enrollment", F.col("_pair_first"))])
-    return _split(rows, rule, cols)
+    loaded = _split(rows, rule, cols)
+    loaded.warned = (loaded.accepted.where(F.col("grade").isNotNull() & ~allowed_grade(F.col("grade")))
+                     .withColumn("rule", F.lit("valid_grade")))
+    return loaded
+
 
+def load_marks(attendance: DataFrame, enrollment: DataFrame, stored: DataFrame | None = None) -> Loaded:
+    """Marks of known enrollments with a valid status; the first arrival per (enrollment, day) wins.
 
-def load_marks(attendance: DataFrame, enrollment: DataFrame) -> Loaded:
-    """Marks of known enrollments with a valid status; the first arrival per (enrollment, day) wins."""
+    Marks in ``stored`` arrived earlier.
+    """
     rows = _exists(attendance, "enrollment_id", enrollment, "enrollment_id", "_enr") \
         .withColumn("_status", canonical_mark(F.col("status")))
     base = [("fk:enrollment_id", F.col("_enr").isNotNull()), ("enum:status", F.col("_status").isNotNull())]
+    if stored is not None:
+        taken = stored.select("enrollment_id", F.col("date").alias("_day"), F.lit(True).alias("_taken"))
+        rows = rows.join(taken.withColumnRenamed("enrollment_id", "_id"), (F.col("enrollment_id") == F.col("_id"))
+                         & F.col("date").eqNullSafe(F.col("_day")), "left")
+        base.append(("unique_attendance", F.col("_taken").isNull()))
     ok = F.coalesce(_first_failure(base).isNull(), F.lit(False))
     rows = _winner(rows, ok, ["enrollment_id", "date"], "attendance_id", "_first_mark")
     rule = _first_failure(base + [("unique_attendance", F.col("_first_mark"))])
     judged = rows.withColumn("rule", rule)
     accepted = judged.where(F.col("rule").isNull()).select(
-        "attendance_id", "enrollment_id", "date", F.col("_status").alias("status"))
+        "attendance_id", "enrollment_id", "date", F.col("_status").alias("status"), "recorded_at")
     rejected = judged.where(F.col("rule").isNotNull()).select(*SCHEMAS["attendance"].fieldNames(), "rule")
     return Loaded(accepted, rejected)
 
@@ -162,7 +175,12 @@ def _load_simple(df: DataFrame, table: str, extra: list[tuple[str, Column]] | No
     base = _required_checks(table) + _length_checks(table) + (extra or [])
     ok = F.coalesce(_first_failure(base).isNull(), F.lit(False))
     rows = _winner(rows, ok, [key], key, "_id_first")
-    return _split(rows, _first_failure(base + [("primary_key", F.col("_id_first"))]), cols)
+    base.append(("primary_key", F.col("_id_first")))
+    for col in (col for owner, col in UNIQUE if owner == table):
+        ok = F.coalesce(_first_failure(base).isNull(), F.lit(False))
+        rows = _winner(rows, ok, [F.lower(col)], key, f"_{col}_first")
+        base.append((f"unique:{col}", F.col(f"_{col}_first")))
+    return _split(rows, _first_failure(base), cols)
 
 
 def load_all(t: Tables, actor: str = BATCH_ACTOR, as_of: str = BATCH_TIME) -> dict[str, Loaded]:
@@ -229,13 +247,14 @@ class LoadRejected(ValueError):
     """A load in mode "fail" met rows that break a rule; nothing was published."""
 
 
-def _publish_load(store, job: str, loaded: dict[str, Loaded], mode: str) -> None:
+def _publish_load(store, job: str, loaded: dict[str, Loaded], mode: str, add: bool = False) -> None:
     """Stage accepted and quarantined rows of every table, then publish them together.
 
     With ``mode="quarantine"`` bad rows are kept aside and the good ones are
     stored. With ``mode="fail"`` the load publishes nothing when any row is
     rejected, as a database aborts a whole statement on one bad row; the
-    staged folders stay unreferenced.
+    staged folders stay unreferenced. ``add`` extends the stored tables instead of replacing them.
+    Warnings are stored beside the quarantine.
     """
     if mode not in ("quarantine", "fail"):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -245,14 +264,20 @@ def _publish_load(store, job: str, loaded: dict[str, Loaded], mode: str) -> None
                 if store.read(f"quarantine.{name}", None).limit(1).count() > 0:
                     raise LoadRejected(f"{job}: an earlier run of this load quarantined rows of {name}")
         return
-    replace = {}
+    replace, accepted = {}, {}
     for name, parts in loaded.items():
-        replace[name] = store.stage(job, name, parts.accepted)
+        if parts.accepted is not None:
+            accepted[name] = store.stage(job, name, parts.accepted)
+        if parts.warned is not None:
+            replace[f"warnings.{name}"] = store.stage(job, f"warnings_{name}", parts.warned)
         quarantined = store.stage(job, f"quarantine_{name}", parts.rejected)
         replace[f"quarantine.{name}"] = quarantined
         if mode == "fail" and store.spark.read.parquet(quarantined).limit(1).count() > 0:
             raise LoadRejected(f"{job}: rows of {name} break a rule; nothing was loaded")
-    store.publish(job, replace=replace)
+    if add:
+        store.publish(job, replace=replace, append=accepted)
+    else:
+        store.publish(job, replace={**replace, **accepted})
 
 
 def _store_load(spark: SparkSession, folder: str, job: str, loaded: dict[str, Loaded],
@@ -286,21 +311,37 @@ def enrollment_load(spark: SparkSession, folder: str, mode: str = "quarantine",
 
 
 def attendance_ingest(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
-    """Append the accepted marks of the attendance feed; quarantine the rest with the reason."""
+    """Append the accepted marks of the attendance feed; quarantine the rest with the reason.
+
+    The stored marks outlive changes of the feed: a feed that has grown adds only marks that are new.
+    Returns every stored mark.
+    """
     t = Tables(spark, folder)
-    stored = _store_load(spark, folder, "attendance_ingest",
-                         {"attendance": load_marks(t.attendance, t.enrollment)}, "attendance", mode)
-    return stored.select("attendance_id", "enrollment_id", "date", "status")
+    store = store_for(spark, "attendance_ingest", folder, follows=True)
+    stored = store.read("marks", SCHEMAS["attendance"])
+    new = t.attendance.join(stored.select("attendance_id"), "attendance_id", "left_anti")
+    _publish_load(store, input_version(spark, folder), {"marks": load_marks(new, t.enrollment, stored)}, mode, add=True)
+    return store.read("marks", SCHEMAS["attendance"]).select("attendance_id", "enrollment_id", "date", "status")
 
 
 def load_records(spark: SparkSession, folder: str, mode: str = "quarantine") -> DataFrame:
-    """Load every extract parents first; returns loaded and quarantined row counts per table."""
-    loaded = load_all(Tables(spark, folder))
+    """Load every extract parents first; returns loaded and quarantined row counts per table.
+
+    Extracts may hold dates and numbers as text. Rows with a value that does not convert are
+    quarantined as they came, in a table of their own.
+    """
+    typed, unreadable = {}, {}
+    for name in LOAD_ORDER:
+        typed[name], failed = conform(spark.read.parquet(table_path(folder, name)), name)
+        if failed is not None:
+            unreadable[f"unreadable.{name}"] = Loaded(None, failed)
     store = store_for(spark, "load_records", folder)
-    _publish_load(store, "load_records", loaded, mode)
+    _publish_load(store, "load_records", {**load_all(Tables(spark, folder, typed)), **unreadable}, mode)
     tallies = None
     for name in LOAD_ORDER:
-        for table, loaded_flag in ((name, 1), (f"quarantine.{name}", 0)):
+        for table, loaded_flag in ((name, 1), (f"quarantine.{name}", 0), (f"quarantine.unreadable.{name}", 0)):
+            if not store.has(table):
+                continue
             part = store.read(table, SCHEMAS[name] if loaded_flag else None).select(
                 F.lit(name).alias("table_name"), F.lit(loaded_flag).alias("_loaded"))
             tallies = part if tallies is None else tallies.unionByName(part)

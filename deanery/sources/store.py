@@ -136,7 +136,7 @@ def input_version(spark: SparkSession, source: str) -> str:
     """A digest of the paths, sizes and modification times of all files under ``source``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
     seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
-    return f"{seen[0]}:{seen[1]}"
+    return f"{seen[0]}-{seen[1]}"
 
 
 def store_for(spark: SparkSession, job: str, source: str, follows: bool = False) -> TableStore:

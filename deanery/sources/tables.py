@@ -9,6 +9,7 @@ pushdown reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -68,6 +69,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def conform(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
+    """``raw`` converted to the declared schema, and the rows with a value that does not convert.
+
+    The latter keep their columns as they came and gain ``rule``, naming the first such column. They are
+    None where every column already has its declared type. A missing column is NULL.
+    """
+    fields = SCHEMAS[name].fields
+    present = {c.lower(): c for c in raw.columns}
+    typed = {f.name: F.col(present[f.name]).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)
+             for f in fields}
+    changed = [f.name for f in fields if f.name in present and raw.schema[present[f.name]].dataType != f.dataType]
+    columns = [typed[f.name].alias(f.name) for f in fields]
+    if not changed:
+        return raw.select(*columns), None
+    rule = F.coalesce(*[F.when(F.col(present[c]).isNotNull() & typed[c].isNull(), F.lit(f"type:{c}")) for c in changed])
+    return raw.where(rule.isNull()).select(*columns), raw.withColumn("rule", rule).where("rule IS NOT NULL")
+
+
 class Tables:
     """Lazy, typed access to the tables under one folder: ``tables.enrollment``."""
 

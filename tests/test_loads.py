@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from deanery.functions.rules import GRADES
 from deanery.plans import loads
 from deanery.sources.store import store_for
-from deanery.sources.tables import SCHEMAS, Tables, table_path
+from deanery.sources.tables import LOAD_ORDER, SCHEMAS, Tables, table_path
 
 from .conftest import assert_same, data_root
 
@@ -76,8 +79,57 @@ def test_fail_mode_loads_a_clean_extract(spark):
 def test_strict_enrollment_load_quarantines_bad_grades(spark, tables):
     loose = loads.load_enrollments(tables.enrollment, tables.student, tables.course_offering)
     strict = loads.load_enrollments(tables.enrollment, tables.student, tables.course_offering, strict=True)
-    bad = "grade IS NOT NULL AND upper(grade) NOT IN ('A','A-','B+','B','B-','C+','C','C-','D+','D','F','I','W')"
+    bad = F.col("grade").isNotNull() & ~F.upper("grade").isin(GRADES)
     assert loose.accepted.where(bad).count() > 0
     assert strict.accepted.where(bad).count() == 0
     assert strict.rejected.where("rule = 'valid_grade'").count() > 0
     assert strict.accepted.count() + strict.rejected.count() == loose.accepted.count() + loose.rejected.count()
+
+
+def _extracts(spark, folder, **changed):
+    """Empty extracts of every table, but for the rows given; text columns stand in for dates and numbers."""
+    for name in LOAD_ORDER:
+        spark.createDataFrame(*changed.get(name, ([], SCHEMAS[name]))).write.parquet(table_path(str(folder), name))
+
+
+def test_records_with_repeated_names_and_unreadable_values_are_quarantined(spark, tmp_path):
+    # Made-up extracts for the test: a repeated department name, a shared teacher email, an impossible date.
+    teacher = ("Ada", "Byron", "D1", "ada@uni.edu", None, None, None)
+    _extracts(spark, tmp_path,
+              department=([("D1", "Arts", None, None, None, None), ("D2", "ARTS", None, None, None, None)],
+                          SCHEMAS["department"]),
+              faculty=([("F1", *teacher), ("F2", *teacher)], SCHEMAS["faculty"]),
+              semester=([("T1", "Fall", "2025-08-01", "2025-12-01"), ("T2", "Odd", "2025-02-31", "2025-06-01")],
+                        "semester_id string, semester_name string, start_date string, end_date string"),
+              course=([("C1", "Logic", "D1", "3", None), ("C2", "Rhetoric", "D1", "three", None)],
+                      "course_id string, course_title string, dept_id string, credits string, description string"))
+    counts = {r.table_name: (r.loaded, r.quarantined) for r in loads.load_records(spark, str(tmp_path)).collect()}
+    assert counts == {name: (1, 1) for name in ("department", "faculty", "semester", "course")}
+    store = store_for(spark, "load_records", str(tmp_path))
+    assert [r.rule for r in store.read("quarantine.faculty").collect()] == ["unique:email"]
+    assert [(r.start_date, r.rule) for r in store.read("quarantine.unreadable.semester").collect()] == \
+        [("2025-02-31", "type:start_date")]
+
+
+def test_bad_grades_are_stored_as_warnings(spark, sf_dir):
+    accepted = loads.enrollment_load(spark, sf_dir)
+    warned = store_for(spark, "enrollment_load", sf_dir).read("warnings.enrollment")
+    bad = accepted.where(F.col("grade").isNotNull() & ~F.upper("grade").isin(GRADES))
+    assert sorted(r.enrollment_id for r in warned.collect()) == sorted(r.enrollment_id for r in bad.collect()) != []
+
+
+def test_ingest_appends_only_new_marks(spark, tmp_path):
+    # Made-up marks for the test.
+    day, time = date(2025, 9, 1), datetime(2025, 9, 1, 10)
+    _extracts(spark, tmp_path, enrollment=([("E1", "S1", "O1", day, None, "Active")], SCHEMAS["enrollment"]),
+              attendance=([(5, "E1", day, " late ", time), (6, "EX", day, "Late", time)], SCHEMAS["attendance"]))
+    assert [tuple(r) for r in loads.attendance_ingest(spark, str(tmp_path)).collect()] == [(5, "E1", day, "Late")]
+    more = [(3, "E1", day, "Present", time), (7, "E1", date(2025, 9, 2), "Absent", None)]
+    spark.createDataFrame(more, SCHEMAS["attendance"]).write.mode("append").parquet(table_path(str(tmp_path), "attendance"))
+    for _ in range(2):
+        stored = loads.attendance_ingest(spark, str(tmp_path))
+        assert sorted((r.attendance_id, r.status) for r in stored.collect()) == [(5, "Late"), (7, "Absent")]
+    store = store_for(spark, "attendance_ingest", str(tmp_path), follows=True)
+    assert {r.attendance_id: r.rule for r in store.read("quarantine.marks").collect()} == \
+        {3: "unique_attendance", 6: "fk:enrollment_id"}
+    assert store.read("marks").where("recorded_at IS NOT NULL").count() == 1
