@@ -7,15 +7,14 @@ import gc
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import tee
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from deanery.llm.common import documents
 
@@ -23,6 +22,7 @@ from deanery.llm.common import documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED = 150_000
+AT_ONCE = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -161,22 +161,23 @@ class TextEncoder(dict):
         return np.frombuffer(self.by_pattern(text), np.int32)
 
 
-def encoded(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A column function: text to its token ids. No text is taken for a special token; a missing text has no ids.
+def text_encoder(own: dict) -> TextEncoder:
+    """The encoder of this Python worker for ``own["ranks"]``, built once and kept, with the words it remembers."""
+    if "encoder" not in own:
+        own["encoder"] = TextEncoder(own["ranks"])
+        gc.freeze()  # so that looking for cycles passes over the encoder's many entries
+    return own["encoder"]
 
-    Each Python worker builds its encoder once and keeps it, with the words it remembers, for later tasks.
-    """
+
+def encoded(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A column function: text to its token ids. No text is taken for a special token; a missing text has no ids."""
     shared = spark.sparkContext.broadcast({"ranks": ranks})
 
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = shared.value
-        if "encoder" not in own:
-            own["encoder"] = TextEncoder(own["ranks"])
-        gc.disable()  # millions of remembered lists hold no cycles, and looking for some takes half the time
+        encoder = text_encoder(shared.value)
         for series in texts:
-            yield pd.Series([own["encoder"].ids(t or "") for t in series], dtype=object)
-        gc.enable()
+            yield pd.Series([encoder.ids(t or "") for t in series], dtype=object)
 
     return ids
 
@@ -193,17 +194,26 @@ def decoded(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     return raw
 
 
-def encoded_and_decoded(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A column function: text to a struct of its ids and the bytes (raw) that they decode to, in one Python worker."""
-    encode, decode = encoded(spark, ranks).func, decoded(ranks).func
+def encoded_and_decoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id, the ids of ``text`` and the bytes (raw) that they decode to, in one Python worker.
+
+    ``AT_ONCE`` texts are passed on at a time, so that a worker never holds the ids of a whole batch.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
-    @F.pandas_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("raw", BinaryType())]))
-    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, again = tee(encode(texts))
-        for one, raw in zip(ids, decode(again)):
-            yield pd.DataFrame({"ids": one, "raw": raw})
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(shared.value)
+        token = {rank: raw for raw, rank in shared.value["ranks"].items()}.__getitem__
+        for batch in batches:
+            for some in (batch.slice(i, AT_ONCE) for i in range(0, len(batch), AT_ONCE)):
+                ids = [encoder.ids(text or "") for text in some["text"].to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                raw = [b"".join(map(token, row.tolist())) for row in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(raw, pa.binary())],
+                    ["doc_id", "ids", "raw"])
 
-    return both
+    return docs.select("doc_id", "text").mapInArrow(both, "doc_id long, ids array<int>, raw binary")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -212,8 +222,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     ``tokenizer_dir`` holds the rank file; by default the folder that TOKENIZER_DIR names.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    both = documents(spark, folder).select("doc_id", encoded_and_decoded(spark, ranks)("text").alias("both"))
-    return both.select(
-        "doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("both.raw", 256).alias("decoded_sha256"))
+    return encoded_and_decoded(documents(spark, folder), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("raw", 256).alias("decoded_sha256"))

@@ -231,6 +231,10 @@ def test_bpe_equals_merging_by_rank(spark, docs):
     ids = docs.select("text", byte_bpe.encoded(spark, ranks)("text").alias("ids"))
     back = ids.select("text", byte_bpe.decoded(ranks)("ids").alias("raw")).collect()
     assert all(bytes(r["raw"]).decode() == (r["text"] or "") for r in back)
+    together = byte_bpe.encoded_and_decoded(docs, ranks).collect()
+    assert len(together) == len(back)
+    assert Counter((tuple(r["ids"]), bytes(r["raw"])) for r in together) == Counter(
+        (tuple(r["ids"]), (r["text"] or "").encode()) for r in ids.collect())
 
 
 def test_rank_file(tmp_path):
