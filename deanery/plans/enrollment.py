@@ -27,6 +27,7 @@ from deanery.functions.rules import (MSG_ALREADY, MSG_ENROLLED, MSG_FULL, MSG_NO
                                      MSG_NO_STUDENT, new_enrollment_id)
 from deanery.operators.ordering import ordered_positions
 from deanery.plans.common import distinct_rows, section_seats
+from deanery.session import shared_dir
 from deanery.sources.tables import Tables
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_id", "offering_id", "enrollment_date", "grade", "status"]
@@ -61,6 +62,9 @@ def decide_enrollments(requests: DataFrame, student: DataFrame, offering: DataFr
     looked = (req.join(sections, "offering_id", "left")
               .join(students, "student_id", "left")
               .join(pairs, ["student_id", "offering_id"], "left"))
+    # Kept, because the ranking and the answers both start from it.
+    shared_dir(requests.sparkSession)
+    looked = looked.checkpoint()
     eligible = (looked.where(F.col("_student") & F.col("_offering") & F.col("_stored").isNull())
                 .select("request_seq", "student_id", "offering_id", "max_capacity", "_stored_seats"))
     firsts = eligible.groupBy("student_id", "offering_id").agg(

@@ -3,14 +3,16 @@
 Enrollment requests arrive in request order. Each micro-batch is decided by
 the batch logic against the state left by earlier micro-batches: the
 enrollment table (stored rows plus admitted ones, so repeated pairs are
-seen) and the seat counts per section, which are kept as a small state table
-instead of being recounted from the enrollment table. Admitted enrollments,
+seen) and the seat table, which has one row per section and is carried
+forward instead of being recounted from the enrollment table. Admitted enrollments,
 INSERT audit rows, the decisions and the new seat table are published
 together per micro-batch.
 
 Grade requests may arrive out of order; the grade state keeps, per
 enrollment, the grade of the successful request with the largest
 request_seq, so an older request arriving late never overwrites a newer one.
+The grades are merged into the enrollment table once the stream has read all
+there is, so a micro-batch does not rewrite that table.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deanery.functions.rules import MSG_ENROLLED, MSG_NO_OFFERING
+from deanery.functions.rules import MSG_ENROLLED
 from deanery.plans.batches import ENROLL_RESULT, GRADE_RESULT
 from deanery.plans.common import distinct_rows, section_seats
 from deanery.plans.enrollment import (BATCH_ACTOR, BATCH_DATE, BATCH_TIME, ENROLLMENT_COLUMNS, admitted_rows,
@@ -29,7 +31,9 @@ from deanery.sources.store import TableStore, store_for
 from deanery.sources.tables import SCHEMAS, table_path
 from deanery.streaming.common import read_stream, run_stream
 
-SEATS = T.StructType([T.StructField("offering_id", T.StringType()), T.StructField("seats", T.LongType())])
+SEATS = T.StructType([T.StructField("offering_id", T.StringType()), T.StructField("max_capacity", T.IntegerType()),
+                      T.StructField("seats_taken", T.LongType()), T.StructField("seats_left", T.LongType()),
+                      T.StructField("requested", T.BooleanType())])
 GRADES = T.StructType([T.StructField("enrollment_id", T.StringType()),
                        T.StructField("new_grade", T.StringType()),
                        T.StructField("grade_seq", T.LongType())])
@@ -47,17 +51,31 @@ def _published_max(audit_path: str, store: TableStore, start: int) -> int:
     return int(top if top is not None else start)
 
 
+def _first_seats(offering: DataFrame, enrollment: DataFrame) -> DataFrame:
+    return (offering.select("offering_id", "max_capacity").distinct()
+            .join(section_seats(enrollment), "offering_id", "left")
+            .select("offering_id", "max_capacity", F.coalesce("seats", F.lit(0)).alias("seats_taken"),
+                    F.lit(False).alias("requested")))
+
+
 def process_enroll_batch(store: TableStore, batch: DataFrame, commit_id: str, as_of: str = BATCH_DATE,
                          audit_time: str = BATCH_TIME, actor: str = BATCH_ACTOR) -> None:
     """Decide one micro-batch of enrollment requests and publish its effects."""
     spark = store.spark
-    seats = store.read("seats", SEATS) if store.has("seats") else section_seats(store.read("enrollment"))
+    replace = {}
+    if store.has("seats"):
+        seats = store.read("seats", SEATS)
+    else:
+        seats = _first_seats(store.read("course_offering"), store.read("enrollment"))
+        # From here on the table holds each stored row once.
+        replace["enrollment"] = store.stage(commit_id, "enrollment",
+                                            distinct_rows(store.read("enrollment").select(*ENROLLMENT_COLUMNS)))
     # Only stored enrollments of the batch's students can make a request "already enrolled", so the
     # pair lookup reads those instead of de-duplicating the whole table every micro-batch.
     named = batch.select("student_id").where(F.col("student_id").isNotNull()).distinct()
     stored = store.read("enrollment").join(named, "student_id", "left_semi")
     outcomes = decide_enrollments(batch, store.read("student"), store.read("course_offering"),
-                                  stored, seats=seats)
+                                  stored, seats=seats.select("offering_id", F.col("seats_taken").alias("seats")))
     decided_path = store.stage(commit_id, "enroll_outcomes", outcomes)
     decided = spark.read.schema(ENROLL_RESULT).parquet(decided_path)
     added = admitted_rows(decided, as_of)
@@ -66,23 +84,25 @@ def process_enroll_batch(store: TableStore, batch: DataFrame, commit_id: str, as
     audit = audit_rows(spark.read.schema(SCHEMAS["enrollment"]).parquet(added_path), "INSERT", "enrollment_id",
                        start, audit_time, actor)
     audit_path = store.stage(commit_id, "enrollment_audit", audit)
-    gained = decided.where(F.col("result") == MSG_ENROLLED).groupBy("offering_id") \
-        .agg(F.count(F.lit(1)).alias("gained"))
-    new_seats = (seats.join(gained, "offering_id", "full")
-                 .select("offering_id", (F.coalesce("seats", F.lit(0)) + F.coalesce("gained", F.lit(0)))
-                         .cast("long").alias("seats")))
-    seats_path = store.stage(commit_id, "seats", new_seats)
-    store.publish(commit_id, replace={"seats": seats_path},
+    asked = decided.groupBy("offering_id").agg(F.count(F.when(F.col("result") == MSG_ENROLLED, 1)).alias("gained"))
+    taken = F.col("seats_taken") + F.coalesce("gained", F.lit(0))
+    replace["seats"] = store.stage(commit_id, "seats", seats.join(asked, "offering_id", "left").select(
+        "offering_id", "max_capacity", taken.alias("seats_taken"), (F.col("max_capacity") - taken).alias("seats_left"),
+        (F.col("requested") | F.col("gained").isNotNull()).alias("requested")))
+    store.publish(commit_id, replace=replace,
                   append={"enrollment": added_path, "enrollment_audit": audit_path,
                           "enroll_outcomes": decided_path},
                   info={"max_audit_id": _published_max(audit_path, store, start)})
 
 
 def start_enroll_stream(store: TableStore, requests_path: str, once: bool = True,
-                        max_files_per_trigger: int | None = None):
-    """Decide enrollment requests as they land under ``requests_path``."""
+                        max_files_per_trigger: int | None = None, **stamps: str):
+    """Decide enrollment requests as they land under ``requests_path``.
+
+    ``stamps`` are the dates and the account written (as_of, audit_time, actor).
+    """
     stream = read_stream(store.spark, requests_path, SCHEMAS["enroll_request"], max_files_per_trigger)
-    return run_stream(stream, store, lambda b, cid: process_enroll_batch(store, b, cid), "enroll")
+    return run_stream(stream, store, lambda b, cid: process_enroll_batch(store, b, cid, **stamps), "enroll", once)
 
 
 def enroll_stream_outcomes(store: TableStore) -> DataFrame:
@@ -91,12 +111,7 @@ def enroll_stream_outcomes(store: TableStore) -> DataFrame:
 
 def seat_table(store: TableStore) -> DataFrame:
     """Seats taken and left in every existing section named by a request so far."""
-    named = (enroll_stream_outcomes(store).where(F.col("result") != MSG_NO_OFFERING)
-             .select("offering_id").distinct())
-    return (named.join(store.read("course_offering").select("offering_id", "max_capacity"), "offering_id")
-            .join(store.read("seats", SEATS), "offering_id", "left")
-            .select("offering_id", "max_capacity", F.coalesce("seats", F.lit(0)).cast("long").alias("seats_taken"))
-            .withColumn("seats_left", (F.col("max_capacity") - F.col("seats_taken")).cast("long")))
+    return store.read("seats", SEATS).where("requested").drop("requested")
 
 
 def process_grade_batch(store: TableStore, batch: DataFrame, commit_id: str, audit_time: str = BATCH_TIME,
@@ -125,10 +140,25 @@ def process_grade_batch(store: TableStore, batch: DataFrame, commit_id: str, aud
 
 
 def start_grade_stream(store: TableStore, requests_path: str, once: bool = True,
-                       max_files_per_trigger: int | None = None):
-    """Apply grade requests as they land under ``requests_path``."""
+                       max_files_per_trigger: int | None = None, **stamps: str):
+    """Apply grade requests as they land under ``requests_path``.
+
+    ``stamps`` are the time and the account written (audit_time, actor). With ``once``, the grades are
+    merged into the enrollment table at the end.
+    """
     stream = read_stream(store.spark, requests_path, SCHEMAS["grade_request"], max_files_per_trigger)
-    return run_stream(stream, store, lambda b, cid: process_grade_batch(store, b, cid), "grades")
+    query = run_stream(stream, store, lambda b, cid: process_grade_batch(store, b, cid, **stamps), "grades", once)
+    if once:
+        merge_grades(store)
+    return query
+
+
+def merge_grades(store: TableStore) -> None:
+    """Make the enrollment table with all grades so far its new version, unless it is that already."""
+    info, latest = store.info(), store.paths("grades")
+    if latest and info.get("merged") != latest:
+        path = store.stage("merged", "enrollment", graded_enrollment(store))
+        store.publish("merged", replace={"enrollment": path}, info={**info, "merged": latest})
 
 
 def graded_enrollment(store: TableStore) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from deanery.plans import attendance, audit, enrollment, grades
+from deanery.plans import attendance, enrollment, grades
 from deanery.sources.store import TableStore
 from deanery.sources.tables import Tables
 from deanery.streaming import activity, requests
@@ -19,6 +19,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _texts(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
 def _split_files(df, order_col, parts, folder):
     """Write ``df`` as ``parts`` files in ``order_col`` order, one file per range (arrival order)."""
     bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
@@ -63,10 +67,7 @@ def test_enroll_stream_matches_batch_across_restart(spark):
     _land(files, landing, 4)
     requests.start_enroll_stream(store, landing, max_files_per_trigger=1)
     assert _rows(requests.enroll_stream_outcomes(store)) == _rows(enrollment.enroll_outcomes(t))
-    stored = store.read("enrollment")
-    assert _rows(stored) == _rows(enrollment.enroll_apply(t).unionByName(
-        t.enrollment.select(*enrollment.ENROLLMENT_COLUMNS)).distinct()) or \
-        stored.distinct().count() == enrollment.enroll_apply(t).count()
+    assert _texts(store.read("enrollment")) == _texts(enrollment.enroll_apply(t))
     assert _rows(store.read("enrollment_audit")) == _rows(
         t.enrollment_audit.unionByName(enrollment.audit_inserts(t)))
     assert _rows(requests.seat_table(store)) == _rows(enrollment.seat_availability(t))
@@ -77,7 +78,7 @@ def test_grade_stream_matches_batch(spark):
     _land(files, landing, 3)
     requests.start_grade_stream(store, landing, max_files_per_trigger=1)
     assert _rows(store.read("grade_outcomes", None)) == _rows(grades.grade_outcomes(t))
-    assert _rows(requests.graded_enrollment(store)) == _rows(grades.grade_apply(t))
+    assert _texts(store.read("enrollment")) == _texts(grades.grade_apply(t))
     assert _rows(store.read("enrollment_audit")) == _rows(t.enrollment_audit.unionByName(grades.audit_updates(t)))
 
 
@@ -93,8 +94,6 @@ def test_audit_activity_stream_matches_batch(spark):
     _land(files, landing, 3)
     activity.start_audit_activity_stream(store, landing, max_files_per_trigger=1)
     got = _rows(store.read("hourly_activity", activity.HOURLY))
-    want = _rows(audit.audit_activity(t).limit(0)) or None
     hourly = (t.enrollment_audit.groupBy("changed_by", F.date_trunc("hour", "action_date").alias("hour"),
                                          "action_type").agg(F.count(F.lit(1)).alias("entries")))
-    assert want is None
     assert got == _rows(hourly)
