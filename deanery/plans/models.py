@@ -20,18 +20,18 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deanery.functions.rules import grade_points
-from deanery.operators.ordering import dense_ids
 from deanery.plans.common import accepted_marks, distinct_rows, mark_counts, section_seats
 from deanery.sources.tables import Tables
 
 AS_OF = "2025-10-15"
 SPLIT = "2024-08-01"
+#: How many similar courses each taken course speaks for.
+NEIGHBOURS = 50
 
 FEATURES = ["marks", "absent_share", "late_share", "early_marks", "early_absent_share",
             "prior_gpa", "prior_has_gpa", "prior_w_share", "prior_graded", "prior_terms",
@@ -127,35 +127,54 @@ def grade_prediction(t: Tables, as_of: str = AS_OF, split: str = SPLIT) -> DataF
         "enrollment_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(4.0)).alias("predicted_points"))
 
 
-def course_recommendation(t: Tables, k: int = 5) -> DataFrame:
-    """student_id, rank, course_id, score: the k best courses each student has not taken yet.
+def recommend(taken: DataFrame, students: DataFrame, courses: DataFrame, k: int) -> DataFrame:
+    """student_id, rank, course_id, score: the ``k`` best untaken ``courses`` for each of ``students``.
 
-    Implicit-feedback ALS learns student and course factors from who enrolled
-    in what. Spark ranks courses per student in blocks; asking for k plus the
-    most courses any student has taken guarantees k untaken ones survive the
-    removal of taken courses, so no student is shortchanged.
+    ``taken`` holds distinct (student_id, course_id). Two courses are as near as the cosine between the
+    sets of students who took them, and a course scores the sum over the courses the student has taken,
+    each speaking for its ``NEIGHBOURS`` nearest. Pairs are formed per student and summed before the
+    shuffle, so they are bounded by the catalogue, not by how often courses are taken. The most taken
+    courses follow with score 0, so every student gets ``k`` courses while untaken ones exist.
     """
-    taken = (distinct_rows(t.enrollment, "student_id", "offering_id")
-             .join(t.course_offering.select("offering_id", "course_id"), "offering_id")
-             .where(F.col("student_id").isNotNull())
-             .groupBy("student_id", "course_id").agg(F.count(F.lit(1)).cast("float").alias("times")))
-    users = dense_ids(taken.select("student_id").distinct(), ["student_id"], out="uid", start=-1) \
-        .withColumn("uid", F.col("uid").cast("int"))
-    items = dense_ids(taken.select("course_id").distinct(), ["course_id"], out="iid", start=-1) \
-        .withColumn("iid", F.col("iid").cast("int"))
-    ratings = taken.join(users, "student_id").join(items, "course_id")
-    model = ALS(userCol="uid", itemCol="iid", ratingCol="times", implicitPrefs=True, rank=16, maxIter=10,
-                regParam=0.05, seed=7, coldStartStrategy="drop").fit(ratings)
-    most = taken.groupBy("student_id").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(most))
-            .select("uid", F.posexplode("recommendations").alias("pos", "rec"))
-            .select("uid", F.col("rec.iid").alias("iid"), F.col("rec.rating").alias("score")))
-    fresh = (recs.join(users, "uid").join(items, "iid")
-             .join(taken.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti"))
-    w = Window.partitionBy("student_id").orderBy(F.desc("score"), F.asc("course_id"))
-    return (fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("student_id", F.col("rank").cast("int").alias("rank"), "course_id",
-                    F.col("score").cast("double").alias("score")))
+    takers = courses.join(taken.groupBy("course_id").count(), "course_id", "left").select(
+        "course_id", F.coalesce("count", F.lit(0)).alias("takers"))
+    sized = taken.join(takers, "course_id")
+    pairs = (sized.join(sized.select("student_id", F.col("course_id").alias("other"), F.col("takers").alias("other_takers")),
+                        "student_id").where("course_id != other")
+             .groupBy("course_id", "other").agg(
+                 (F.count("*") / F.sqrt(F.first("takers") * F.first("other_takers").cast("double"))).alias("near")))
+    nearest = Window.partitionBy("course_id").orderBy(F.desc("near"), "other")
+    pairs = pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= NEIGHBOURS).drop("_n")
+    near = (taken.join(pairs, "course_id").groupBy("student_id", F.col("other").alias("course_id"))
+            .agg(F.sum("near").alias("score")).join(taken, ["student_id", "course_id"], "left_anti")
+            .join(students, "student_id", "left_semi"))
+    # One row: the catalogue, most taken first. A student who took n courses needs its first n + k at most.
+    popular = takers.agg(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("takers")).alias("n"), "course_id"))),
+                                     lambda c: c["course_id"]).alias("popular"))
+    own = students.join(taken.groupBy("student_id").agg(F.collect_set("course_id").alias("own")), "student_id", "left") \
+        .withColumn("own", F.coalesce("own", F.array().cast("array<string>")))
+    common = own.crossJoin(F.broadcast(popular)).select("student_id", F.explode(F.slice(F.array_except(
+        F.slice("popular", F.lit(1), F.size("own") + k), "own"), 1, k)).alias("course_id"), F.lit(0.0).alias("score"))
+    best = Window.partitionBy("student_id").orderBy(F.desc("score"), F.desc("takers"), "course_id")
+    return (near.unionByName(common).groupBy("student_id", "course_id").agg(F.max("score").alias("score"))
+            .join(takers, "course_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("student_id", "rank", "course_id", "score"))
+
+
+def courses_taken(t: Tables) -> DataFrame:
+    """Distinct (student_id, course_id) over enrollments of known students in sections of known courses."""
+    return (t.enrollment.select("student_id", "offering_id")
+            .join(t.course_offering.select("offering_id", "course_id"), "offering_id")
+            .join(t.course.select("course_id"), "course_id", "left_semi")
+            .join(t.student.select("student_id"), "student_id", "left_semi")
+            .select("student_id", "course_id").distinct())
+
+
+def course_recommendation(t: Tables, k: int = 5) -> DataFrame:
+    """student_id, rank, course_id, score: k courses that each student has not taken, from who took what."""
+    students = t.student.select("student_id").where("student_id IS NOT NULL").distinct()
+    courses = t.course.select("course_id").where("course_id IS NOT NULL").distinct()
+    return recommend(courses_taken(t), students, courses, k)
 
 
 def student_segments(t: Tables, k: int = 4) -> DataFrame:

@@ -120,11 +120,27 @@ def test_models_meet_quality_bars(spark, tables):
     assert err[0] <= 0.9 * err[1]
 
 
+def test_recommendations_find_hidden_courses_better_than_popularity(spark, tables):
+    """One course of every student is hidden; more of them are recommended than the most taken courses would hit."""
+    taken = models.courses_taken(tables)
+    hidden = taken.groupBy("student_id").agg(F.min_by("course_id", F.xxhash64("student_id", "course_id")).alias("course_id"))
+    rest = taken.join(hidden, ["student_id", "course_id"], "left_anti")
+    students, courses = (tables[n].select(c).distinct() for n, c in (("student", "student_id"), ("course", "course_id")))
+    wanted = {tuple(r) for r in hidden.collect()}
+    found = {(r.student_id, r.course_id) for r in models.recommend(rest, students, courses, 5).collect()}
+    own = {r.student_id: set(r.own) for r in rest.groupBy("student_id").agg(F.collect_set("course_id").alias("own")).collect()}
+    popular = [r.course_id for r in rest.groupBy("course_id").count().orderBy(F.desc("count"), "course_id").collect()]
+    common = {(s, c) for s, _ in wanted for c in [c for c in popular if c not in own.get(s, ())][:5]}
+    assert len(wanted & found) > 1.1 * len(wanted & common)
+
+
 def test_recommendations_skip_taken_courses(spark, tables):
     recs = models.course_recommendation(tables, k=3)
     taken = (tables.enrollment.join(tables.course_offering.select("offering_id", "course_id"), "offering_id")
              .select("student_id", "course_id").distinct())
     assert recs.join(taken, ["student_id", "course_id"]).count() == 0
-    assert recs.groupBy("student_id").count().where("count > 3").count() == 0
+    per_student = {r["student_id"]: r["count"] for r in recs.groupBy("student_id").count().collect()}
+    assert per_student == {r.student_id: 3 for r in tables.student.select("student_id").distinct().collect()}
+    assert recs.join(tables.course, "course_id", "left_anti").count() == 0
     segments = models.student_segments(tables)
     assert segments.count() == tables.student.select("student_id").distinct().count()
