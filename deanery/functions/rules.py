@@ -36,26 +36,12 @@ def allowed_grade(grade: Column) -> Column:
     return F.upper(grade).isin(GRADES)
 
 
-def upper_grade(grade: Column) -> Column:
-    """The upper-cased grade when it is allowed, else NULL."""
-    return F.when(allowed_grade(grade), F.upper(grade))
-
-
 def grade_points(grade: Column) -> Column:
     """Grade points of a grade (upper-cased, blanks kept), NULL when it carries none."""
     mapping = F.create_map(*[item for g, p in GRADE_POINTS.items() for item in (F.lit(g), F.lit(p))])
     return F.element_at(mapping, F.upper(grade))
 
 
-def email_shape_ok(email: Column) -> Column:
-    """The stored email rule: an '@' followed anywhere later by a '.'.
-
-    NULL emails give NULL (they are the not-null rule's business); case does
-    not matter because only '@' and '.' are tested.
-    """
-    return email.like("%@%.%")
-
-
 def email_fails(email: Column) -> Column:
     """True when a non-NULL email lacks the required shape."""
     return email.isNotNull() & ~email.like("%@%.%")

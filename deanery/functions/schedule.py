@@ -25,8 +25,8 @@ def schedule_parts(schedule: Column) -> Column:
     def group(i: int) -> Column:
         return F.regexp_extract(s, SCHEDULE_PATTERN, i)
 
-    start = group(2).cast("int") * 60 + group(3).cast("int")
-    end = group(4).cast("int") * 60 + group(5).cast("int")
+    start = group(2).try_cast("int") * 60 + group(3).try_cast("int")
+    end = group(4).try_cast("int") * 60 + group(5).try_cast("int")
     usable = s.rlike(SCHEDULE_PATTERN) & (start < end)
     return F.when(usable, F.struct(F.array_distinct(F.split(group(1), "/")).alias("days"),
                                    start.alias("start"), end.alias("end")))

@@ -21,19 +21,6 @@ def attendance_ingest(t: Tables) -> DataFrame:
     return accepted_marks(t.attendance, t.enrollment)
 
 
-def attendance_rejects(t: Tables) -> DataFrame:
-    """Marks the ingest quarantines, with the reason."""
-    from deanery.functions.rules import canonical_mark
-    known = t.enrollment.select("enrollment_id").distinct().withColumn("_known", F.lit(True))
-    kept = accepted_marks(t.attendance, t.enrollment).select("attendance_id", F.lit(True).alias("_kept"))
-    looked = (t.attendance.join(known, "enrollment_id", "left").join(kept, "attendance_id", "left"))
-    reason = (F.when(F.col("_known").isNull(), F.lit("unknown enrollment"))
-              .when(canonical_mark(F.col("status")).isNull(), F.lit("invalid status"))
-              .otherwise(F.lit("repeated mark")))
-    return looked.where(F.col("_kept").isNull()).select(
-        "attendance_id", "enrollment_id", "date", "status", "recorded_at", reason.alias("reason"))
-
-
 def _rate(df: DataFrame) -> DataFrame:
     return df.withColumn("attendance_rate", (F.col("present") + F.col("late")) / F.col("marks"))
 

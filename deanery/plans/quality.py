@@ -208,11 +208,6 @@ def quality_scan(t: Tables) -> DataFrame:
     return rows.withColumn("severity", severity)
 
 
-def write_violations(violations: DataFrame, path: str) -> None:
-    """Store a violations table, one folder per table name."""
-    violations.write.mode("overwrite").partitionBy("table_name").parquet(path)
-
-
 def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     """Fill declared defaults for columns the insert omits; an explicit NULL stays NULL."""
     for col, value in DEFAULTS.get(table, {}).items():
