@@ -31,6 +31,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The published vocabulary, from the rank file in ``tokenizer_dir``; by default the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
 def merged(raw: str, ranks: dict[str, int], least: int = 1) -> list[str]:
     """``raw`` by the definition of BPE: join the adjacent pair of lowest rank, leftmost first, while one exists.
 
@@ -217,12 +222,8 @@ def encoded_and_decoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's token count, with digests of its ids and of the bytes that they decode to.
-
-    ``tokenizer_dir`` holds the rank file; by default the folder that TOKENIZER_DIR names.
-    """
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return encoded_and_decoded(documents(spark, folder), ranks).select(
+    """Every document's token count, with digests of its ids and of the bytes that they decode to."""
+    return encoded_and_decoded(documents(spark, folder), vocabulary(tokenizer_dir)).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("raw", 256).alias("decoded_sha256"))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deanery.llm.byte_bpe import text_encoder, vocabulary
+
 CAPACITY = 2048
 LOT_ROWS = 4096
+LOT_BYTES = 32 << 20
 SOURCE_SLOTS = 4
-WORD = r"[^\x20\x09-\x0D]++"
-PLACEMENT = "doc_id long, piece int, sequence_id long, start int, n_words int"
 
 
 def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[tuple[int, int]]:
@@ -42,43 +45,58 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[tuple[in
     return placed
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Where every document of ``docs`` (doc_id, source, cluster, n_words) goes: one row per piece.
+def codes(column: pa.ChunkedArray) -> list[int | None]:
+    """A small number for each distinct value of ``column``; none for a missing one."""
+    return column.combine_chunks().dictionary_encode().indices.to_pylist()
+
 
-    A document longer than ``capacity`` fills whole sequences of its own, and only its rest is packed
-    with others. A sequence holds at most one document of a duplicate cluster and at most
-    ``SOURCE_SLOTS`` of a source; a missing source or cluster conflicts with nothing. Documents are dealt
-    to lots of about ``LOT_ROWS`` by hash, whatever their source, and each lot is packed by itself,
-    longest documents first. Empty documents get a place of length zero.
+def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
+    """Where every document of ``docs`` (doc_id, source, cluster, text) goes: one row per piece.
+
+    Lengths are tokens of the vocabulary ``ranks``. A document longer than ``capacity`` fills whole
+    sequences of its own, and only its rest is packed with others. A sequence holds at most one document
+    of a duplicate cluster and at most ``SOURCE_SLOTS`` of a source; a missing source or cluster conflicts
+    with nothing. Documents are dealt by hash, whatever their source, to lots of about ``LOT_ROWS``
+    documents or ``LOT_BYTES`` of text, and each lot is packed by itself, longest documents first. Empty
+    documents get a place of length zero.
     """
-    lots = max(1, -(-docs.count() // LOT_ROWS))
-    rows = docs.select("doc_id", "source", "cluster", F.coalesce("n_words", F.lit(0)).cast("int").alias("n_words"),
+    n, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    lots = max(1, -(-n // LOT_ROWS), -(-size // LOT_BYTES))
+    rows = docs.select("doc_id", "source", "cluster", "text",
                        F.pmod(F.xxhash64("doc_id", "cluster", "source"), F.lit(lots)).alias("lot"))
-
-    def pack_lot(lot: pd.DataFrame) -> pd.DataFrame:
-        lot = lot.assign(rest=lot["n_words"] % capacity).sort_values(
-            ["rest", "doc_id", "cluster", "source", "n_words"], ascending=[False] + [True] * 4, kind="stable")
-        slot = lot.groupby("source").cumcount() % SOURCE_SLOTS
-        source = pd.factorize(lot["source"])[0] * SOURCE_SLOTS + slot
-        cluster = pd.factorize(lot["cluster"])[0]
-        bits = [(int(r), 1 << int(s) if known else 0, 1 << int(c) if c >= 0 else 0)
-                for r, s, known, c in zip(lot["rest"], source, lot["source"].notna(), cluster)]
-        first, out, full = int(lot["lot"].iat[0]) << 32, [], 0
-        for doc, words, (rest, _, _), (number, start) in zip(lot["doc_id"], lot["n_words"], bits, best_fit(bits, capacity)):
-            whole = words // capacity
-            out += [(doc, i, first + (1 << 31) + full + i, 0, capacity) for i in range(whole)]
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+
+    def pack_lot(lot: pa.Table) -> pa.Table:
+        encoder = text_encoder(shared.value)
+        lengths = pa.array([len(encoder.ids(text or "")) for text in lot["text"].to_pylist()], pa.int64())
+        rest = pa.array([n % capacity for n in lengths.to_pylist()], pa.int64())
+        order = pc.sort_indices(lot.append_column("rest", rest), [
+            ("rest", "descending"), *((c, "ascending") for c in ("doc_id", "source", "cluster", "text"))])
+        lot, lengths, rest = lot.take(order), lengths.take(order).to_pylist(), rest.take(order).to_pylist()
+        seen, bits = Counter(), []
+        for length, source, cluster in zip(rest, codes(lot["source"]), codes(lot["cluster"])):
+            slot = 0 if source is None else 1 << source * SOURCE_SLOTS + seen[source] % SOURCE_SLOTS
+            seen[source] += 1
+            bits.append((length, slot, 0 if cluster is None else 1 << cluster))
+        first, out, full = lot["lot"][0].as_py() << 32, [], 0
+        for row, (length, (number, start)) in enumerate(zip(lengths, best_fit(bits, capacity))):
+            whole = length // capacity
+            out += [(row, i, first + (1 << 31) + full + i, 0, capacity) for i in range(whole)]
             full += whole
-            if rest or not whole:
-                out.append((doc, whole, first + number, start, rest))
-        return pd.DataFrame(out, columns=[c.split()[0] for c in PLACEMENT.split(", ")]).astype({"doc_id": "Int64"})
+            if rest[row] or not whole:
+                out.append((row, whole, first + number, start, rest[row]))
+        row, piece, sequence, start, n_tokens = zip(*out)
+        return pa.table({
+            "doc_id": lot["doc_id"].take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
+            "sequence_id": pa.array(sequence, pa.int64()), "start": pa.array(start, pa.int32()),
+            "n_tokens": pa.array(n_tokens, pa.int32())})
 
-    return rows.groupBy("lot").applyInPandas(pack_lot, PLACEMENT)
+    return rows.groupBy("lot").applyInArrow(pack_lot, "doc_id long, piece int, sequence_id long, start int, n_tokens int")
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """``pack`` for documents with text: lengths are words, and exact copies form a duplicate cluster."""
-    return pack(docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"),
-                            F.regexp_count("text", F.lit(WORD)).alias("n_words")))
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack`` with the published vocabulary; exact copies form a duplicate cluster."""
+    return pack(docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text"), vocabulary(tokenizer_dir))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -248,19 +248,28 @@ def test_best_fit_prefers_the_tightest_compatible_bin():
     assert placed[4] == (2, 0)
 
 
-def test_packing_places_every_word_once(spark, docs, empty):
+BYTES = {bytes([b]): b for b in range(256)}
+
+
+def test_packing_places_every_token_once(spark, docs, empty):
     rows = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', CAST(id % 50 AS string)) AS source",
-                                        "id DIV 2 AS cluster", "CAST(id * 37 % 900 AS int) AS n_words")
-    placed = packing.pack(rows, 400).join(rows.select("doc_id", "source", "cluster"), "doc_id").toPandas()
-    assert placed.groupby("doc_id")["n_words"].sum().to_dict() == {i: i * 37 % 900 for i in range(9000)}
+                                        "id DIV 2 AS cluster", "repeat('x', CAST(id * 37 % 900 AS int)) AS text")
+    placed = packing.pack(rows, BYTES, 400).join(rows.select("doc_id", "source", "cluster"), "doc_id").toPandas()
+    assert placed.groupby("doc_id")["n_tokens"].sum().to_dict() == {i: i * 37 % 900 for i in range(9000)}
     for _, bin_ in placed.groupby("sequence_id"):
-        ends = bin_.sort_values(["start", "n_words"])
-        assert (ends["start"] + ends["n_words"]).max() <= 400 and (ends["start"].iloc[1:].to_numpy() >= (ends["start"] + ends["n_words"]).iloc[:-1]).all()
+        ends = bin_.sort_values(["start", "n_tokens"])
+        assert (ends["start"] + ends["n_tokens"]).max() <= 400 and (ends["start"].iloc[1:].to_numpy() >= (ends["start"] + ends["n_tokens"]).iloc[:-1]).all()
         assert bin_["cluster"].is_unique and bin_["source"].value_counts().max() <= packing.SOURCE_SLOTS
     assert packing.packed(docs).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     assert packing.packed(empty).count() == 0
 
 
+def test_packing_splits_long_text_without_spaces(spark):
+    rows = spark.createDataFrame([(1, "s", 1, "中" * 500), (2, "s", 2, "a b")], "doc_id long, source string, cluster long, text string")
+    placed = packing.pack(rows, BYTES, 400).where("doc_id = 1").orderBy("piece").collect()
+    assert [r["n_tokens"] for r in placed] == [400, 400, 400, 300]
+
+
 def test_digest_of_kept_text(docs):
     whole = passages.without_passages(docs.where("doc_id = 7")).select(F.sha2("left.text", 256)).first()[0]
     assert whole == hashlib.sha256(prose(7, 80).encode()).hexdigest()
