@@ -41,7 +41,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document in fixed-length training sequences."""
+    """Cuts every text into token ids and places them in fixed-length training sequences."""
     return packed(docs)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,10 @@ def codes(column: pa.ChunkedArray) -> list[int | None]:
 
 
 def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
-    """Where every document of ``docs`` (doc_id, source, cluster, text) goes: one row per piece.
+    """The token ids of every document of ``docs`` (doc_id, source, cluster, text) with their place: one row per piece.
 
-    Lengths are tokens of the vocabulary ``ranks``. A document longer than ``capacity`` fills whole
+    Lengths are tokens of the vocabulary ``ranks``. The pieces of a sequence_id, put together in the order
+    of ``start``, are the sequence; those of a document, in the order of ``piece``, are its text. A document longer than ``capacity`` fills whole
     sequences of its own, and only its rest is packed with others. A sequence holds at most one document
     of a duplicate cluster and at most ``SOURCE_SLOTS`` of a source; a missing source or cluster conflicts
     with nothing. Documents are dealt by hash, whatever their source, to lots of about ``LOT_ROWS``
@@ -68,30 +70,31 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) ->
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         encoder = text_encoder(shared.value)
-        lengths = pa.array([len(encoder.ids(text or "")) for text in lot["text"].to_pylist()], pa.int64())
-        rest = pa.array([n % capacity for n in lengths.to_pylist()], pa.int64())
+        ids = [encoder.ids(text or "") for text in lot["text"].to_pylist()]
+        rest = pa.array([len(i) % capacity for i in ids], pa.int64())
         order = pc.sort_indices(lot.append_column("rest", rest), [
             ("rest", "descending"), *((c, "ascending") for c in ("doc_id", "source", "cluster", "text"))])
-        lot, lengths, rest = lot.take(order), lengths.take(order).to_pylist(), rest.take(order).to_pylist()
+        lot, rest, ids = lot.drop("text").take(order), rest.take(order).to_pylist(), [ids[i] for i in order.to_pylist()]
         seen, bits = Counter(), []
         for length, source, cluster in zip(rest, codes(lot["source"]), codes(lot["cluster"])):
             slot = 0 if source is None else 1 << source * SOURCE_SLOTS + seen[source] % SOURCE_SLOTS
             seen[source] += 1
             bits.append((length, slot, 0 if cluster is None else 1 << cluster))
         first, out, full = lot["lot"][0].as_py() << 32, [], 0
-        for row, (length, (number, start)) in enumerate(zip(lengths, best_fit(bits, capacity))):
-            whole = length // capacity
+        for row, (number, start) in enumerate(best_fit(bits, capacity)):
+            whole = len(ids[row]) // capacity
             out += [(row, i, first + (1 << 31) + full + i, 0, capacity) for i in range(whole)]
             full += whole
             if rest[row] or not whole:
                 out.append((row, whole, first + number, start, rest[row]))
-        row, piece, sequence, start, n_tokens = zip(*out)
+        row, piece, sequence, start, length = zip(*out)
+        ends = np.cumsum([0, *length], dtype=np.int32)
         return pa.table({
             "doc_id": lot["doc_id"].take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
             "sequence_id": pa.array(sequence, pa.int64()), "start": pa.array(start, pa.int32()),
-            "n_tokens": pa.array(n_tokens, pa.int32())})
+            "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids))})
 
-    return rows.groupBy("lot").applyInArrow(pack_lot, "doc_id long, piece int, sequence_id long, start int, n_tokens int")
+    return rows.groupBy("lot").applyInArrow(pack_lot, "doc_id long, piece int, sequence_id long, start int, ids array<int>")
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -100,5 +103,5 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence, and the place in it, of every piece of every document."""
+    """The token ids of every piece of every document, with its training sequence and the place in it."""
     return packed(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -254,7 +254,8 @@ BYTES = {bytes([b]): b for b in range(256)}
 def test_packing_places_every_token_once(spark, docs, empty):
     rows = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', CAST(id % 50 AS string)) AS source",
                                         "id DIV 2 AS cluster", "repeat('x', CAST(id * 37 % 900 AS int)) AS text")
-    placed = packing.pack(rows, BYTES, 400).join(rows.select("doc_id", "source", "cluster"), "doc_id").toPandas()
+    placed = packing.pack(rows, BYTES, 400).withColumn("n_tokens", F.size("ids")).join(
+        rows.select("doc_id", "source", "cluster"), "doc_id").toPandas()
     assert placed.groupby("doc_id")["n_tokens"].sum().to_dict() == {i: i * 37 % 900 for i in range(9000)}
     for _, bin_ in placed.groupby("sequence_id"):
         ends = bin_.sort_values(["start", "n_tokens"])
@@ -267,7 +268,16 @@ def test_packing_places_every_token_once(spark, docs, empty):
 def test_packing_splits_long_text_without_spaces(spark):
     rows = spark.createDataFrame([(1, "s", 1, "中" * 500), (2, "s", 2, "a b")], "doc_id long, source string, cluster long, text string")
     placed = packing.pack(rows, BYTES, 400).where("doc_id = 1").orderBy("piece").collect()
-    assert [r["n_tokens"] for r in placed] == [400, 400, 400, 300]
+    assert [len(r["ids"]) for r in placed] == [400, 400, 400, 300]
+
+
+def test_packed_pieces_hold_the_texts(spark, docs):
+    rows = docs.where("doc_id != 3").selectExpr("doc_id", "source", "doc_id AS cluster", "text")
+    texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
+    found = dict.fromkeys(texts, b"")
+    for r in packing.pack(rows, BYTES, 400).orderBy("doc_id", "piece").collect():
+        found[r["doc_id"]] += bytes(r["ids"])
+    assert found == {i: t.encode() for i, t in texts.items()}
 
 
 def test_digest_of_kept_text(docs):
