@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deanery.llm.byte_bpe import text_encoder, vocabulary
+from deanery.llm.simhash import near_duplicate_groups
 
 CAPACITY = 2048
 LOT_ROWS = 4096
@@ -51,21 +52,25 @@ def codes(column: pa.ChunkedArray) -> list[int | None]:
     return column.combine_chunks().dictionary_encode().indices.to_pylist()
 
 
-def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
+def lots_for(docs: DataFrame) -> int:
+    """How many lots of about ``LOT_ROWS`` documents or ``LOT_BYTES`` of text ``docs`` makes."""
+    n, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return max(1, -(-n // LOT_ROWS), -(-size // LOT_BYTES))
+
+
+def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, lots: int | None = None) -> DataFrame:
     """The token ids of every document of ``docs`` (doc_id, source, cluster, text) with their place: one row per piece.
 
     Lengths are tokens of the vocabulary ``ranks``. The pieces of a sequence_id, put together in the order
     of ``start``, are the sequence; those of a document, in the order of ``piece``, are its text. A document longer than ``capacity`` fills whole
     sequences of its own, and only its rest is packed with others. A sequence holds at most one document
     of a duplicate cluster and at most ``SOURCE_SLOTS`` of a source; a missing source or cluster conflicts
-    with nothing. Documents are dealt by hash, whatever their source, to lots of about ``LOT_ROWS``
-    documents or ``LOT_BYTES`` of text, and each lot is packed by itself, longest documents first. Empty
-    documents get a place of length zero.
+    with nothing. Documents are dealt by hash, whatever their source, to ``lots`` (by default ``lots_for``
+    them), and each lot is packed by itself, longest documents first. Empty documents get a place of
+    length zero.
     """
-    n, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    lots = max(1, -(-n // LOT_ROWS), -(-size // LOT_BYTES))
     rows = docs.select("doc_id", "source", "cluster", "text",
-                       F.pmod(F.xxhash64("doc_id", "cluster", "source"), F.lit(lots)).alias("lot"))
+                       F.pmod(F.xxhash64("doc_id", "cluster", "source"), F.lit(lots or lots_for(docs))).alias("lot"))
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def pack_lot(lot: pa.Table) -> pa.Table:
@@ -98,10 +103,24 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) ->
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``pack`` with the published vocabulary; exact copies form a duplicate cluster."""
+    """``pack`` with the published vocabulary, for documents without near copies; exact copies form a duplicate cluster."""
     return pack(docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text"), vocabulary(tokenizer_dir))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The token ids of every piece of every document, with its training sequence and the place in it."""
-    return packed(spark.read.parquet(f"{folder}/documents.parquet"))
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, source, text) with ``cluster``, the group of near copies that a document belongs to.
+
+    A document without a doc_id goes by the hash of its text, so that its near copies are found too.
+    """
+    keyed = docs.select("doc_id", "source", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("key"))
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
+    return keyed.join(groups.selectExpr("doc_id AS key", "component_id AS cluster").distinct(), "key").drop("key")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of every piece of every document, with its training sequence and the place in it.
+
+    No two near copies share a sequence.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return pack(with_clusters(docs), vocabulary(tokenizer_dir), lots=lots_for(docs))

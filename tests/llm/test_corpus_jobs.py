@@ -280,6 +280,13 @@ def test_packed_pieces_hold_the_texts(spark, docs):
     assert found == {i: t.encode() for i, t in texts.items()}
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rows = [(i if i < 6 else None, f"s{i}", prose(7, 300) + " end" * (i % 2) + "\n" * (i % 3)) for i in range(8)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = packing.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(placed) == 8 == len({r["sequence_id"] for r in placed})
+
+
 def test_digest_of_kept_text(docs):
     whole = passages.without_passages(docs.where("doc_id = 7")).select(F.sha2("left.text", 256)).first()[0]
     assert whole == hashlib.sha256(prose(7, 80).encode()).hexdigest()
