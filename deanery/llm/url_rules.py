@@ -13,8 +13,16 @@ from deanery.llm.spans import let
 
 BLOCK_RULES = ("net/", "example.com/de/")
 ALLOW_RULES = ("example.net/en/", "org/fr/")
-#: Parts of host names that put a host on the block list where no rule fits.
-BLOCKED_HOST_WORDS = ("ads", "track", "adult", "bets", "casino")
+#: Words in host names that put a host on the block list where no rule fits, by category.
+BLOCKED_HOST_WORDS = {
+    "advertising": "ad ads adserver adservers adclick adclicks advert adverts popunder popunders popup popups track tracker trackers tracking",
+    "adult": "adult adults camgirls erotic erotica escort escorts hentai nude nudes porn porno sex sexy xxx",
+    "betting": "bet bets betting blackjack bookmaker bookmakers casino casinos gambling jackpot jackpots lottery poker roulette slots sportsbook",
+    "pharmacy": "cialis levitra meds pharmacy pharmacies pill pills rx tramadol viagra xanax",
+    "spam": "backlinks clickbait clickfarm linkfarm malware phishing scam scams spam spammer spammers warez",
+}
+#: Words that stand next to those in joined names, as in "bestonlinecasino".
+JOINED_WORDS = "best big buy cheap club discount easy fast free hot live lucky my new online order real royal shop site sites store top web win world"
 MAX_BITS = 1 << 26
 
 
@@ -103,10 +111,25 @@ def judge(pages: DataFrame, block: tuple[str, ...], allow: tuple[str, ...], bloc
     return found.withColumn("verdict", F.when(listed, "block").otherwise("allow"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host and path, the rule that fits it, and whether it is allowed or blocked."""
+def has_blocked_word(host: Column) -> Column:
+    """Whether a part of ``host`` is a word of ``BLOCKED_HOST_WORDS``, or one joined with others, ``JOINED_WORDS`` or numbers.
+
+    A part with any other letters does not count, so "uploads" and "alphabets" are no hits.
+    """
+    words = "|".join(" ".join(BLOCKED_HOST_WORDS.values()).split())
+    beside = rf"(?:{words}|{'|'.join(JOINED_WORDS.split())}|[0-9]+){{0,4}}"
+    return F.rlike(host, F.lit(rf"(?:^|[.-]){beside}(?:{words}){beside}(?:[.-]|$)"))
+
+
+def url_verdicts(spark: SparkSession, folder: str, blocked_hosts: DataFrame | None = None) -> DataFrame:
+    """Every page's host and path, the rule that fits it, and whether it is allowed or blocked.
+
+    Hosts of the table ``blocked_hosts`` (key: lower case) are blocked besides those with a blocked word.
+    """
     host, path = url_parts(F.col("url"))
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", host.alias("host"), path.alias("path"))
-    words = "|".join(BLOCKED_HOST_WORDS)
-    return judge(pages, BLOCK_RULES, ALLOW_RULES,
-                 pages.where(F.rlike("host", F.lit(rf"(^|[.-])({words})([.-]|$)"))).select(F.col("host").alias("key")))
+    hosts = pages.select(F.col("host").alias("key")).distinct()
+    listed = hosts.where(has_blocked_word(F.col("key")))
+    if blocked_hosts is not None:
+        listed = listed.unionByName(hosts.join(blocked_hosts.select("key"), "key", "left_semi"))
+    return judge(pages, BLOCK_RULES, ALLOW_RULES, listed)

@@ -196,6 +196,16 @@ def test_url_verdicts_equal_plain_rules(spark):
         None: (None, "allow"), urls[8]: (None, "allow"), urls[9]: (None, "allow"), urls[10]: (None, "block"), urls[11]: ("net/", "block")}
 
 
+def test_hosts_are_blocked_by_category(spark, tmp_path):
+    """The host names are made up for the test."""
+    bad = ["onlinecasino.com", "www.best-meds.org", "buycheappills24.com", "spam.mail.org", "m.freebets.com", "popads.listed.com"]
+    good = ["uploads.com", "alphabets.org", "spills.com", "middlesex.org", "specialist.com", "soundtrack.org", "cheap-online.com", ""]
+    spark.createDataFrame([(i, f"https://{h}/x") for i, h in enumerate(bad + good)], "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    table = spark.createDataFrame([("popads.listed.com",), ("absent.com",)], "key string")
+    found = url_rules.url_verdicts(spark, str(tmp_path), table).where("verdict = 'block'").collect()
+    assert {r["host"] for r in found} == set(bad)
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(5000).selectExpr("CAST(id AS string) AS key")
     cascade = url_rules.BloomCascade(universe.where("key LIKE '%7'"), universe)
