@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deanery.functions.rules import GRADES, MARK_STATUSES
 from deanery.operators.ordering import dense_ids
-from deanery.sources.tables import PRIMARY_KEYS, Tables
+from deanery.sources.tables import DEFAULTS, PRIMARY_KEYS, Tables
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "value"]
 
@@ -71,9 +71,6 @@ LENGTH_LIMITS = {
 }
 BYTE_LIMITED = {"address", "description"}
 
-# Columns filled in when an insert omits them (never when it sends NULL).
-DEFAULTS = {"enrollment": {"status": "Active"}}
-
 WARNING_RULES = {"valid_grade"}
 
 

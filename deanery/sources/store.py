@@ -85,6 +85,10 @@ class TableStore:
             return [table_path(self.source, name)]
         return []
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        return list(self._head()["state"])
+
     def has(self, name: str) -> bool:
         return bool(self.paths(name))
 

@@ -60,6 +60,10 @@ LOAD_ORDER = ["department", "semester", "course", "faculty", "student", "course_
               "enrollment", "attendance", "enrollment_audit"]
 
 
+# Columns filled in when an insert omits them (never when it sends NULL).
+DEFAULTS = {"enrollment": {"status": "Active"}}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -73,11 +77,11 @@ def conform(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
     """``raw`` converted to the declared schema, and the rows with a value that does not convert.
 
     The latter keep their columns as they came and gain ``rule``, naming the first such column. They are
-    None where every column already has its declared type. A missing column is NULL.
+    None where every column already has its declared type. A missing column holds its declared default, or NULL.
     """
     fields = SCHEMAS[name].fields
     present = {c.lower(): c for c in raw.columns}
-    typed = {f.name: F.col(present[f.name]).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)
+    typed = {f.name: F.col(present[f.name]).try_cast(f.dataType) if f.name in present else F.lit(DEFAULTS.get(name, {}).get(f.name)).cast(f.dataType)
              for f in fields}
     changed = [f.name for f in fields if f.name in present and raw.schema[present[f.name]].dataType != f.dataType]
     columns = [typed[f.name].alias(f.name) for f in fields]

@@ -36,13 +36,38 @@ def test_load_matches_sql_and_keeps_every_row(spark, job, sql, table, folder):
     assert loaded.rejected.where("rule IS NULL").count() == 0
 
 
-def test_full_load_checks_children_against_accepted_parents(spark, tables):
-    out = loads.load_all(tables)
-    accepted_offerings = out["course_offering"].accepted.select("offering_id")
-    orphans = out["enrollment"].accepted.join(accepted_offerings, "offering_id", "left_anti")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_full_load_checks_children_against_accepted_parents(spark, folder):
+    root = os.path.join(data_root(), folder)
+    counts = {r.table_name: r for r in loads.load_records(spark, root).collect()}
+    store, t = store_for(spark, "load_records", root), Tables(spark, root)
+    for name in LOAD_ORDER[:-1]:
+        rows = t[name] if name == "attendance" else t[name].distinct()
+        assert counts[name].loaded + counts[name].quarantined == rows.count()
+        assert store.read(name).count() == counts[name].loaded
+    orphans = store.read("enrollment").join(store.read("course_offering"), "offering_id", "left_anti")
     assert orphans.count() == 0
-    new_audit = out["enrollment_audit"].accepted.count() - tables.enrollment_audit.count()
-    assert new_audit == out["enrollment"].accepted.count()
+    assert counts["enrollment_audit"].loaded == t.enrollment_audit.count() + counts["enrollment"].loaded
+
+
+def test_of_different_rows_with_one_key_exactly_one_is_loaded(spark):
+    # Made-up departments for the test. The second D1 loses its key; D3 may then take the name it asked for.
+    rows = [("D1", "Arts", None, None, None, None), ("D1", "Law", None, None, None, None),
+            ("D1", "Law", None, None, None, None), ("D2", "ARTS", None, None, None, None),
+            ("D3", "law", None, None, None, None)]
+    loaded = loads.load_simple(spark.createDataFrame(rows, SCHEMAS["department"]), "department")
+    assert sorted((r.dept_id, r.dept_name) for r in loaded.accepted.collect()) == [("D1", "Arts"), ("D3", "law")]
+    assert sorted((r.dept_id, r.dept_name, r.rule) for r in loaded.rejected.collect()) == \
+        [("D1", "Law", "primary_key"), ("D2", "ARTS", "unique:dept_name")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staff_load_matches_sql(spark, folder):
+    root = os.path.join(data_root(), folder)
+    assert_same(loads.staff_load(spark, root), loads.STAFF_LOAD_SQL, root)
+    store, t = store_for(spark, "staff_load", root), Tables(spark, root)
+    for name in ("department", "faculty"):
+        assert store.read(name).count() + store.read(f"quarantine.{name}").count() == t[name].distinct().count()
 
 
 def _write_students(spark, folder, students):
@@ -102,10 +127,17 @@ def test_records_with_repeated_names_and_unreadable_values_are_quarantined(spark
               semester=([("T1", "Fall", "2025-08-01", "2025-12-01"), ("T2", "Odd", "2025-02-31", "2025-06-01")],
                         "semester_id string, semester_name string, start_date string, end_date string"),
               course=([("C1", "Logic", "D1", "3", None), ("C2", "Rhetoric", "D1", "three", None)],
-                      "course_id string, course_title string, dept_id string, credits string, description string"))
+                      "course_id string, course_title string, dept_id string, credits string, description string"),
+              student=([("S1", *teacher[:4], None, None, None, None)], SCHEMAS["student"]),
+              course_offering=([("O1", "C1", "T1", "F1", None, None, None)], SCHEMAS["course_offering"]),
+              enrollment=([("E1", "S1", "O1", "2025-09-01", None)],
+                          "enrollment_id string, student_id string, offering_id string, enrollment_date string, grade string"))
     counts = {r.table_name: (r.loaded, r.quarantined) for r in loads.load_records(spark, str(tmp_path)).collect()}
-    assert counts == {name: (1, 1) for name in ("department", "faculty", "semester", "course")}
+    assert counts == {name: (1, 1) for name in ("department", "faculty", "semester", "course")} | \
+        {name: (1, 0) for name in ("student", "course_offering", "enrollment", "enrollment_audit")}
     store = store_for(spark, "load_records", str(tmp_path))
+    # The extract has no status column, so its declared default applies.
+    assert [r.status for r in store.read("enrollment").collect()] == ["Active"]
     assert [r.rule for r in store.read("quarantine.faculty").collect()] == ["unique:email"]
     assert [(r.start_date, r.rule) for r in store.read("quarantine.unreadable.semester").collect()] == \
         [("2025-02-31", "type:start_date")]
