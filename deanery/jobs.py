@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deanery.plans import (academics, attendance, audit, batches, enrollment, grades, loads, models, network,
+from deanery.plans import (academics, append, attendance, audit, batches, enrollment, grades, loads, models, network,
                            purge, quality, reports, sketches, students, timetable)
 from deanery.sources.tables import Tables
 from deanery.streaming import activity as activity_streams
@@ -41,6 +41,7 @@ student_directory = on_folder(reports.student_directory)
 faculty_directory = on_folder(reports.faculty_directory)
 student_course_detail = on_folder(reports.student_course_detail)
 department_summary = on_folder(reports.department_summary)
+department_term_summary = on_folder(reports.department_term_summary)
 
 # Table rules.
 check_not_null = on_folder(quality.check_not_null)
@@ -69,6 +70,7 @@ delete_restricted = batches.dropped_enrollment_purge
 audit_deletes = batches.audit_deletes
 student_insert_gate = on_folder(students.student_insert_gate)
 student_update_gate = on_folder(students.student_update_gate)
+student_department_moves = on_folder(students.student_department_moves)
 possible_duplicate_students = on_folder(students.possible_duplicate_students)
 
 # Analytics.
@@ -100,9 +102,12 @@ audit_activity = on_folder(audit.audit_activity)
 enrollment_state_as_of = on_folder(audit.enrollment_state_as_of)
 audit_reconcile = on_folder(audit.audit_reconcile)
 grade_change_history = on_folder(audit.grade_change_history)
+grade_change_detail = on_folder(audit.grade_change_detail)
+unexplained_grades = on_folder(audit.unexplained_grades)
 classroom_conflicts = on_folder(timetable.classroom_conflicts)
 faculty_timetable_clash = on_folder(timetable.faculty_timetable_clash)
 student_timetable_clash = on_folder(timetable.student_timetable_clash)
+undersized_classrooms = on_folder(timetable.undersized_classrooms)
 
 # Graphs, sketches and models.
 co_enrollment_components = on_folder(network.co_enrollment_components)
@@ -118,6 +123,7 @@ student_segments = on_folder(models.student_segments)
 # Jobs with side effects: they publish tables in a store under the shared checkpoint folder.
 enroll_batch = batches.enroll_batch
 grade_batch = batches.grade_batch
+registrar_daily_run = batches.registrar_daily_run
 dropped_enrollment_purge = batches.dropped_enrollment_purge
 quality_scan = batches.quality_scan
 student_upsert = batches.student_upsert
@@ -126,6 +132,8 @@ load_records = loads.load_records
 offering_load = loads.offering_load
 student_intake = loads.student_intake
 enrollment_load = loads.enrollment_load
+staff_load = loads.staff_load
+extract_append = append.extract_append
 attendance_ingest = loads.attendance_ingest
 enroll_request_stream = request_streams.enroll_request_stream
 seat_availability_stream = request_streams.seat_availability_stream

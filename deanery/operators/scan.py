@@ -1,4 +1,4 @@
-"""Skew-safe "last non-NULL value so far" within groups, in a sort order.
+"""Skew-safe looks at earlier rows of a group: the last non-NULL value so far, and the row just before.
 
 A window ``last(v, ignorenulls).over(partitionBy(g).orderBy(o))`` sorts a
 whole group in one task. Here rows are cut into range buckets of
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deanery.operators.ordering import with_range_bucket
@@ -49,3 +49,25 @@ def carry_forward(df: DataFrame, group_by: Sequence[str], order_by: str,
         out = out.withColumn(f"{v}{suffix}", F.coalesce(f"_local_{v}", f"_carry_{v}"))
     return out.drop("_slice", *[f"_g_{g}" for g in group_by],
                     *[f"_local_{v}" for v in values], *[f"_carry_{v}" for v in values])
+
+
+def previous_values(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], values: Sequence[str],
+                    suffix: str = "_before", sized_by: DataFrame | None = None) -> DataFrame:
+    """Add ``<value><suffix>``: ``value`` of the row just before this one in its group, NULL included.
+
+    The first row of a group has NULL. ``order_by`` must be unique within a group. A range begins where the
+    one before it ended, so all that a range needs from outside is the last row of that one: a table with
+    one row per range, however large a group is. ``sized_by`` is passed on to :func:`with_range_bucket`.
+    """
+    keys = [*group_by, *order_by]
+    base = with_range_bucket(df, keys, out="_slice", sized_by=sized_by)
+    row = F.struct(F.struct(*group_by).alias("of"), F.struct(*values).alias("values"))
+    last = base.groupBy("_slice").agg(F.max_by(row, F.struct(*keys)).alias("_row"))
+    ended = last.select("_slice", F.lag("_row").over(Window.orderBy("_slice")).alias("_ended"))
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice").orderBy(*keys)), F.col("_ended"))
+
+    def value(name: str) -> Column:
+        return F.when(F.col("_prior")["of"].eqNullSafe(F.struct(*group_by)), F.col("_prior")["values"][name])
+
+    return (base.join(F.broadcast(ended), "_slice").withColumn("_prior", before)
+            .select(*df.columns, *[value(v).alias(f"{v}{suffix}") for v in values]))

@@ -20,8 +20,6 @@ from deanery.sources.tables import SCHEMAS, Tables, table_path
 
 MISSING, BAD, UNKNOWN, DUPLICATE, ACCEPTED = "missing value", "bad value", "unknown reference", "duplicate", "accepted"
 
-READ = ["course", "semester", "faculty", "student", "course_offering", "enrollment", "enrollment_audit"]
-
 
 def written_date(text: Column) -> Column:
     """The real date that ``text`` writes as YYYY-MM-DD, spaces around it aside; else NULL."""
@@ -83,7 +81,7 @@ def append_extract(store: TableStore, batch_id: str, sections: DataFrame, enroll
         return path, store.spark.read.schema(df.schema).parquet(path)
 
     if not store.committed(batch_id):
-        t = Tables(store.spark, store.source or store.root, {name: store.read(name) for name in READ})
+        t = Tables(store.spark, store.source or store.root, read=store.read)
         extract = sections.columns
         section_path, judged = staged("judged_sections", judge_sections(sections, t).select(*extract, "capacity", "result"))
         offering_path, offering = staged("course_offering", judged.where(F.col("result") == ACCEPTED).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deanery.operators.scan import previous_values
 from deanery.sources.tables import Tables
 
 
@@ -94,3 +95,56 @@ SELECT enrollment_id, count(*)::BIGINT AS updates, min(action_date) AS first_upd
        max(action_date) AS last_update, count(DISTINCT changed_by)::BIGINT AS accounts
 FROM enrollment_audit WHERE action_type = 'UPDATE' AND enrollment_id IS NOT NULL GROUP BY enrollment_id
 """
+
+
+def grade_change_detail(t: Tables) -> DataFrame:
+    """Every UPDATE entry with the grade request that caused it and the grade that the entry before it set.
+
+    An entry without a request has no grade, and neither has the old grade of the entry after it.
+    """
+    posted = t.grade_posting.where(F.col("audit_id").isNotNull()).groupBy("audit_id").agg(
+        F.max_by(F.struct("posting_id", "grade"), "posting_id").alias("p"))
+    updates = (t.enrollment_audit.where(F.col("action_type") == "UPDATE").join(posted, "audit_id", "left")
+               .select("audit_id", "enrollment_id", F.col("p.posting_id").alias("posting_id"),
+                       F.col("p.grade").alias("new_grade"), "action_date", "changed_by"))
+    found = previous_values(updates, ["enrollment_id"], ["action_date", "audit_id"], ["new_grade"],
+                            sized_by=t.enrollment_audit.select("audit_id"))
+    return found.select("audit_id", "enrollment_id", "posting_id", F.col("new_grade_before").alias("old_grade"),
+                        "new_grade", "action_date", "changed_by")
+
+
+GRADE_CHANGE_DETAIL_SQL = """
+WITH p AS (SELECT audit_id, max(posting_id) AS posting_id, arg_max(struct_pack(g := grade), posting_id).g AS grade
+           FROM grade_posting WHERE audit_id IS NOT NULL GROUP BY audit_id)
+SELECT a.audit_id, a.enrollment_id, p.posting_id,
+       lag(p.grade) OVER (PARTITION BY a.enrollment_id ORDER BY a.action_date, a.audit_id) AS old_grade,
+       p.grade AS new_grade, a.action_date, a.changed_by
+FROM enrollment_audit a LEFT JOIN p ON a.audit_id = p.audit_id WHERE a.action_type = 'UPDATE'
+"""
+
+
+def unexplained_grades(t: Tables) -> DataFrame:
+    """Stored enrollments whose grade is not the one last set by a logged request, with the last account to change them."""
+    moment = F.struct("action_date", "audit_id")
+    last = grade_change_detail(t).where(F.col("enrollment_id").isNotNull()).groupBy("enrollment_id").agg(
+        F.max_by("new_grade", F.when(F.col("new_grade").isNotNull(), moment)).alias("posted_grade"),
+        F.max("action_date").alias("last_update"), F.max_by("changed_by", moment).alias("changed_by"))
+    stored = t.enrollment.select("enrollment_id", F.col("grade").alias("stored_grade")).distinct()
+    issue = (F.when(F.col("posted_grade").isNull(), F.lit("never posted"))
+             .when(F.col("stored_grade").isNull(), F.lit("removed")).otherwise(F.lit("different")))
+    return (stored.join(last, "enrollment_id", "left").where(~F.col("stored_grade").eqNullSafe(F.col("posted_grade")))
+            .select("enrollment_id", "stored_grade", "posted_grade", issue.alias("issue"), "last_update", "changed_by"))
+
+
+UNEXPLAINED_GRADES_SQL = f"""
+WITH c AS ({GRADE_CHANGE_DETAIL_SQL}),
+g AS (SELECT enrollment_id, arg_max(new_grade, (action_date, audit_id)) AS posted_grade
+      FROM c WHERE new_grade IS NOT NULL GROUP BY enrollment_id),
+u AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY enrollment_id ORDER BY action_date DESC, audit_id DESC) = 1)
+SELECT e.enrollment_id, e.grade AS stored_grade, g.posted_grade,
+       CASE WHEN g.posted_grade IS NULL THEN 'never posted' WHEN e.grade IS NULL THEN 'removed' ELSE 'different' END AS issue,
+       u.action_date AS last_update, u.changed_by
+FROM (SELECT DISTINCT enrollment_id, grade FROM enrollment) e
+LEFT JOIN g ON e.enrollment_id = g.enrollment_id LEFT JOIN u ON e.enrollment_id = u.enrollment_id
+WHERE e.grade IS DISTINCT FROM g.posted_grade
+"""

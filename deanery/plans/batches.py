@@ -11,8 +11,10 @@ returned, so a rerun after a stop never duplicates rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deanery.plans import enrollment, grades, purge, quality, students
@@ -31,11 +33,13 @@ GRADE_RESULT = T.StructType([T.StructField("request_seq", T.LongType()),
 DELETE_RESULT = T.StructType([T.StructField("enrollment_id", T.StringType()),
                               T.StructField("result", T.StringType())])
 
+DAY_RESULT = T.StructType([T.StructField("feed", T.StringType()), T.StructField("result", T.StringType()),
+                           T.StructField("entries", T.LongType())])
+
 
 def store_tables(store: TableStore) -> Tables:
     """The store's current tables, typed, as a ``Tables`` view."""
-    return Tables(store.spark, store.source or store.root,
-                  {name: store.read(name) for name in SCHEMAS if store.has(name)})
+    return Tables(store.spark, store.source or store.root, read=store.read)
 
 
 def _once(store: TableStore, batch_id: str, result: str, schema: T.StructType,
@@ -81,6 +85,42 @@ def run_grade_batch(store: TableStore, batch_id: str, requests: DataFrame | None
     return _once(store, batch_id, "grade_outcomes", GRADE_RESULT, run)
 
 
+def run_registrar_day(store: TableStore, batch_id: str, as_of: str = BATCH_DATE, audit_time: str = BATCH_TIME,
+                      actor: str = BATCH_ACTOR) -> DataFrame:
+    """Run the day's student changes, then its enrollment requests, then its grade requests, and publish all together.
+
+    Each feed reads what the one before it staged, so a student that a change inserts can be enrolled, and
+    the new enrollment graded. Returns how many entries of each feed had which result. The skipped changes
+    are stored with their reason, and the answer to every request.
+    """
+    def run(t: Tables) -> None:
+        def staged(name: str, df: DataFrame) -> tuple[str, DataFrame]:
+            path = store.stage(batch_id, name, df)
+            return path, store.spark.read.schema(df.schema).parquet(path)
+
+        changes_path, changes = staged("student_change_outcomes", students.classify_changes(t.student, t.student_change))
+        student_path, student = staged("student", students.student_upsert(t, changes))
+        t = t.with_tables(student=student)
+        asked_path, asked = staged("enroll_outcomes", enrollment.enroll_outcomes(t))
+        inserts_path, inserts = staged("enrollment_audit", enrollment.audit_inserts(t, audit_time, actor, outcomes=asked))
+        t = t.with_tables(enrollment=staged("enrolled", enrollment.enroll_apply(t, as_of, outcomes=asked))[1],
+                          enrollment_audit=t.enrollment_audit.unionByName(inserts))
+        graded_path, graded = staged("grade_outcomes", grades.grade_outcomes(t))
+        updates_path = store.stage(batch_id, "enrollment_audit", grades.audit_updates(t, audit_time, actor, outcomes=graded))
+        enrollment_path = store.stage(batch_id, "enrollment", grades.grade_apply(t, outcomes=graded))
+        skipped = store.stage(batch_id, "skipped_changes", changes.where(~F.col("accepted")).select("change_seq", "student_id", "reason"))
+        change = F.when(F.col("inserts"), "inserted").when(F.col("accepted"), "updated").otherwise("skipped")
+        tally = store.stage(batch_id, "registrar_day", reduce(DataFrame.unionByName, [
+            rows.groupBy(result.alias("result")).agg(F.count(F.lit(1)).alias("entries")).select(F.lit(feed).alias("feed"), "result", "entries")
+            for feed, rows, result in (("student_change", changes, change), ("enroll_request", asked, F.col("result")),
+                                       ("grade_request", graded, F.col("result")))]))
+        store.publish(batch_id, append={"enrollment_audit": [inserts_path, updates_path]}, replace={
+            "student": student_path, "enrollment": enrollment_path, f"registrar_day.{batch_id}": tally,
+            f"student_change_outcomes.{batch_id}": changes_path, f"skipped_changes.{batch_id}": skipped,
+            f"enroll_outcomes.{batch_id}": asked_path, f"grade_outcomes.{batch_id}": graded_path})
+    return _once(store, batch_id, "registrar_day", DAY_RESULT, run)
+
+
 def run_dropped_purge(store: TableStore, batch_id: str, audit_time: str = BATCH_TIME,
                       actor: str = BATCH_ACTOR) -> DataFrame:
     """Delete dropped enrollments without attendance, log DELETE rows; publish both together."""
@@ -182,6 +222,11 @@ def audit_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return last_audit_rows(_purged(spark, folder)[0], "dropped_purge")
 
 
+def registrar_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the folder's student changes, enrollment requests and grade requests as one job; returns the tally of results."""
+    return run_registrar_day(store_for(spark, "registrar_daily_run", folder), "day")
+
+
 def quality_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the folder's tables and publish the violations table."""
     return run_quality_scan(store_for(spark, "quality_scan", folder), "quality_scan")

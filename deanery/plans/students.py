@@ -40,7 +40,7 @@ def student_insert_gate(t: Tables) -> DataFrame:
 
 
 def classify_changes(student: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every change with ``known`` (stored student), ``accepted`` and ``reason`` when skipped."""
+    """Every change with ``known`` (stored student), ``accepted``, ``inserts`` (a new student) and ``reason`` when skipped."""
     stored = (distinct_rows(student).groupBy("student_id")
               .agg(F.max(F.when(email_fails(F.col("email")), 1).otherwise(0)).alias("_bad0"))
               .withColumn("_known", F.lit(True)))
@@ -67,7 +67,8 @@ def classify_changes(student: DataFrame, changes: DataFrame) -> DataFrame:
               .when(~known & (F.col("_insert_seq").isNull() | (F.col("change_seq") < F.col("_insert_seq"))),
                     F.lit("unknown student without a complete record"))
               .otherwise(F.lit(MSG_BAD_EMAIL)))
-    return ch.select(*changes.columns, known.alias("known"), accepted.alias("accepted"),
+    inserts = accepted & ~known & (F.col("change_seq") == F.col("_insert_seq"))
+    return ch.select(*changes.columns, known.alias("known"), accepted.alias("accepted"), inserts.alias("inserts"),
                      reason.alias("reason"))
 
 
@@ -90,9 +91,9 @@ def skipped_changes(t: Tables) -> DataFrame:
             .select("change_seq", "student_id", "reason"))
 
 
-def student_upsert(t: Tables) -> DataFrame:
-    """The student table after merging the change feed (one row per student)."""
-    ch = classify_changes(t.student, t.student_change).where("accepted")
+def student_upsert(t: Tables, changes: DataFrame | None = None) -> DataFrame:
+    """The student table after merging the change feed (one row per student); ``changes`` are classified already."""
+    ch = (classify_changes(t.student, t.student_change) if changes is None else changes).where("accepted")
     latest = ch.groupBy("student_id").agg(
         *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("change_seq"))).alias(f"_new_{f}")
           for f in FIELDS])
@@ -130,6 +131,20 @@ def student_versions(t: Tables) -> DataFrame:
     return versions.join(nxt, ["student_id", "version"], "left")
 
 
+def student_department_moves(t: Tables) -> DataFrame:
+    """Accepted changes that give a student another department, with the student's details before and after."""
+    ch = classify_changes(t.student, t.student_change).where("accepted")
+    ch = carry_forward(ch.select("student_id", "change_seq", "changed_at", "inserts", *FIELDS), ["student_id"], "change_seq",
+                       FIELDS, inclusive=False, suffix="_before", sized_by=t.student_change.select("student_id", "change_seq"))
+    base = distinct_rows(t.student, "student_id", *[F.col(c).alias(f"_{c}0") for c in FIELDS])
+    old = {c: F.coalesce(F.col(f"{c}_before"), F.col(f"_{c}0")) for c in FIELDS}
+    moved = ~F.col("inserts") & F.col("dept_id").isNotNull() & ~F.col("dept_id").eqNullSafe(old["dept_id"])
+    order = ["dept_id", *(c for c in FIELDS if c != "dept_id")]
+    return ch.join(base, "student_id", "left").where(moved).select(
+        "student_id", "change_seq", "changed_at", *[old[c].alias(f"old_{c}") for c in order],
+        *[F.coalesce(F.col(c), old[c]).alias(f"new_{c}") for c in order])
+
+
 def possible_duplicate_students(t: Tables) -> DataFrame:
     """Pairs of student ids with the same dob and the same trimmed, lower-cased names.
 

@@ -75,3 +75,17 @@ SELECT DISTINCT a.student_id, a.offering_id AS offering_a, b.offering_id AS offe
 FROM y a JOIN y b ON a.student_id = b.student_id AND a.semester_id = b.semester_id AND a.offering_id < b.offering_id
 WHERE {_CLASH}
 """
+
+
+def undersized_classrooms(t: Tables) -> DataFrame:
+    """Sections that may hold more students than their classroom has seats, with the number of seats missing."""
+    booked = t.course_offering.select("offering_id", "semester_id", "classroom", "max_capacity").join(t.classroom, "classroom")
+    short = F.col("max_capacity").cast("long") - F.col("seats")
+    return booked.where(short > 0).select("offering_id", "semester_id", "classroom", "max_capacity", "seats",
+                                          short.alias("seats_short"))
+
+
+UNDERSIZED_CLASSROOMS_SQL = """
+SELECT o.offering_id, o.semester_id, o.classroom, o.max_capacity, r.seats, o.max_capacity::BIGINT - r.seats AS seats_short
+FROM course_offering o JOIN classroom r ON o.classroom = r.classroom WHERE o.max_capacity > r.seats
+"""

@@ -116,7 +116,7 @@ class TableStore:
         return path
 
     def publish(self, batch_id: str, replace: dict[str, str] | None = None,
-                append: dict[str, str] | None = None, info: dict | None = None) -> None:
+                append: dict[str, str | list[str]] | None = None, info: dict | None = None) -> None:
         """Atomically make staged folders the new version of their tables.
 
         The record is one file, created only if no other has its number, so of two writers that
@@ -126,8 +126,8 @@ class TableStore:
         state = dict(head["state"])
         for name, path in (replace or {}).items():
             state[name] = [path]
-        for name, path in (append or {}).items():
-            state[name] = (state.get(name) or self.paths(name)) + [path]
+        for name, paths in (append or {}).items():
+            state[name] = (state.get(name) or self.paths(name)) + ([paths] if isinstance(paths, str) else paths)
         name, number = _numbered(batch_id)
         record = {"state": state, "info": info or {}, "done": {**head["done"], name: number}}
         fs, path = self._file(f"commits/{max(self._numbers(), default=0) + 1}.json")

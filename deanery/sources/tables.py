@@ -8,6 +8,8 @@ pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "student_change": _schema(("change_seq", L), ("student_id", S), ("first_name", S),
                               ("last_name", S), ("dept_id", S), ("email", S), ("phone", S),
                               ("address", S), ("changed_at", TS)),
+    "grade_posting": _schema(("posting_id", L), ("enrollment_id", S), ("grade", S), ("requested_at", TS),
+                             ("audit_id", L)),
+    "classroom": _schema(("classroom", S), ("seats", I)),
 }
 
 # Primary key of each stored table (its first column).
@@ -94,16 +99,18 @@ def conform(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
 class Tables:
     """Lazy, typed access to the tables under one folder: ``tables.enrollment``."""
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 read: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self._read = read or (lambda name: read_table(spark, root, name))
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -113,7 +120,7 @@ class Tables:
         """A copy that serves the given frames in place of the stored ones."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        return Tables(self.spark, self.root, merged, self._read)
 
 
 def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
 from deanery.plans import batches, enrollment, grades, purge
 from deanery.sources.store import TableStore, store_for
-from deanery.sources.tables import Tables
+from deanery.sources.tables import LOAD_ORDER, Tables, table_path
 
 from .conftest import assert_same, data_root
+from .models import GRADES, change_model, enroll_model
 
 
 def _rows(df):
@@ -137,3 +139,74 @@ def test_a_changed_input_gets_a_fresh_store(spark, tmp_path):
     spark.range(4).write.mode("append").parquet(str(tmp_path / "student.parquet"))
     assert store_for(spark, "job", str(tmp_path)).root != first
     assert store_for(spark, "job", str(tmp_path), follows=True).root != first
+
+
+def _day_model(t):
+    """The day's three feeds, one entry at a time: the tally of results, and (student, section, grade) of every enrollment."""
+    students = {r.student_id: r.asDict() for r in t.student.distinct().collect()}
+    before = set(students)
+    students, log, _ = change_model(students, [r.asDict() for r in t.student_change.collect()])
+    tally, sids = Counter(), {r.change_seq: r.student_id for r in t.student_change.collect()}
+    for seq, _, ok, _ in log:
+        tally["student_change", "skipped" if not ok else "updated" if sids[seq] in before else "inserted"] += 1
+        before |= {sids[seq]} if ok else set()
+    requests = [(r.request_seq, r.student_id, r.offering_id) for r in t.enroll_request.collect()]
+    stored = t.enrollment.distinct().collect()
+    answers = enroll_model(requests, students, {r.offering_id: r.max_capacity for r in t.course_offering.collect()},
+                           [(r.enrollment_id, r.student_id, r.offering_id) for r in stored])
+    tally.update(("enroll_request", answer) for answer in answers.values())
+    enrolled = {r.enrollment_id: [r.student_id, r.offering_id, r.grade] for r in stored}
+    enrolled |= {f"ENR{seq:012}": [s, o, None] for seq, s, o in requests if answers[seq].startswith("Success")}
+    for r in sorted(t.grade_request.collect(), key=lambda r: r.request_seq):
+        ok = r.grade is not None and r.grade.upper() in GRADES
+        result = ("Error: Enrollment record not found" if r.enrollment_id not in enrolled else
+                  f"Success: Grade updated to {r.grade}" if ok else "Error: Invalid grade provided")
+        tally["grade_request", result] += 1
+        if result.startswith("Success"):
+            enrolled[r.enrollment_id][2] = r.grade
+    return dict(tally), enrolled
+
+
+def test_registrar_day_equals_one_entry_at_a_time_and_survives_any_stop(spark, monkeypatch):
+    store = _store(spark, "sf0.001")
+    t = Tables(spark, store.source)
+    # Made-up feeds for the test: a change inserts a student, who is enrolled and graded on the same day.
+    change = ("change_seq", "student_id", "first_name", "last_name", "dept_id", "email")
+    offering = t.course_offering.where("max_capacity IS NULL").first().offering_id
+    feeds = {
+        "student_change": t.student_change.unionByName(spark.createDataFrame(
+            [(10**15, "NEW", "N", "M", "D", "n@x.y")], f"{change[0]} long, {' string, '.join(change[1:])} string"), allowMissingColumns=True),
+        "enroll_request": t.enroll_request.unionByName(spark.createDataFrame(
+            [(10**12 - 1, "NEW", offering)], "request_seq long, student_id string, offering_id string"), allowMissingColumns=True),
+        "grade_request": t.grade_request.unionByName(spark.createDataFrame(
+            [(10**15, "ENR999999999999", "a-")], "request_seq long, enrollment_id string, grade string"), allowMissingColumns=True)}
+    source = tempfile.mkdtemp(prefix="deanery-day-")
+    for name in LOAD_ORDER:
+        t[name].write.parquet(table_path(source, name))
+    for name, rows in feeds.items():
+        rows.write.parquet(table_path(source, name))
+    store, t = TableStore(spark, store.root, source), Tables(spark, source)
+    tally, enrolled = _day_model(t)
+    assert enrolled["ENR999999999999"] == ["NEW", offering, "a-"]
+
+    stage, steps = TableStore.stage, []
+    for stop_at in (1, 4, 7):
+        def stopping(self, *args, stop_at=stop_at, **kwargs):
+            steps.append(args[1])
+            if len(steps) == stop_at:
+                raise RuntimeError("stopped")
+            return stage(self, *args, **kwargs)
+        steps.clear()
+        with monkeypatch.context() as patched:
+            patched.setattr(TableStore, "stage", stopping)
+            with pytest.raises(RuntimeError):
+                batches.run_registrar_day(store, "day")
+        for name in ("student", "enrollment", "enrollment_audit"):
+            assert store.paths(name) == [table_path(source, name)]
+    for _ in range(2):
+        got = batches.run_registrar_day(store, "day")
+        assert {(r.feed, r.result): r.entries for r in got.collect()} == tally
+        assert {r.enrollment_id: [r.student_id, r.offering_id, r.grade] for r in store.read("enrollment").collect()} == enrolled
+        added = sum(n for (feed, result), n in tally.items() if feed != "student_change" and result.startswith("Success"))
+        log = store.read("enrollment_audit")
+        assert log.count() == log.select("audit_id").distinct().count() == t.enrollment_audit.count() + added

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from deanery.operators import ordering
 from deanery.operators.graph import connected_components
 from deanery.operators.ordering import dense_ids, ordered_positions, with_range_bucket
-from deanery.operators.scan import carry_forward
+from deanery.operators.scan import carry_forward, previous_values
 
 _SCHEMA = T.StructType([
     T.StructField("g", T.StringType()),
@@ -123,3 +123,14 @@ def test_components_on_a_long_chain(spark):
     want = {f"m{i:03d}": ("m001", n) for i in range(1, n + 1)}
     want.update({"x1": ("x1", 2), "x2": ("x1", 2)})
     assert got == want
+
+
+def test_previous_values_match_python_with_a_hot_group(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
+    rows = _rows()
+    got = previous_values(spark.createDataFrame(rows, _SCHEMA), ["g"], ["seq"], ["v"]).collect()
+    last, want = {}, {}
+    for g, seq, v in sorted(rows, key=lambda r: r[1]):
+        want[g, seq, v] = last.get(g)
+        last[g] = v
+    assert {(r.g, r.seq, r.v): r.v_before for r in got} == want and len(got) == len(rows)

@@ -165,3 +165,18 @@ def test_changes_edge_cases(spark, tables):
     assert merged["N1"].last_name == "M" and merged["N1"].email == "n@x.y"
     skipped = {r.change_seq for r in st.skipped_changes(t).collect()}
     assert skipped == {1, 4, 5, 7}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_department_moves_match_model(spark, folder):
+    t = Tables(spark, os.path.join(data_root(), folder))
+    rows, want = _student_dicts(t), {}
+    for change in sorted((r.asDict() for r in t.student_change.collect()), key=lambda c: c["change_seq"]):
+        before = rows.get(change["student_id"])
+        rows, _, _ = {**rows, **change_model({} if before is None else {change["student_id"]: before}, [change])[0]}, 0, 0
+        after = rows.get(change["student_id"])
+        if before is not None and before["dept_id"] != after["dept_id"]:
+            order = ["dept_id", "first_name", "last_name", "email", "phone", "address"]
+            want[change["change_seq"]] = (*(before[c] for c in order), *(after[c] for c in order))
+    got = {r.change_seq: tuple(r)[3:] for r in st.student_department_moves(t).collect()}
+    assert got == want and want
