@@ -21,7 +21,8 @@ from deanery.llm.common import documents
 #: How the published vocabulary splits a text into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 150_000
+#: How many words, and how many pieces of words, a Python worker remembers, at about 200 bytes each.
+REMEMBERED_WORDS, REMEMBERED = 500_000, 150_000
 AT_ONCE = 200
 
 
@@ -148,7 +149,7 @@ class TextEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise LookupError
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         ids = self[word] = self.by_pattern(" " + word)
         return ids
@@ -166,6 +167,24 @@ class TextEncoder(dict):
         return np.frombuffer(self.by_pattern(text), np.int32)
 
 
+class Decoder:
+    """Token ids to the bytes they stand for, gathered from one buffer of all tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.buffer = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def __call__(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.buffer[places + np.arange(len(places))].tobytes()
+
+
 def text_encoder(own: dict) -> TextEncoder:
     """The encoder of this Python worker for ``own["ranks"]``, built once and kept, with the words it remembers."""
     if "encoder" not in own:
@@ -192,9 +211,9 @@ def decoded(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
 
     @F.pandas_udf("binary")
     def raw(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: raw for raw, rank in ranks.items()}.__getitem__
+        decode = Decoder(ranks)
         for series in ids:
-            yield pd.Series([b"".join(map(token, row.tolist())) for row in series], dtype=object)
+            yield pd.Series(map(decode, series), dtype=object)
 
     return raw
 
@@ -208,14 +227,13 @@ def encoded_and_decoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value)
-        token = {rank: raw for raw, rank in shared.value["ranks"].items()}.__getitem__
+        decode = Decoder(shared.value["ranks"])
         for batch in batches:
             for some in (batch.slice(i, AT_ONCE) for i in range(0, len(batch), AT_ONCE)):
                 ids = [encoder.ids(text or "") for text in some["text"].to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                raw = [b"".join(map(token, row.tolist())) for row in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(raw, pa.binary())],
+                    [some["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(map(decode, ids), pa.binary())],
                     ["doc_id", "ids", "raw"])
 
     return docs.select("doc_id", "text").mapInArrow(both, "doc_id long, ids array<int>, raw binary")
