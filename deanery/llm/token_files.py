@@ -18,10 +18,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 #: A segment, one row of a file, ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 20
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 1000
 WORDS_AT_ONCE = 200
 #: How many words' ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 RANK_BITS = 512
 
 Level = dict[str, bytes]
@@ -103,19 +103,18 @@ class WordIds(dict):
         # The library writes the space byte as this letter.
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
-    def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not known yet. When too many are known, only those in ``words`` stay."""
-        new = [w for w in words - self.keys() if w and not w[0].isspace() and not w[-1].isspace()]
+        new = [w for w in words - self.keys() if w and w.strip() == w]
         if len(self) + len(new) > REMEMBERED:
             kept = {w: self[w] for w in words & self.keys()}
             self.clear()
             self.update(kept)
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            some = new[i:i + WORDS_AT_ONCE]
-            ids = self.whole(" " + " ".join(some))
+        groups = [new[i:i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)]
+        for some, ids in zip(groups, self.whole([" " + " ".join(some) for some in groups])):
             raw, at = ids.tobytes(), [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
             self.update((word, raw[a:b]) for word, a, b in zip(some, at[:-1], at[1:], strict=True))
 
@@ -124,11 +123,13 @@ class WordIds(dict):
         split = [text.split(" ") for text in texts]
         self.learn({word for words in split for word in words[1:]})
         out = []
-        for text, (first, *words) in zip(texts, split):
-            if words and first[-1:].isspace() or not all(map(self.__contains__, words)):
-                out.append(self.whole(text).tobytes())
-            else:
-                out.append(self.whole(first).tobytes() + b"".join(map(self.__getitem__, words)))
+        for text, words, ids in zip(texts, split, self.whole([words[0] for words in split])):
+            try:
+                if len(words) > 1 and words[0][-1:].isspace():
+                    raise KeyError(words[0])
+                out.append(b"".join([ids.tobytes(), *map(self.__getitem__, words[1:])]))
+            except KeyError:
+                out.append(self.whole([text])[0].tobytes())
         return out
 
 
