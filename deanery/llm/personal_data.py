@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deanery.llm.common import documents, settled
-from deanery.llm.spans import count_of, listed, matches
+from deanery.llm.spans import apart, count_of, listed, matches
 
 KINDS = ("email", "ip", "card", "phone")
 #: Leftmost matches of these are the base spans, if ``valid`` holds for them.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Looser forms: numbers written right beside other numbers, phones without a plus, spelled-out addresses.
@@ -65,18 +65,16 @@ def valid_matches(text: Column, kind: str) -> Column:
     return F.filter(matches(text, PATTERNS[kind]), lambda m: valid(kind, m["found"]))
 
 
-def tagged(spans: Column, kind: str, text: Column | None = None) -> Column:
-    """Spans with their kind; with ``text`` also with the vote of each labeler."""
+def tagged(spans: Column, kind: str, vote: bool = False) -> Column:
+    """Spans with their kind, and if asked with the vote of each labeler."""
 
     def one(m: Column) -> Column:
         fields = [F.lit(KINDS.index(kind)).alias("rank"), m["start"].alias("start"), m["end"].alias("end"),
                   F.lit(kind).alias("kind")]
-        if text is not None:
-            first = F.greatest(m["start"] - CONTEXT_CHARACTERS, F.lit(0))
-            before = F.substring(text, first + 1, m["start"] - first)
+        if vote:
             by_rule = m["found"].startswith("+") if kind == "phone" else valid(kind, m["found"])
-            fields += [vote.cast("int").alias(name) for name, vote in zip(VOTES, (
-                by_rule, F.rlike(m["found"], F.lit(GAZETTEER[kind])), F.rlike(before, F.lit(CONTEXT))))]
+            fields += [voted.cast("int").alias(name) for name, voted in zip(VOTES, (
+                by_rule, F.rlike(m["found"], F.lit(GAZETTEER[kind])), F.rlike(m["before"], F.lit(CONTEXT))))]
         return F.struct(*fields)
 
     return F.transform(spans, one)
@@ -135,9 +133,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*(tagged(valid_matches(text, k), k) for k in KINDS))
-    loose = F.concat(*(tagged(matches(text, pattern), k, text) for k, pattern in CANDIDATES.items()))
-    rows = settled(docs.select("doc_id", base.alias("base"), loose.alias("loose")).select("doc_id", "base", F.filter(
-        "loose", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))).alias("loose")))
+    loose = F.concat(*(tagged(matches(text, pattern, CONTEXT_CHARACTERS), k, vote=True) for k, pattern in CANDIDATES.items()))
+    rows = settled(docs.select("doc_id", base.alias("base"), loose.alias("loose")).select(
+        "doc_id", "base", apart(F.col("loose"), F.col("base")).alias("loose")))
     counts = rows.select(F.inline("loose")).groupBy("kind", *VOTES).count().collect()
     weights = train_classifier([(r["kind"], tuple(r[v] for v in VOTES), r["count"]) for r in counts])
 

@@ -23,6 +23,7 @@ BLOCKED_HOST_WORDS = {
 }
 #: Words that stand next to those in joined names, as in "bestonlinecasino".
 JOINED_WORDS = "best big buy cheap club discount easy fast free hot live lucky my new online order real royal shop site sites store top web win world"
+#: Filters go to every task up to this size; a longer list is joined instead.
 MAX_BITS = 1 << 26
 
 
@@ -32,7 +33,7 @@ class BloomCascade:
     The first filter holds the listed keys. Each further filter holds the keys of the other side that the
     one before lets through by mistake, until none is left. So the first filter that rejects a key tells
     its side. The false-positive rate follows the share of listed keys, which keeps the filters' size in
-    proportion to ``listed``. They go to every task, so a list that needs over ``MAX_BITS`` is refused.
+    proportion to ``listed``. They go to every task, so a list that needs over ``MAX_BITS`` does not ``fit`` and has none.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame) -> None:
@@ -41,10 +42,9 @@ class BloomCascade:
         n, others = inside.count(), outside.count()
         self.hashes = max(4, math.ceil(math.log2(max(others, 1) / max(n, 1) + 1)))
         self.levels: list[tuple[int, Column]] = []
-        while n:
-            bits = 64 * math.ceil((1.5 * self.hashes * n + 64) / 64)
-            if bits > MAX_BITS:
-                raise ValueError(f"{n} keys need a filter of {bits} bits; at most {MAX_BITS} are sent to every task")
+        self.fits = self.bits_for(n) <= MAX_BITS
+        while n and self.fits:
+            bits = self.bits_for(n)
             level = len(self.levels)
             places = inside.select(F.explode(F.array(*self.places(F.col("key"), level, bits))).alias("at"))
             words = {r["word"]: r["bits"] for r in places.groupBy(F.expr("at DIV 64").alias("word")).agg(
@@ -54,6 +54,9 @@ class BloomCascade:
             inside, outside = settled(outside.where(self.passes(F.col("key"), level))), inside
             n = inside.count()
 
+    def bits_for(self, n: int) -> int:
+        return 64 * math.ceil((1.5 * self.hashes * n + 64) / 64)
+
     def places(self, key: Column, level: int, bits: int) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(bits)) for i in range(self.hashes)]
 
@@ -106,9 +109,12 @@ def judge(pages: DataFrame, block: tuple[str, ...], allow: tuple[str, ...], bloc
     hosts = BloomCascade(blocked_hosts, pages.select(F.col("host").alias("key")))
     fitting = F.filter(keys, lambda k: blocked.holds(k) | allowed.holds(k))
     longest = F.array_max(F.transform(fitting, lambda k: F.struct(F.length(k).alias("length"), k.alias("key"))))["key"]
-    found = pages.withColumn("rule", longest)
-    listed = F.when(F.col("rule").isNotNull(), blocked.holds(F.col("rule"))).otherwise(hosts.holds(F.col("host")))
-    return found.withColumn("verdict", F.when(listed, "block").otherwise("allow"))
+    found, listed = pages.withColumn("rule", longest), hosts.holds(F.col("host"))
+    if not hosts.fits:
+        known = blocked_hosts.select(F.col("key").alias("_key"), F.lit(True).alias("_listed")).distinct()
+        found, listed = found.join(known, F.col("host") == F.col("_key"), "left"), F.col("_listed").isNotNull()
+    listed = F.when(F.col("rule").isNotNull(), blocked.holds(F.col("rule"))).otherwise(listed)
+    return found.select(*pages.columns, "rule", F.when(listed, "block").otherwise("allow").alias("verdict"))
 
 
 def has_blocked_word(host: Column) -> Column:
@@ -117,7 +123,7 @@ def has_blocked_word(host: Column) -> Column:
     A part with any other letters does not count, so "uploads" and "alphabets" are no hits.
     """
     words = "|".join(" ".join(BLOCKED_HOST_WORDS.values()).split())
-    beside = rf"(?:{words}|{'|'.join(JOINED_WORDS.split())}|[0-9]+){{0,4}}"
+    beside = rf"(?:{words}|{'|'.join(JOINED_WORDS.split())}|[0-9]++){{0,4}}"
     return F.rlike(host, F.lit(rf"(?:^|[.-]){beside}(?:{words}){beside}(?:[.-]|$)"))
 
 

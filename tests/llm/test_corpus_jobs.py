@@ -175,13 +175,40 @@ def test_personal_spans(spark, empty):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(rows).collect()}
     base = {i: [(s["kind"], s["start"], s["end"]) for s in r["base"]] for i, r in found.items()}
-    assert base == {0: [("email", 5, 24)], 1: [("ip", 0, 7)], 2: [("card", 5, 24)] if base[2] else [], 3: [("phone", 0, 17)],
+    assert base == {0: [("email", 5, 24)], 1: [("ip", 0, 7)], 2: [("card", 5, 24)], 3: [("phone", 0, 17)],
                     4: [], 5: [], 6: [], 7: [], 8: [("email", 3, 9)]}
     assert {s["kind"] for s in found[4]["spans"]} == {"card", "phone"}
     assert found[5]["spans"] == []
     assert personal_data.find_personal_data(empty.select("doc_id", "text")).count() == 0
 
 
+def test_texts_with_very_many_matches(spark):
+    """Counts that follow from how the texts are made; each is a single row."""
+    texts = ["12 34 " * 500_000, " ".join(f"+1 (212) 555-{i % 10000:04}" for i in range(20_000)),
+             "x a@b.org 1.2.3.4 " * 30_000, "secret=abcdef, " * 20_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["base"] for r in personal_data.find_personal_data(rows).collect()}
+    assert [len(found[i]) for i in range(4)] == [0, 20_000, 60_000, 0]
+    assert [(s["start"], s["end"]) for s in found[2] if s["kind"] == "ip"] == [(18 * i + 10, 18 * i + 17) for i in range(30_000)]
+    secrets = {r["doc"]["doc_id"]: r["spans"] for r in secret_scan.find_secrets(rows).collect()}
+    assert [(s["start"], s["end"]) for s in secrets[3]] == [(15 * i, 15 * i + 13) for i in range(20_000)]
+
+
+def test_long_and_repetitive_hosts(spark):
+    hosts = ["1" * 10_000, "ad1" * 3000, "bet." * 2500 + "x", "a-" * 5000, "9" * 300 + "casino"]
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert [r[0] for r in rows.select(url_rules.has_blocked_word(rows.host)).collect()] == [False, False, True, False, True]
+
+
+def test_a_host_list_too_long_for_filters_is_joined(spark, monkeypatch):
+    pages = spark.createDataFrame([("a.b", ""), ("c.d", "/"), ("x.net", "/"), ("", "")], "host string, path string")
+    listed = spark.createDataFrame([("a.b",), ("a.b",), ("x.net",), ("other",)], "key string")
+    want = sorted(url_rules.judge(pages, ("y/",), ("net/",), listed).collect())
+    monkeypatch.setattr(url_rules, "MAX_BITS", 100)
+    monkeypatch.setattr(url_rules.BloomCascade, "bits_for", lambda self, n: 64 if n < 2 else 128)
+    assert sorted(url_rules.judge(pages, ("y/",), ("net/",), listed).collect()) == want
+
+
 def test_url_verdicts_equal_plain_rules(spark):
     urls = ["http://A.net/x", "https://b.example.net/en/1?q", "https://example.net/en", "http://example.com/de/", "ftp://x.org/fr/a/b",
             "http://notexample.com/de/", "no scheme", None, "http://x.net", "http://", "http://free-bets.example.org/en/", "http://net/a"]
@@ -258,6 +285,11 @@ def test_best_fit_prefers_the_tightest_compatible_bin():
     assert placed[4] == (2, 0)
 
 
+def test_a_bin_takes_as_many_pieces_of_a_source_as_it_has_slots():
+    # The source has three slots, so its fourth piece opens a new bin although there is space.
+    assert packing.best_fit([(1, 7, 1 << i) for i in range(4)] + [(1, 0, 1 << 9)], 10) == [(0, 0), (0, 1), (0, 2), (1, 0), (0, 3)]
+
+
 BYTES = {bytes([b]): b for b in range(256)}
 
 
@@ -281,6 +313,12 @@ def test_packing_splits_long_text_without_spaces(spark):
     assert [len(r["ids"]) for r in placed] == [400, 400, 400, 300]
 
 
+def test_packing_texts_of_white_space():
+    encoder, own = packing.Encoder(BYTES), byte_bpe.TextEncoder(BYTES)
+    for text in (" " * 1_000_000, "a" + "\n " * 200_000 + "b", " " * 2000, "a b", ""):
+        assert encoder.ids(text).tolist() == own.ids(text).tolist()
+
+
 def test_packed_pieces_hold_the_texts(spark, docs):
     rows = docs.where("doc_id != 3").selectExpr("doc_id", "source", "doc_id AS cluster", "text")
     texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
