@@ -20,7 +20,8 @@ def restricted_delete(enrollment: DataFrame, attendance: DataFrame, keys: DataFr
     """enrollment_id, result ('deleted', 'blocked' or 'not_found') for each key to delete."""
     keys = keys.select("enrollment_id").distinct()
     stored = enrollment.select("enrollment_id").distinct().withColumn("_stored", F.lit(True))
-    children = attendance.select("enrollment_id").distinct().withColumn("_child", F.lit(True))
+    children = (attendance.select("enrollment_id").join(keys, "enrollment_id", "left_semi").distinct()
+                .withColumn("_child", F.lit(True)))
     looked = keys.join(stored, "enrollment_id", "left").join(children, "enrollment_id", "left")
     result = (F.when(F.col("_stored").isNull(), F.lit("not_found"))
               .when(F.col("_child").isNotNull(), F.lit("blocked"))

@@ -193,14 +193,47 @@ def check_length(t: Tables) -> DataFrame:
     return _union(out)
 
 
-ALL_CHECKS = [check_not_null, check_primary_key, check_unique, check_unique_composite,
-              check_foreign_key, check_positive_credits, check_date_order, check_grade_domain,
-              check_enum, check_length]
+def _row_rules(table: str) -> list[tuple[str, Column, Column, bool]]:
+    """The rules of a table that each row keeps or breaks by itself: name, condition of a breach, value, and whether
+    identical repeats of a row count again."""
+    def size(c: str) -> Column:
+        return F.octet_length(c) if c in BYTE_LIMITED else F.char_length(c)
+
+    rules = [(f"not_null:{c}", F.col(c).isNull(), F.lit(None), False) for c in REQUIRED[table]]
+    rules += [(f"length:{c}", size(c) > n, size(c), False) for c, n in LENGTH_LIMITS.get(table, {}).items()]
+    if table == "course":
+        rules.append(("credits_positive", F.col("credits") <= 0, F.col("credits"), True))
+    if table == "semester":
+        dates = F.concat(F.col("start_date").cast("string"), F.lit("/"), F.col("end_date").cast("string"))
+        rules.append(("date_check", F.col("end_date") <= F.col("start_date"), dates, True))
+    if table == "enrollment":
+        rules.append(("valid_grade", ~F.upper("grade").isin(GRADES), F.col("grade"), False))
+    if table == "attendance":
+        known = F.lower(F.trim("status")).isin([s.lower() for s in MARK_STATUSES])
+        rules.append(("enum:status", F.col("status").isNull() | ~known, F.col("status"), True))
+    return rules
+
+
+def row_violations(t: Tables, table: str) -> DataFrame:
+    """Every breach of a table's row rules, found in one scan: each row yields an array of the rules that it breaks."""
+    rules = _row_rules(table)
+    broken = F.array_compact(F.array(*[
+        F.when(bad, F.struct(F.lit(name).alias("rule"), value.cast("string").alias("value"), F.lit(again).alias("again")))
+        for name, bad, value, again in rules]))
+    bad_rows = t[table].where(reduce(lambda a, b: a | b, [F.coalesce(bad, F.lit(False)) for _, bad, _, _ in rules]))
+    bad_rows = bad_rows.groupBy(*bad_rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    hits = F.flatten(F.transform(broken, lambda hit: F.array_repeat(hit, F.when(hit["again"], F.col("_n")).otherwise(1))))
+    found = bad_rows.select(F.col(PRIMARY_KEYS[table]).alias("_key"), F.explode(hits).alias("_hit"))
+    return _violations(found, table, F.col("_hit.rule"), F.col("_key"), F.col("_hit.value"))
 
 
 def quality_scan(t: Tables) -> DataFrame:
-    """Every rule over every stored table, with a severity per violation."""
-    rows = _union([check(t) for check in ALL_CHECKS])
+    """Every rule over every stored table, with a severity per violation.
+
+    Rules about single rows share one scan per table; those about keys compare rows and need their own.
+    """
+    rows = _union([*(row_violations(t, table) for table in REQUIRED), check_primary_key(t), check_unique(t),
+                   check_unique_composite(t), check_foreign_key(t)])
     severity = F.when(F.col("rule").isin(list(WARNING_RULES)), F.lit("warning")).otherwise(F.lit("error"))
     return rows.withColumn("severity", severity)
 

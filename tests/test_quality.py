@@ -57,6 +57,17 @@ def test_planted_faults_are_found(spark, tables):
     assert got == {("length:email", "101"), ("length:address", "70000")}
 
 
+def test_repeated_rows_count_as_the_single_checks_say(spark, tables):
+    # Made-up rows for the test: repeats of a row count again for credits and marks, once for missing values.
+    courses = frame(spark, "course", [("C1", None, "D", 0, None)] * 3)
+    marks = frame(spark, "attendance", [(1, "E", None, "away", None)] * 2 + [(2, "E", None, None, None)])
+    t = tables.with_tables(course=courses, attendance=marks)
+    for table, checks in (("course", (q.check_not_null, q.check_length, q.check_positive_credits)),
+                          ("attendance", (q.check_not_null, q.check_enum))):
+        want = sorted(str(tuple(r)) for check in checks for r in check(t).where(f"table_name = '{table}'").collect())
+        assert sorted(str(tuple(r)) for r in q.row_violations(t, table).collect()) == want
+
+
 def test_defaults_fill_only_omitted_columns(spark):
     rows = spark.createDataFrame([(1, None)], "request_seq long, status string")
     assert q.apply_defaults(rows, "enrollment").collect()[0].status is None
