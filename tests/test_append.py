@@ -94,7 +94,10 @@ def test_given_extracts(spark, folder):
 def test_random_conflicts_and_a_stopped_run(spark, tmp_path, monkeypatch):
     # Made-up lines for the test: few ids and pairs, so that most lines conflict with several others.
     draw = random.Random(5)
-    pick = lambda *values: draw.choice(values)
+
+    def pick(*values):
+        return draw.choice(values)
+
     sections = [(i, pick(None, *"abcdefgh"), pick(*"CDE", "x"), pick(*"TU"), pick(*"FG"), None, None,
                  pick(None, "5", " 7 ", "-1", "", "forty", "2147483648", "2147483647", "1.0")) for i in range(40)]
     enrollments = [(i, pick(None, *map(str, range(60))), f"S{draw.randrange(9)}", pick(*"abcdefghz"),

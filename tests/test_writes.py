@@ -173,7 +173,7 @@ def test_department_moves_match_model(spark, folder):
     rows, want = _student_dicts(t), {}
     for change in sorted((r.asDict() for r in t.student_change.collect()), key=lambda c: c["change_seq"]):
         before = rows.get(change["student_id"])
-        rows, _, _ = {**rows, **change_model({} if before is None else {change["student_id"]: before}, [change])[0]}, 0, 0
+        rows |= change_model({} if before is None else {change["student_id"]: before}, [change])[0]
         after = rows.get(change["student_id"])
         if before is not None and before["dept_id"] != after["dept_id"]:
             order = ["dept_id", "first_name", "last_name", "email", "phone", "address"]
