@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deanery.functions.rules import grade_points
+from deanery.operators.ordering import dense_ids
 from deanery.plans.common import accepted_marks, distinct_rows, mark_counts, section_seats
 from deanery.sources.tables import Tables
 
 AS_OF = "2025-10-15"
 SPLIT = "2024-08-01"
-#: How many similar courses each taken course speaks for.
+#: How many similar courses each taken course speaks for: the k of the nearest-neighbour model.
 NEIGHBOURS = 50
 
 FEATURES = ["marks", "absent_share", "late_share", "early_marks", "early_absent_share",
@@ -127,14 +128,16 @@ def grade_prediction(t: Tables, as_of: str = AS_OF, split: str = SPLIT) -> DataF
         "enrollment_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(4.0)).alias("predicted_points"))
 
 
-def recommend(taken: DataFrame, students: DataFrame, courses: DataFrame, k: int) -> DataFrame:
+def recommend(taken: DataFrame, students: DataFrame, courses: DataFrame, k: int,
+              neighbours: int = NEIGHBOURS) -> DataFrame:
     """student_id, rank, course_id, score: the ``k`` best untaken ``courses`` for each of ``students``.
 
     ``taken`` holds distinct (student_id, course_id). Two courses are as near as the cosine between the
     sets of students who took them, and a course scores the sum over the courses the student has taken,
-    each speaking for its ``NEIGHBOURS`` nearest. Pairs are formed per student and summed before the
-    shuffle, so they are bounded by the catalogue, not by how often courses are taken. The most taken
-    courses follow with score 0, so every student gets ``k`` courses while untaken ones exist.
+    each speaking for its ``neighbours`` nearest. Pairs are formed per student and summed before the
+    shuffle, so they are bounded by the catalogue, not by how often courses are taken. Students with
+    fewer than ``k`` scored courses get the most taken courses they lack, with score 0, so everyone
+    gets ``k`` courses while untaken ones exist.
     """
     takers = courses.join(taken.groupBy("course_id").count(), "course_id", "left").select(
         "course_id", F.coalesce("count", F.lit(0)).alias("takers"))
@@ -144,21 +147,26 @@ def recommend(taken: DataFrame, students: DataFrame, courses: DataFrame, k: int)
              .groupBy("course_id", "other").agg(
                  (F.count("*") / F.sqrt(F.first("takers") * F.first("other_takers").cast("double"))).alias("near")))
     nearest = Window.partitionBy("course_id").orderBy(F.desc("near"), "other")
-    pairs = pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= NEIGHBOURS).drop("_n")
+    pairs = pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= neighbours).drop("_n")
     near = (taken.join(pairs, "course_id").groupBy("student_id", F.col("other").alias("course_id"))
             .agg(F.sum("near").alias("score")).join(taken, ["student_id", "course_id"], "left_anti")
-            .join(students, "student_id", "left_semi"))
-    # One row: the catalogue, most taken first. A student who took n courses needs its first n + k at most.
-    popular = takers.agg(F.transform(F.array_sort(F.collect_list(F.struct((-F.col("takers")).alias("n"), "course_id"))),
-                                     lambda c: c["course_id"]).alias("popular"))
-    own = students.join(taken.groupBy("student_id").agg(F.collect_set("course_id").alias("own")), "student_id", "left") \
-        .withColumn("own", F.coalesce("own", F.array().cast("array<string>")))
-    common = own.crossJoin(F.broadcast(popular)).select("student_id", F.explode(F.slice(F.array_except(
-        F.slice("popular", F.lit(1), F.size("own") + k), "own"), 1, k)).alias("course_id"), F.lit(0.0).alias("score"))
+            .join(students, "student_id", "left_semi").join(takers, "course_id"))
     best = Window.partitionBy("student_id").orderBy(F.desc("score"), F.desc("takers"), "course_id")
-    return (near.unionByName(common).groupBy("student_id", "course_id").agg(F.max("score").alias("score"))
-            .join(takers, "course_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("student_id", "rank", "course_id", "score"))
+    scored = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    # A student who took n courses finds k others among the n + k most taken ones.
+    short = (students.join(taken.groupBy("student_id").agg(F.count("*").alias("own")), "student_id", "left")
+             .join(scored.groupBy("student_id").agg(F.count("*").alias("scored")), "student_id", "left")
+             .where(F.coalesce("scored", F.lit(0)) < k)
+             .select("student_id", F.coalesce("scored", F.lit(0)).alias("scored"),
+                     F.explode(F.sequence(F.lit(1), F.coalesce("own", F.lit(0)) + F.coalesce("scored", F.lit(0)) + k))
+                     .alias("place")))
+    by_demand = dense_ids(takers.withColumn("_rare", -F.col("takers")), ["_rare", "course_id"], "place")
+    found = ["student_id", "course_id"]
+    fill = (short.join(by_demand, "place").join(taken, found, "left_anti").join(scored.select(*found), found, "left_anti")
+            .withColumn("rank", F.col("scored") + F.row_number().over(Window.partitionBy("student_id").orderBy("place")))
+            .where(F.col("rank") <= k))
+    return scored.select("student_id", "rank", "course_id", "score").unionByName(
+        fill.select("student_id", F.col("rank").cast("int").alias("rank"), "course_id", F.lit(0.0).alias("score")))
 
 
 def courses_taken(t: Tables) -> DataFrame:

@@ -6,10 +6,10 @@ accepted (enrollment, day) keys as state: each micro-batch keeps its first
 valid arrival per key, drops keys accepted earlier, appends the new marks
 and folds their counts into the per-day table, which has one row per date.
 
-Audit rows are at most 20 days late relative to the newest action seen, so
-the hourly activity is a native windowed aggregation with a 21-day
-watermark: Spark keeps the window state in its checkpoint and drops it once
-no late row can reach it any more.
+Audit rows may be late by any time, too. Each micro-batch appends its own
+counts per account, hour and action to the activity table, under the commit
+that marks the micro-batch as done; readers add them up. So what a
+micro-batch writes follows its own size, and no row is ever too late.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ DAILY = T.StructType([T.StructField("date", T.DateType())] +
                      [T.StructField(c, T.LongType()) for c in ("marks", "present", "late", "absent")])
 HOURLY = T.StructType([T.StructField("changed_by", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
                        T.StructField("action_type", T.StringType()), T.StructField("entries", T.LongType())])
-AUDIT_LATENESS = "21 days"
+HOUR_KEYS = ["changed_by", "hour", "action_type"]
 
 
 def process_marks(store: TableStore, batch: DataFrame, commit_id: str) -> None:
@@ -75,29 +75,21 @@ def daily_counts(store: TableStore) -> DataFrame:
 
 
 def process_hourly(store: TableStore, batch: DataFrame, commit_id: str) -> None:
-    """Upsert the updated hourly windows of one micro-batch into the activity table."""
-    update = batch.select("changed_by", "hour", "action_type",
-                          F.col("count").alias("entries"))
-    keys = ["changed_by", "hour", "action_type"]
-    if store.has("hourly_activity"):
-        old = store.read("hourly_activity", HOURLY)
-        kept = old.join(update.select(*keys), [old[k].eqNullSafe(update[k]) for k in keys], "left_anti")
-        update = kept.unionByName(update)
-    path = store.stage(commit_id, "hourly_activity", update)
-    store.publish(commit_id, replace={"hourly_activity": path})
+    """Append one micro-batch's number of audit rows per account, hour and action."""
+    counts = (batch.select("changed_by", hour_start(F.col("action_date")).alias("hour"), "action_type")
+              .groupBy(*HOUR_KEYS).agg(F.count("*").alias("entries")))
+    store.publish(commit_id, append={"hourly_activity": store.stage(commit_id, "hourly_activity", counts)})
 
 
 def start_audit_activity_stream(store: TableStore, audit_path: str, once: bool = True,
                                 max_files_per_trigger: int | None = None):
     stream = read_stream(store.spark, audit_path, SCHEMAS["enrollment_audit"], max_files_per_trigger)
-    # Watermarks need zoned timestamps: read the zone-less action time as UTC, which keeps
-    # hour windows aligned with its own hours whatever the session time zone is.
-    events = stream.withColumn("_event", F.timestamp_seconds(F.unix_timestamp("action_date")))
-    hourly = (events.withWatermark("_event", AUDIT_LATENESS)
-              .groupBy("changed_by", F.window("_event", "1 hour"), "action_type")
-              .agg(F.count(F.lit(1)).alias("count"), F.min(hour_start(F.col("action_date"))).alias("hour")))
-    return run_stream(hourly, store, lambda b, cid: process_hourly(store, b, cid), "audit_activity",
-                      output_mode="update")
+    return run_stream(stream, store, lambda b, cid: process_hourly(store, b, cid), "audit_activity", once)
+
+
+def hourly_activity(store: TableStore) -> DataFrame:
+    """Audit rows so far per account, hour and action."""
+    return store.read("hourly_activity", HOURLY).groupBy(*HOUR_KEYS).agg(F.sum("entries").alias("entries"))
 
 
 # -- jobs over a source folder --------------------------------------------
@@ -113,7 +105,7 @@ def audit_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the folder's audit log to the end; entries per account, hour and action."""
     store = store_for(spark, "audit_activity_stream", folder, follows=True)
     start_audit_activity_stream(store, table_path(folder, "enrollment_audit"))
-    return store.read("hourly_activity", HOURLY)
+    return hourly_activity(store)
 
 
 AUDIT_ACTIVITY_HOURLY_SQL = """

@@ -8,11 +8,12 @@ forward instead of being recounted from the enrollment table. Admitted enrollmen
 INSERT audit rows, the decisions and the new seat table are published
 together per micro-batch.
 
-Grade requests may arrive out of order; the grade state keeps, per
-enrollment, the grade of the successful request with the largest
-request_seq, so an older request arriving late never overwrites a newer one.
-The grades are merged into the enrollment table once the stream has read all
-there is, so a micro-batch does not rewrite that table.
+Grade requests may arrive out of order. Each micro-batch appends the grades
+it sets, with their request_seq, to the grade table; of an enrollment's
+grades, the one with the largest request_seq counts, so an older request
+arriving late never overwrites a newer one. What a micro-batch writes thus
+follows its own size. The grades are merged into the enrollment table once
+the stream has read all there is.
 """
 
 from __future__ import annotations
@@ -121,21 +122,13 @@ def process_grade_batch(store: TableStore, batch: DataFrame, commit_id: str, aud
     enrollment = store.read("enrollment")
     decided_path = store.stage(commit_id, "grade_outcomes", decide_grades(batch, enrollment))
     decided = spark.read.schema(GRADE_RESULT).parquet(decided_path)
-    batch_latest = latest_grades(decided)
-    old = store.read("grades", GRADES) if store.has("grades") else spark.createDataFrame([], GRADES)
-    merged = (old.alias("o").join(batch_latest.alias("n"), "enrollment_id", "full")
-              .select("enrollment_id",
-                      F.when(F.col("o.grade_seq").isNull() | (F.col("n.grade_seq") > F.col("o.grade_seq")),
-                             F.col("n.new_grade")).otherwise(F.col("o.new_grade")).alias("new_grade"),
-                      F.greatest("o.grade_seq", "n.grade_seq").alias("grade_seq")))
-    grades_path = store.stage(commit_id, "grades", merged)
+    grades_path = store.stage(commit_id, "grades", latest_grades(decided))
     ids = distinct_rows(enrollment, "enrollment_id", "student_id", "offering_id")
     changed = successful(decided).select("request_seq", "enrollment_id").join(ids, "enrollment_id")
     start = _audit_start(store)
     audit_path = store.stage(commit_id, "enrollment_audit",
                              audit_rows(changed, "UPDATE", "request_seq", start, audit_time, actor))
-    store.publish(commit_id, replace={"grades": grades_path},
-                  append={"enrollment_audit": audit_path, "grade_outcomes": decided_path},
+    store.publish(commit_id, append={"grades": grades_path, "enrollment_audit": audit_path, "grade_outcomes": decided_path},
                   info={"max_audit_id": _published_max(audit_path, store, start)})
 
 
@@ -166,7 +159,9 @@ def graded_enrollment(store: TableStore) -> DataFrame:
     base = distinct_rows(store.read("enrollment").select(*ENROLLMENT_COLUMNS))
     if not store.has("grades"):
         return base
-    return overlay_grades(base, store.read("grades", GRADES))
+    latest = store.read("grades", GRADES).groupBy("enrollment_id").agg(
+        F.max_by("new_grade", "grade_seq").alias("new_grade"), F.max("grade_seq").alias("grade_seq"))
+    return overlay_grades(base, latest)
 
 
 # -- jobs over a source folder --------------------------------------------

@@ -93,7 +93,36 @@ def test_audit_activity_stream_matches_batch(spark):
     t, store, landing, files = _setup(spark, "enrollment_audit", "audit_id", 3)
     _land(files, landing, 3)
     activity.start_audit_activity_stream(store, landing, max_files_per_trigger=1)
-    got = _rows(store.read("hourly_activity", activity.HOURLY))
+    got = _rows(activity.hourly_activity(store))
     hourly = (t.enrollment_audit.groupBy("changed_by", F.date_trunc("hour", "action_date").alias("hour"),
                                          "action_type").agg(F.count(F.lit(1)).alias("entries")))
     assert got == _rows(hourly)
+
+
+def test_very_late_audit_rows_count(spark, tmp_path):
+    rows = [(1, "2025-03-01 10:15:00"), (2, "2025-06-01 08:00:00"), (3, "2025-03-01 10:59:59"), (4, None)]
+    table = spark.createDataFrame(rows, "audit_id long, at string").selectExpr(
+        "audit_id", "CAST(at AS timestamp_ntz) AS action_date", "'clerk' AS changed_by", "'INSERT' AS action_type")
+    store = TableStore(spark, str(tmp_path))
+    for i in (1, 2, 3, 4):
+        activity.process_hourly(store, table.where(f"audit_id = {i}"), f"audit_activity@{i}")
+    assert sorted((str(r["hour"]), r["entries"]) for r in activity.hourly_activity(store).collect()) == [
+        ("2025-03-01 10:00:00", 2), ("2025-06-01 08:00:00", 1), ("None", 1)]
+
+
+def test_a_grade_batch_writes_only_its_own_grades(spark, tmp_path):
+    """Grades arrive out of order; the newest request counts, and a second batch adds one row to the grade table."""
+    source = os.path.join(data_root(), "sf0.001")
+    ids = [r[0] for r in Tables(spark, source).enrollment.select("enrollment_id").distinct().orderBy("enrollment_id").limit(50).collect()]
+    store = TableStore(spark, str(tmp_path), source)
+
+    def requested(rows):
+        return spark.createDataFrame(rows, "request_seq long, enrollment_id string, grade string")
+
+    requests.process_grade_batch(store, requested([(100 + i, e, "B") for i, e in enumerate(ids)]), "grades@0")
+    requests.process_grade_batch(store, requested([(5, ids[0], "F")]), "grades@1")
+    requests.process_grade_batch(store, requested([(500, ids[1], "A")]), "grades@2")
+    parts = [spark.read.parquet(p).count() for p in store.paths("grades")]
+    assert parts == [50, 1, 1]
+    graded = {r["enrollment_id"]: r["grade"] for r in requests.graded_enrollment(store).collect()}
+    assert [graded[e] for e in ids[:3]] == ["B", "A", "B"]
