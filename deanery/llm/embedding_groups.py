@@ -16,11 +16,12 @@ from deanery.llm.tiles import tile_pairs
 MIN_COSINE = 0.98
 FIT_ROWS = 20_000
 ROTATION_ROUNDS = 30
-CODE_BITS, TABLES = 64, 8
+KEY_BITS = 8, 24
+MISSED = 0.001
 TILE_ROWS = 2048
 
 
-def learn_rotation(x: np.ndarray, bits: int = CODE_BITS, rounds: int = ROTATION_ROUNDS, seed: int = 1) -> np.ndarray:
+def learn_rotation(x: np.ndarray, bits: int, rounds: int = ROTATION_ROUNDS, seed: int = 1) -> np.ndarray:
     """The matrix whose signs of ``x @ matrix`` are balanced binary codes of ``bits`` bits.
 
     Principal axes are rotated so that the rotated values lie close to their signs, by turns fitting
@@ -45,15 +46,27 @@ def _unit(vectors: pd.Series) -> np.ndarray:
         x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True)
 
 
-def binary_codes(classes: DataFrame, rotation: dict[int, np.ndarray]) -> DataFrame:
-    """``classes`` with ``code``, the 64 signs of the rotated vector as a long."""
+def table_keys(rows: int, min_cosine: float = MIN_COSINE) -> tuple[int, int]:
+    """(bits of a key, number of tables) for an index of ``rows`` vectors.
 
-    @F.pandas_udf("long")
+    Keys grow by a bit whenever the rows double, within the bounds ``KEY_BITS``, so buckets keep their
+    size. A longer key survives a changed sign less often, so there are as many tables as it takes for a
+    pair at ``min_cosine`` to share no key with a probability of ``MISSED`` at most.
+    """
+    bits = int(np.clip(np.ceil(np.log2(max(1, rows) / TILE_ROWS * 2)), *KEY_BITS))
+    same = (1 - np.arccos(min(min_cosine, 0.9999)) / np.pi) ** bits
+    return bits, int(np.ceil(np.log(MISSED) / np.log(1 - same)))
+
+
+def binary_codes(classes: DataFrame, rotation: dict[int, np.ndarray], tables: int) -> DataFrame:
+    """``classes`` with ``code``: the signs of the rotated vector, cut into one integer key per table."""
+
+    @F.pandas_udf("array<int>")
     def code(vectors: pd.Series) -> pd.Series:
-        out = np.zeros(len(vectors), np.int64)
+        out = np.empty(len(vectors), object)
         for size, at in vectors.groupby(vectors.map(len)).groups.items():
-            signs = _unit(vectors[at]) @ rotation[size] >= 0
-            out[vectors.index.get_indexer(at)] = np.packbits(signs, axis=1, bitorder="little").view(np.int64)[:, 0]
+            signs = (_unit(vectors[at]) @ rotation[size] >= 0).reshape(len(at), tables, -1)
+            out[vectors.index.get_indexer(at)] = list((signs @ (1 << np.arange(signs.shape[2]))).astype(np.int32))
         return pd.Series(out)
 
     return classes.withColumn("code", code("embedding"))
@@ -74,7 +87,7 @@ def reranked(min_cosine: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
             first, second = (same, same) if alone else (same[same["in_a"]], same[~same["in_a"]])
             if not len(first) or not len(second):
                 continue
-            codes = [t["code"].to_numpy().view(np.uint8).reshape(-1, TABLES) for t in (first, second)]
+            codes = [np.stack(t["code"].to_list()) for t in (first, second)]
             met = codes[0][:, None, table] == codes[1][None, :, table]
             for earlier in range(table):
                 met &= codes[0][:, None, earlier] != codes[1][None, :, earlier]
@@ -100,7 +113,7 @@ def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, embedding, label).
 
     Vectors with equal labels link at a cosine of ``min_cosine`` or more. Equal vectors are compared as
-    one class. A row links with nothing, and is its own component, if its label or vec_id is missing,
+    one class. Different vectors that share a vec_id are told apart; each has its own links. A row links with nothing, and is its own component, if its label or vec_id is missing,
     or its vector is missing, empty, zero, or has missing or non-finite components. The rotation is
     fitted on up to ``FIT_ROWS`` vectors per number of dimensions, taken by hash order; every vector is
     indexed.
@@ -110,25 +123,26 @@ def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         AND exists(embedding, x -> x != 0)""")
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     classes = settled(rows.where("usable").groupBy("label", "embedding")
-                      .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-                      .withColumn("size", F.size("embedding")))
+                      .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+                      .withColumn("node", F.monotonically_increasing_id()).withColumn("size", F.size("embedding")))
+    width, tables = table_keys(classes.count(), min_cosine)
     rotation = {}
     for size in [r[0] for r in classes.select("size").distinct().collect()]:
-        sample = classes.where(F.col("size") == size).orderBy(F.xxhash64("embedding", "node")).limit(FIT_ROWS)
-        rotation[size] = learn_rotation(_unit(sample.select("embedding").toPandas()["embedding"]))
-    coded = binary_codes(classes, rotation)
+        sample = classes.where(F.col("size") == size).orderBy(F.xxhash64("embedding", "first")).limit(FIT_ROWS)
+        rotation[size] = learn_rotation(_unit(sample.select("embedding").toPandas()["embedding"]), width * tables)
+    coded = binary_codes(classes, rotation, tables)
     groups = max(1, classes.count() // (TILE_ROWS // 2))
-    width = CODE_BITS // TABLES
-    tables = F.array(*(F.struct(F.lit(k).alias("slice"), F.pmod(F.xxhash64(
-        "label", F.shiftrightunsigned("code", k * width).bitwiseAND((1 << width) - 1)), F.lit(groups)).alias("part"))
-        for k in range(TABLES)))
+    buckets = F.array(*(F.struct(F.lit(k).alias("slice"), F.pmod(
+        F.xxhash64("label", F.col("code")[k]), F.lit(groups)).alias("part")) for k in range(tables)))
     group = ["slice", "part"]
-    met = settled(tile_pairs(coded.select("*", F.inline(tables)), "node", group, TILE_ROWS)
+    met = settled(tile_pairs(coded.select("*", F.inline(buckets)), "node", group, TILE_ROWS)
                   .groupBy(*group, "tile_a", "tile_b").applyInPandas(reranked(min_cosine), "a long, b long, links long"))
     counts = met.where("b IS NULL").groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
-    components = connected_components(met.where("b IS NOT NULL").select("a", "b"))
+    groups = connected_components(met.where("b IS NOT NULL").select("a", "b")).join(classes.select("node", "first"), "node")
+    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    components = groups.join(smallest, "component").select("node", "component_id")
     classes = classes.join(counts, "node", "left").join(components, "node", "left").selectExpr(
-        "label", "embedding", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, node) AS component_id")
+        "label", "embedding", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component_id, first) AS component_id")
     return (rows.where("usable").join(classes, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
             .unionByName(rows.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"))
             .selectExpr("*", "vec_id <=> component_id AS kept"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -81,20 +82,33 @@ def linked_in_tiles(max_bits: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
+def slice_masks(groups: int, max_bits: int = MAX_BITS) -> list[int]:
+    """Masks of which at least one leaves any two fingerprints up to ``max_bits`` bits apart equal.
+
+    The 64 bits are cut into slices, and a mask keeps all but ``max_bits`` of them. More slices give longer
+    and more masks; the fewest are taken whose masks have at least ``groups`` values.
+    """
+    for slices in range(max_bits + 1, 64):
+        edges = [64 * i // slices for i in range(slices + 1)]
+        parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+        masks = [sum(kept) for kept in combinations(parts, slices - max_bits)]
+        if 1 << min(m.bit_count() for m in masks) >= groups:
+            break
+    return [m - (m >> 63 << 64) for m in masks]
+
+
 def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links (a, b) that connect all ``classes`` (node, fp: distinct) at most ``max_bits`` bits apart.
 
-    Of ``max_bits`` + 1 equal slices of two such fingerprints, at least one is the same. So each
-    fingerprint joins one comparison group per slice, chosen by the slice's value. The number of groups
-    follows the number of fingerprints, which keeps a group near one tile; a group that is larger
-    because many near copies share a slice is compared tile by tile in different tasks.
+    Each fingerprint joins one comparison group per mask of ``slice_masks``, chosen by the bits that the
+    mask keeps. The number of groups follows the number of fingerprints, and masks grow with it, which
+    keeps a group near one tile; a group that is larger because many near copies share these bits is
+    compared tile by tile in different tasks.
     """
     groups = max(1, -(-classes.count() * 4 // (3 * tile_rows)))
-    width = 64 // (max_bits + 1)
     slices = F.array(*(F.struct(
-        F.lit(k).alias("slice"),
-        F.pmod(F.xxhash64(F.shiftrightunsigned("fp", k * width).bitwiseAND((1 << width) - 1)), F.lit(groups)).alias("part"))
-        for k in range(max_bits + 1)))
+        F.lit(k).alias("slice"), F.pmod(F.xxhash64(F.col("fp").bitwiseAND(F.lit(mask))), F.lit(groups)).alias("part"))
+        for k, mask in enumerate(slice_masks(groups, max_bits))))
     rows = classes.select("node", "fp", F.inline(slices))
     group = ["slice", "part"]
     return (tile_pairs(rows, "fp", group, tile_rows).groupBy(*group, "tile_a", "tile_b")

@@ -129,6 +129,36 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_groups.embedding_links(rows.limit(0)).count() == 0
 
 
+def test_vectors_that_share_an_id_have_links_of_their_own(spark):
+    base, other = np.random.default_rng(5).standard_normal((2, 64))
+    vectors = [(7, base), (7, other), (9, base * 1.001 + 0.001), (3, other + 0.001), (5, other - 0.001), (7, base)]
+    rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in vectors], "vec_id long, embedding array<double>, label string")
+    found = sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in embedding_groups.embedding_links(rows).collect())
+    assert found == [(3, 2, 3), (5, 2, 3), (7, 2, 3), (7, 2, 7), (7, 2, 7), (9, 2, 7)]
+
+
+@pytest.mark.parametrize("rows", [1, 10**6, 10**8, 10**10])
+def test_longer_keys_find_vectors_at_the_threshold(rows):
+    bits, tables = embedding_groups.table_keys(rows)
+    random_ = np.random.default_rng(1)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in random_.standard_normal((2, 1500, 64)))
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    near = 0.98 * x + np.sqrt(1 - 0.98**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    rotation = embedding_groups.learn_rotation(x, bits * tables)
+    keys = [(v @ rotation >= 0).reshape(len(v), tables, bits) for v in (x, near)]
+    assert (keys[0] == keys[1]).all(axis=2).any(axis=1).mean() > 0.97
+    assert rows / 2**bits <= 2048
+
+
+@pytest.mark.parametrize("groups", [1, 10**5, 10**8])
+def test_masks_find_every_fingerprint_three_bits_apart(groups):
+    masks, pick = simhash.slice_masks(groups), random.Random(groups)
+    assert min((m % (1 << 64)).bit_count() for m in masks) >= np.log2(groups)
+    for _ in range(2000):
+        apart = sum(1 << b for b in pick.sample(range(64), 3))
+        assert any(not m & apart for m in masks)
+
+
 def test_rules_reject_planted_outliers(spark, docs, empty):
     good = [(i, prose(i, 150 + i).replace("the", "The"), 1) for i in range(300)]
     bad = [(1000 + i, " ".join(w.upper() + "*" * (3 + 4 * i) for w in prose(i, 120).split()), 0) for i in range(5)]
