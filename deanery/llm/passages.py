@@ -60,7 +60,7 @@ def run_table(texts: DataFrame) -> DataFrame:
 
 
 def window_table(rows: DataFrame) -> DataFrame:
-    """(id, start, content) for every window in ``runs`` (start, windows) of each row of ``rows`` (id, doc, runs)."""
+    """(id, start, anchor, content) for every window in ``runs`` (start, windows, anchor) of each row of ``rows`` (id, doc, runs)."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,11 +68,11 @@ def window_table(rows: DataFrame) -> DataFrame:
                 rows = []
                 for i, doc, runs in zip(some["id"], some["doc"], some["runs"]):
                     words = text_words(doc["text"])
-                    rows += [(i, at, _hash(words[at:at + WINDOW]))
+                    rows += [(i, at, run["anchor"], _hash(words[at:at + WINDOW]))
                              for run in runs for at in range(run["start"], run["start"] + run["windows"])]
-                yield pd.DataFrame(rows, columns=["id", "start", "content"])
+                yield pd.DataFrame(rows, columns=["id", "start", "anchor", "content"])
 
-    return rows.select("id", "doc", "runs").mapInPandas(windows, "id long, start int, content long")
+    return rows.select("id", "doc", "runs").mapInPandas(windows, "id long, start int, anchor long, content long")
 
 
 @F.pandas_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
@@ -95,21 +95,22 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
 
     Equal windows share an anchor, so a run whose anchor occurs once is unique. Runs of equal content
     are repeated as a whole. What is left are runs that share only their anchor, as at the edges of a
-    common passage: one run of each content is cut into windows, which are counted. Counts are summed
+    common passage: one run of each content is cut into windows, which are counted. Words are told apart
+    by anchor and content together, two independent 64-bit hashes. Counts are summed
     before each shuffle, so a passage that very many documents share is no burden for one task.
     Whole rows are joined with their runs, so that a caller who joins them again shares that shuffle.
     """
     runs = run_table(rows.select("id", "doc.text"))
     contents = runs.groupBy("anchor", "content").agg((F.count("*") > 1).alias("again"))
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 OR again")
-    contents = settled(contents.join(anchors.select("anchor", F.expr("n > 1").alias("unlike")), "anchor")
-                       .select("content", "again", "unlike"))
-    found = settled(runs.drop("anchor").join(contents, "content"))
-    unlike = found.where("unlike").groupBy("content").agg(F.min(F.struct("id", "start", "windows")).alias("one"))
+    words = ["anchor", "content"]
+    contents = settled(contents.join(anchors.select("anchor", F.expr("n > 1").alias("unlike")), "anchor"))
+    found = settled(runs.join(contents, words))
+    unlike = found.where("unlike").groupBy(*words).agg(F.min(F.struct("id", "start", "windows")).alias("one"))
     cut = window_table(rows.join(unlike.groupBy("one.id").agg(
-        F.collect_set(F.struct("one.start", "one.windows")).alias("runs")), "id").dropDuplicates(["id"]))
-    again = cut.groupBy("content").agg(F.count("*").alias("n")).where("n > 1")
-    single = cut.join(again, "content", "left_semi").selectExpr("id", "start", "1 AS windows")
+        F.collect_set(F.struct("one.start", "one.windows", "anchor")).alias("runs")), "id").dropDuplicates(["id"]))
+    again = cut.groupBy(*words).agg(F.count("*").alias("n")).where("n > 1")
+    single = cut.join(again, words, "left_semi").selectExpr("id", "start", "1 AS windows")
     return (found.where("again").select("id", "start", "windows").unionByName(single).groupBy("id")
             .agg(F.collect_set(F.struct("start", "windows")).alias("repeated")))
 
