@@ -27,9 +27,10 @@ def _hash(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
 
 
-def anchored_runs(words: list[bytes]) -> list[tuple[int, int, int, int]]:
-    """The windows of a text as runs (start, windows, anchor, content) with a common anchor.
+def anchored_runs(words: list[bytes]) -> list[tuple[int, int, int]]:
+    """The windows of a text as runs (run, anchor, content) with a common anchor.
 
+    run is start * ``WINDOW`` + the number of windows, which is below ``WINDOW``: one number is cheaper to shuffle.
     The anchor of a window is the leftmost of its ``ANCHOR``-word shingles with the smallest hash, so equal
     windows have equal anchors at equal places. content is a hash of all words the run covers.
     """
@@ -43,24 +44,24 @@ def anchored_runs(words: list[bytes]) -> list[tuple[int, int, int, int]]:
     anchors = np.arange(windows) + np.lib.stride_tricks.sliding_window_view(shingles, WINDOW - ANCHOR + 1).argmin(axis=1)
     starts = np.flatnonzero(np.diff(anchors, prepend=-1))
     lengths = np.diff(starts, append=windows)
-    return [(s, n, a, _hash(words[s:s + n + WINDOW - 1]))
+    return [(s * WINDOW + n, a, _hash(words[s:s + n + WINDOW - 1]))
             for s, n, a in zip(starts.tolist(), lengths.tolist(), shingles[anchors[starts]].view(np.int64).tolist())]
 
 
 def run_table(texts: DataFrame) -> DataFrame:
-    """(id, start, windows, anchor, content) for every run of every row of ``texts`` (id, text)."""
+    """(id, run, anchor, content) for every run of every row of ``texts`` (id, text)."""
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for some in (batch[i:i + 1000] for i in range(0, len(batch), 1000)):
                 rows = [(i, *run) for i, text in zip(some["id"], some["text"]) for run in anchored_runs(text_words(text))]
-                yield pd.DataFrame(rows, columns=["id", "start", "windows", "anchor", "content"])
+                yield pd.DataFrame(rows, columns=["id", "run", "anchor", "content"])
 
-    return texts.mapInPandas(runs, "id long, start int, windows int, anchor long, content long")
+    return texts.mapInPandas(runs, "id long, run long, anchor long, content long")
 
 
 def window_table(rows: DataFrame) -> DataFrame:
-    """(id, start, anchor, content) for every window in ``runs`` (start, windows, anchor) of each row of ``rows`` (id, doc, runs)."""
+    """(id, run, anchor, content) for every single window in ``runs`` (run, anchor) of each row of ``rows`` (id, doc, runs)."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,30 +69,33 @@ def window_table(rows: DataFrame) -> DataFrame:
                 rows = []
                 for i, doc, runs in zip(some["id"], some["doc"], some["runs"]):
                     words = text_words(doc["text"])
-                    rows += [(i, at, run["anchor"], _hash(words[at:at + WINDOW]))
-                             for run in runs for at in range(run["start"], run["start"] + run["windows"])]
-                yield pd.DataFrame(rows, columns=["id", "start", "anchor", "content"])
+                    for run in runs:
+                        start, windows = divmod(run["run"], WINDOW)
+                        rows += [(i, at * WINDOW + 1, run["anchor"], _hash(words[at:at + WINDOW]))
+                                 for at in range(start, start + windows)]
+                yield pd.DataFrame(rows, columns=["id", "run", "anchor", "content"])
 
-    return rows.select("id", "doc", "runs").mapInPandas(windows, "id long, start int, anchor long, content long")
+    return rows.select("id", "doc", "runs").mapInPandas(windows, "id long, run long, anchor long, content long")
 
 
 @F.pandas_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()),
                           StructField("text", StringType())]))
 def remaining(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-    """Each text without the windows of ``repeated`` (start, windows): its words joined by one space."""
+    """Each text without the windows of the runs ``repeated``: its words joined by one space."""
     out = []
     for text, runs in zip(texts, repeated):
         words = text_words(text)
         keep = np.ones(len(words), bool)
         for run in runs if runs is not None else ():
-            keep[run["start"]:run["start"] + run["windows"] + WINDOW - 1] = False
+            start, windows = divmod(run, WINDOW)
+            keep[start:start + windows + WINDOW - 1] = False
         left = b" ".join(words[i] for i in np.flatnonzero(keep)) if len(words) > keep.sum() else b" ".join(words)
         out.append((len(words), len(words) - int(keep.sum()), left.decode()))
     return pd.DataFrame(out, columns=["n_words", "n_removed", "text"])
 
 
 def repeated_windows(rows: DataFrame) -> DataFrame:
-    """(id, repeated: array of (start, windows)) for ``rows`` (id, doc with text) with a window that occurs again.
+    """(id, repeated: array of runs) for ``rows`` (id, doc with text) with a window that occurs again.
 
     Equal windows share an anchor, so a run whose anchor occurs once is unique. Runs of equal content
     are repeated as a whole. What is left are runs that share only their anchor, as at the edges of a
@@ -104,15 +108,14 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
     contents = runs.groupBy("anchor", "content").agg((F.count("*") > 1).alias("again"))
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 OR again")
     words = ["anchor", "content"]
-    contents = settled(contents.join(anchors.select("anchor", F.expr("n > 1").alias("unlike")), "anchor"))
+    contents = contents.join(anchors.select("anchor", F.expr("n > 1").alias("unlike")), "anchor")
     found = settled(runs.join(contents, words))
-    unlike = found.where("unlike").groupBy(*words).agg(F.min(F.struct("id", "start", "windows")).alias("one"))
+    unlike = found.where("unlike").groupBy(*words).agg(F.min(F.struct("id", "run")).alias("one"))
     cut = window_table(rows.join(unlike.groupBy("one.id").agg(
-        F.collect_set(F.struct("one.start", "one.windows", "anchor")).alias("runs")), "id").dropDuplicates(["id"]))
+        F.collect_set(F.struct("one.run", "anchor")).alias("runs")), "id").dropDuplicates(["id"]))
     again = cut.groupBy(*words).agg(F.count("*").alias("n")).where("n > 1")
-    single = cut.join(again, words, "left_semi").selectExpr("id", "start", "1 AS windows")
-    return (found.where("again").select("id", "start", "windows").unionByName(single).groupBy("id")
-            .agg(F.collect_set(F.struct("start", "windows")).alias("repeated")))
+    single = cut.join(again, words, "left_semi").select("id", "run")
+    return found.where("again").select("id", "run").unionByName(single).groupBy("id").agg(F.collect_set("run").alias("repeated"))
 
 
 def without_passages(docs: DataFrame) -> DataFrame:
