@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from deanery.llm.common import documents, settled
+from deanery.operators.ordering import dense_ids
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper"]
 PRIOR_WORDS, PRIOR_CAPITALS = 50, 0.015
-TREES, SAMPLE_PER_TREE = 100, 256
-LABELLED_ROWS = 50_000
+FEATURES = 3
+TREES, LEVELS = 100, 8
 MAX_GOOD_REJECTED = 0.001
 
 
@@ -68,18 +70,23 @@ class IsolationForest:
     feature: np.ndarray
     split: np.ndarray
     depth: np.ndarray
-    levels: int
+    rows: int = 0
+
+    def node(self, tree: int, x: np.ndarray) -> np.ndarray:
+        """The node of a tree that each row of ``x`` ends in."""
+        feature, split = self.feature[tree], self.split[tree]
+        node = np.zeros(len(x), np.int64)
+        for _ in range(LEVELS):
+            right = x[np.arange(len(x)), feature[node]] >= split[node]
+            node = np.where(np.isnan(split[node]), node, 2 * node + 1 + right)
+        return node
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """2 ** (-mean path length / the mean of a random tree): near 1 for rows that few splits isolate."""
         total = np.zeros(len(x))
-        for feature, split, depth in zip(self.feature, self.split, self.depth):
-            node = np.zeros(len(x), np.int64)
-            for _ in range(self.levels):
-                right = x[np.arange(len(x)), feature[node]] >= split[node]
-                node = np.where(np.isnan(split[node]), node, 2 * node + 1 + right)
-            total += depth[node]
-        return 2.0 ** (-total / max(len(self.feature), 1) / _path(SAMPLE_PER_TREE))
+        for tree, depth in enumerate(self.depth):
+            total += depth[self.node(tree, x)]
+        return 2.0 ** (-total / len(self.depth) / max(_path(self.rows), 1.0))
 
 
 def _path(n: int) -> float:
@@ -87,25 +94,54 @@ def _path(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def grow_forest(x: np.ndarray, trees: int = TREES, seed: int = 1) -> IsolationForest:
-    """A forest over the rows of ``x``, of which each tree sees at most ``SAMPLE_PER_TREE``."""
-    random, levels = np.random.default_rng(seed), int(np.ceil(np.log2(SAMPLE_PER_TREE)))
-    shape = (trees, 2 ** (levels + 1) - 1)
-    feature, split, depth = np.zeros(shape, np.int64), np.full(shape, np.nan), np.zeros(shape)
-    for t in range(trees):
-        waiting = [(0, 0, x[random.permutation(len(x))[:SAMPLE_PER_TREE]])]
-        while waiting:
-            node, level, rows = waiting.pop()
-            low, high = (rows.min(axis=0), rows.max(axis=0)) if len(rows) else (np.zeros(1), np.zeros(1))
+def _level(stats: DataFrame, forest: IsolationForest, level: int) -> pd.DataFrame:
+    """tree, node, n and each feature's lowest (l0, ...) and highest value (h0, ...) for the nodes of a level."""
+    first, width = 2 ** level - 1, 2 ** level
+    ends = [f"{end}{i}" for end in "lh" for i in range(FEATURES)]
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros((TREES, width), np.int64)
+        low, high = np.full((TREES, width, FEATURES), np.inf), np.full((TREES, width, FEATURES), -np.inf)
+        for batch in batches:
+            x = rates(batch)
+            for tree in range(TREES):
+                node = forest.node(tree, x) - first
+                order = np.argsort(node, kind="stable")[np.count_nonzero(node < 0):]
+                if len(order):
+                    at, start, count = np.unique(node[order], return_index=True, return_counts=True)
+                    n[tree, at] += count
+                    low[tree, at] = np.minimum(low[tree, at], np.minimum.reduceat(x[order], start))
+                    high[tree, at] = np.maximum(high[tree, at], np.maximum.reduceat(x[order], start))
+        tree, at = np.nonzero(n)
+        yield pd.DataFrame({"tree": tree, "node": at + first, "n": n[tree, at]}).join(
+            pd.DataFrame(np.hstack([low[tree, at], high[tree, at]]), columns=ends))
+
+    parts = stats.select(*STATISTICS).mapInPandas(summed, "tree long, node long, n long, " + ", ".join(f"{e} double" for e in ends))
+    return (parts.groupBy("tree", "node").agg(F.sum("n").alias("n"), *[(F.min if e[0] == "l" else F.max)(e).alias(e) for e in ends])
+            .orderBy("tree", "node").toPandas())
+
+
+def grow_forest(stats: DataFrame, seed: int = 1) -> IsolationForest:
+    """A forest over all rows of ``stats``, grown level by level.
+
+    Each level takes one pass, which brings back the size and the value ranges of at most
+    ``TREES`` * 2 ** ``LEVELS`` nodes. A node is split at a random place within the range of one feature.
+    """
+    random, shape = np.random.default_rng(seed), (TREES, 2 ** (LEVELS + 1) - 1)
+    forest = IsolationForest(np.zeros(shape, np.int64), np.full(shape, np.nan), np.zeros(shape))
+    for level in range(LEVELS + 1):
+        nodes = _level(stats, forest, level)
+        if level == 0:
+            forest.rows = int(nodes["n"].max()) if len(nodes) else 0
+        for tree, node, n, *ends in nodes.itertuples(index=False, name=None):
+            low, high = np.array(ends[:FEATURES]), np.array(ends[FEATURES:])
             varied = np.flatnonzero(low < high)
-            if level == levels or not len(varied):
-                depth[t, node] = level + _path(len(rows))
+            if level == LEVELS or not len(varied):
+                forest.depth[tree, node] = level + _path(n)
                 continue
-            f = feature[t, node] = random.choice(varied)
-            s = split[t, node] = random.uniform(np.nextafter(low[f], high[f]), high[f])
-            right = rows[:, f] >= s
-            waiting += [(2 * node + 1, level + 1, rows[~right]), (2 * node + 2, level + 1, rows[right])]
-    return IsolationForest(feature, split, depth, levels)
+            f = forest.feature[tree, node] = random.choice(varied)
+            forest.split[tree, node] = random.uniform(np.nextafter(low[f], high[f]), high[f])
+    return forest
 
 
 @dataclass
@@ -115,19 +151,19 @@ class RuleModel:
 
 
 def fit_rules(stats: DataFrame, labels: DataFrame) -> RuleModel:
-    """The forest over a sample of ``stats``, and the lowest threshold that spares labelled good rows.
+    """The forest over all rows of ``stats``, and the lowest threshold that spares labelled good rows.
 
-    The sample (``TREES`` * ``SAMPLE_PER_TREE`` rows) and the labelled rows used (``LABELLED_ROWS``)
-    are taken by hash order over all rows. At most ``MAX_GOOD_REJECTED`` of the good ones may score
-    above the threshold. Without labelled good rows nothing is rejected as an outlier.
+    At most ``MAX_GOOD_REJECTED`` of all rows labelled good may score above the threshold. Without
+    labelled good rows nothing is rejected as an outlier.
     """
-    order = F.xxhash64("doc_id", *STATISTICS)
-    sample = stats.orderBy(order).limit(TREES * SAMPLE_PER_TREE).select(*STATISTICS).toPandas()
-    forest = grow_forest(rates(sample))
-    good = (stats.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-            .orderBy(order).limit(LABELLED_ROWS).select(*STATISTICS).toPandas())
-    threshold = np.quantile(forest.score(rates(good)), 1 - MAX_GOOD_REJECTED, method="higher") if len(good) else np.inf
-    return RuleModel(forest, float(threshold))
+    model = RuleModel(grow_forest(stats), np.inf)
+    good = stats.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    scores = settled(good.select(outlier_score(model, F.struct(*STATISTICS)).alias("score")))
+    rows = scores.count()
+    if rows:
+        place = int(np.ceil((rows - 1) * (1 - MAX_GOOD_REJECTED))) + 1
+        model.threshold = dense_ids(scores, ["score"], "place").where(F.col("place") == place).first()["score"]
+    return model
 
 
 def base_failed(stats: str = "") -> Column:

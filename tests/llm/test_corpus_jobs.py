@@ -170,6 +170,16 @@ def test_rules_reject_planted_outliers(spark, docs, empty):
     assert rule_outliers.kept_by_rules(empty, labels.limit(0)).count() == 0
 
 
+def test_outlier_model_counts_every_row(spark):
+    rows = 60_000
+    stats = spark.range(rows).selectExpr("id AS doc_id", "100 + id % 97 AS n_words", "500 + id % 1009 AS word_chars",
+                                         "id % 13 AS n_symbols", "0L AS n_dup_lines", "0L AS n_repeat_words", "id % 31 AS n_upper")
+    model = rule_outliers.fit_rules(stats, stats.selectExpr("doc_id", "1 AS quality"))
+    scores = model.forest.score(rule_outliers.rates(stats.toPandas()))
+    assert model.forest.rows == rows
+    assert model.threshold == np.quantile(scores, 1 - rule_outliers.MAX_GOOD_REJECTED, method="higher")
+
+
 def test_rule_statistics():
     assert rule_outliers.text_statistics("a b c d e f a b c d e\na#\n\na#") == (13, 15, 2, 1, 10, 0)
     assert rule_outliers.text_statistics(None) == (0, 0, 0, 0, 0, 0)
