@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 
 from deanery.functions.rules import canonical_mark
 
+#: About how many rows :func:`dealt` puts in a partition.
+ROWS_PER_PARTITION = 500_000
+
 
 def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
     """Identical rows once (optionally of a projection)."""
     return (df.select(*cols) if cols else df).distinct()
 
 
+def dealt(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` with rows equal in ``cols`` in one partition, in more partitions the more rows it has.
+
+    So a task that groups or joins by ``cols`` needs no more memory when the table grows.
+    """
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, *cols)
+
+
 def section_seats(enrollment: DataFrame) -> DataFrame:
     """offering_id -> seats: distinct enrollment ids naming the offering, any status.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deanery.functions.rules import GRADES, MARK_STATUSES
 from deanery.operators.ordering import dense_ids
+from deanery.plans.common import dealt
 from deanery.sources.tables import DEFAULTS, PRIMARY_KEYS, Tables
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "value"]
@@ -103,7 +104,7 @@ def check_primary_key(t: Tables) -> DataFrame:
     out = []
     for table in REQUIRED.keys() | {"enrollment_audit"}:
         key = PRIMARY_KEYS[table]
-        dup = (t[table].where(F.col(key).isNotNull()).groupBy(key)
+        dup = (dealt(t[table].where(F.col(key).isNotNull()).select(key), key).groupBy(key)
                .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
         out.append(_violations(dup, table, F.lit("primary_key"), F.col(key), F.col("n")))
     return _union(out)
@@ -126,7 +127,7 @@ def check_unique_composite(t: Tables) -> DataFrame:
     out = []
     for table, rule, cols in UNIQUE_COMPOSITE:
         rows = t[table].where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        dup = (rows.distinct().groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        dup = (dealt(rows, *cols).distinct().groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
         key = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
         out.append(_violations(dup, table, F.lit(rule), key, F.col("n")))
     return _union(out)
@@ -138,8 +139,8 @@ def check_foreign_key(t: Tables) -> DataFrame:
     for child, col, parent, pkey in FOREIGN_KEYS:
         first = t[child].columns[0]
         parents = t[parent].select(F.col(pkey).alias(col)).where(F.col(col).isNotNull()).distinct()
-        orphans = (t[child].select(first, col).where(F.col(col).isNotNull()).distinct()
-                   .join(parents, col, "left_anti"))
+        orphans = (dealt(t[child].select(first, col).where(F.col(col).isNotNull()), col)
+                   .join(parents, col, "left_anti").distinct())
         out.append(_violations(orphans, child, F.lit(f"fk:{col}"), F.col(first), F.col(col)))
     return _union(out)
 

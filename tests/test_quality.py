@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from deanery.plans import common
 from deanery.plans import quality as q
 from deanery.sources.tables import Tables, frame
 
@@ -68,6 +69,14 @@ def test_repeated_rows_count_as_the_single_checks_say(spark, tables):
         assert sorted(str(tuple(r)) for r in q.row_violations(t, table).collect()) == want
 
 
+def test_rows_are_dealt_to_more_tasks_as_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PARTITION", 100)
+    rows = common.dealt(spark.range(2000).selectExpr("id DIV 2 AS key"), "key")
+    parts = rows.rdd.mapPartitions(lambda part: [[r.key for r in part]]).collect()
+    assert len(parts) == 20 and max(map(len, parts)) < 250
+    assert sum(len(set(part)) for part in parts) == 1000
+
+
 def test_defaults_fill_only_omitted_columns(spark):
     rows = spark.createDataFrame([(1, None)], "request_seq long, status string")
     assert q.apply_defaults(rows, "enrollment").collect()[0].status is None
