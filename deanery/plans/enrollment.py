@@ -5,29 +5,27 @@ section must exist, the pair must not be enrolled already, and the section
 must have a free seat (NULL capacity is unlimited). Each success takes a seat
 that later calls see. The batch gives the same answers without a loop:
 
-1. Every request is looked up once against the students, the section's
-   capacity and stored seat count (one row per section, aggregated before the
-   join) and the stored (student, section) pairs.
-2. The first request of each new pair is a candidate for a seat; later
-   requests of the pair are retries.
-3. Candidates are numbered per section in request order with a skew-safe
-   ordered rank, so the most requested section is spread over many tasks.
-   Candidate k is admitted when ``stored + k <= capacity``, because seats
-   only ever fill up within a batch.
-4. A retry is "already enrolled" when its pair's first request was admitted,
+1. Requests are dealt by (student, section) pair, and each pair is looked up
+   once: the student and a stored enrollment of the pair. Its first request is
+   the candidate for a seat; later requests of the pair are retries.
+2. Candidates are counted per section and block of request numbers. A section's
+   free seats at the start of a block are its capacity less the stored
+   enrollments and the candidates of earlier blocks. Candidate k of the block is
+   admitted when k does not exceed them, because seats only ever fill up within
+   a batch. So even the most requested section is spread over many tasks.
+3. A retry is "already enrolled" when its pair's first request was admitted,
    else the section is still full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deanery.functions.rules import (MSG_ALREADY, MSG_ENROLLED, MSG_FULL, MSG_NO_OFFERING,
                                      MSG_NO_STUDENT, new_enrollment_id)
 from deanery.operators.ordering import ordered_positions
-from deanery.plans.common import distinct_rows, section_seats
-from deanery.session import shared_dir
+from deanery.plans.common import dealt, distinct_rows, section_seats
 from deanery.sources.tables import Tables
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_id", "offering_id", "enrollment_date", "grade", "status"]
@@ -36,6 +34,52 @@ AUDIT_COLUMNS = ["audit_id", "enrollment_id", "student_id", "offering_id", "acti
 BATCH_DATE = "2025-10-15"
 BATCH_TIME = "2025-10-15 00:00:00"
 BATCH_ACTOR = "registrar_batch@localhost"
+PAIR = "struct(student_id, offering_id) AS _pair"
+#: Request numbers in a block, and so the most candidates for one section that a single task puts in order.
+REQUESTS_PER_BLOCK = 500_000
+
+
+def requested_pairs(requests: DataFrame, student: DataFrame, offering: DataFrame, enrollment: DataFrame,
+                    seats: DataFrame | None = None) -> DataFrame:
+    """_pair, requests, first_seq, first, later: how often each pair was requested, and the answers it got.
+
+    ``requests`` holds request_seq and _pair (student_id, offering_id). A struct equals another with NULL in
+    the same place, so pairs without a student or section get their answer like all others.
+    """
+    students = (student.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+                .withColumn("_student", F.lit(True)))
+    stored = (enrollment.where(F.col("student_id").isNotNull() & F.col("offering_id").isNotNull())
+              .selectExpr(PAIR).distinct().withColumn("_stored", F.lit(True)))
+    looked = (requests.groupBy("_pair").agg(F.min("request_seq").alias("first_seq"), F.count(F.lit(1)).alias("requests"))
+              .join(stored, "_pair", "left")
+              .select(F.col("_pair.student_id").alias("student_id"), F.col("_pair.offering_id").alias("offering_id"),
+                      "first_seq", "requests", "_stored")
+              .join(students, "student_id", "left")
+              .withColumn("_block", F.expr(f"struct(offering_id, first_seq - pmod(first_seq, {REQUESTS_PER_BLOCK}) AS start)"))
+              .withColumn("_candidate", (F.col("_student").isNotNull() & F.col("_stored").isNull()).cast("int")))
+
+    earlier = Window.partitionBy("offering_id").orderBy("_block.start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (looked.groupBy("_block").agg(F.sum("_candidate").alias("_n")).withColumn("offering_id", F.col("_block.offering_id"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    sections = offering.select("offering_id", "max_capacity", F.lit(True).alias("_offering"))
+    free = (blocks.join(sections, "offering_id", "left")
+            .join(section_seats(enrollment) if seats is None else seats, "offering_id", "left")
+            .select("_block", "_offering",
+                    (F.col("max_capacity") - F.coalesce("seats", F.lit(0)) - F.col("_before")).alias("_free")))
+
+    in_turn = Window.partitionBy("_block").orderBy("first_seq").rowsBetween(Window.unboundedPreceding, 0)
+    answered = looked.withColumn("_k", F.sum("_candidate").over(in_turn)).join(free, "_block")
+    refused = (F.when(F.col("_student").isNull(), F.lit(MSG_NO_STUDENT))
+               .when(F.col("_offering").isNull(), F.lit(MSG_NO_OFFERING))
+               .when(F.col("_stored").isNotNull(), F.lit(MSG_ALREADY))
+               .when(F.col("_k") > F.col("_free"), F.lit(MSG_FULL)))
+    return answered.select(F.expr(PAIR), "requests", "first_seq", F.coalesce(refused, F.lit(MSG_ENROLLED)).alias("first"),
+                           F.coalesce(refused, F.lit(MSG_ALREADY)).alias("later"))
+
+
+def requests_by_pair(requests: DataFrame) -> DataFrame:
+    """request_seq and _pair, with all requests of a pair in one partition."""
+    return dealt(requests.selectExpr("request_seq", PAIR), "_pair")
 
 
 def decide_enrollments(requests: DataFrame, student: DataFrame, offering: DataFrame,
@@ -45,48 +89,11 @@ def decide_enrollments(requests: DataFrame, student: DataFrame, offering: DataFr
     ``seats`` (offering_id, seats) overrides the stored seat counts, for
     callers that keep them as state between batches.
     """
-    req = requests.select("request_seq", "student_id", "offering_id")
-    students = (student.select("student_id").where(F.col("student_id").isNotNull()).distinct()
-                .withColumn("_student", F.lit(True)))
-    if seats is None:
-        seats = section_seats(enrollment)
-    sections = (offering.select("offering_id", "max_capacity").where(F.col("offering_id").isNotNull())
-                .join(seats, "offering_id", "left")
-                .select("offering_id", "max_capacity",
-                        F.coalesce("seats", F.lit(0)).cast("long").alias("_stored_seats"),
-                        F.lit(True).alias("_offering")))
-    pairs = (enrollment.select("student_id", "offering_id")
-             .where(F.col("student_id").isNotNull() & F.col("offering_id").isNotNull())
-             .distinct().withColumn("_stored", F.lit(True)))
-
-    looked = (req.join(sections, "offering_id", "left")
-              .join(students, "student_id", "left")
-              .join(pairs, ["student_id", "offering_id"], "left"))
-    # Kept, because the ranking and the answers both start from it.
-    shared_dir(requests.sparkSession)
-    looked = looked.checkpoint()
-    eligible = (looked.where(F.col("_student") & F.col("_offering") & F.col("_stored").isNull())
-                .select("request_seq", "student_id", "offering_id", "max_capacity", "_stored_seats"))
-    firsts = eligible.groupBy("student_id", "offering_id").agg(
-        F.min("request_seq").alias("request_seq"),
-        F.first("max_capacity").alias("max_capacity"),
-        F.first("_stored_seats").alias("_stored_seats"))
-    # Bucket boundaries come from the raw requests: a cheap scan with the same spread of keys.
-    ranked = ordered_positions(firsts, ["request_seq"], ["offering_id"], out="_k", sized_by=req)
-    admitted = ranked.select(
-        "student_id", "offering_id", F.col("request_seq").alias("_first_seq"),
-        (F.col("max_capacity").isNull() | (F.col("_stored_seats") + F.col("_k") <= F.col("max_capacity")))
-        .alias("_admitted"))
-
-    decided = looked.join(admitted, ["student_id", "offering_id"], "left")
-    result = (F.when(F.col("_student").isNull(), F.lit(MSG_NO_STUDENT))
-              .when(F.col("_offering").isNull(), F.lit(MSG_NO_OFFERING))
-              .when(F.col("_stored").isNotNull(), F.lit(MSG_ALREADY))
-              .when(F.col("request_seq") == F.col("_first_seq"),
-                    F.when(F.col("_admitted"), F.lit(MSG_ENROLLED)).otherwise(F.lit(MSG_FULL)))
-              .when(F.col("_admitted"), F.lit(MSG_ALREADY))
-              .otherwise(F.lit(MSG_FULL)))
-    return decided.select("request_seq", "student_id", "offering_id", result.alias("result"))
+    asked = requests_by_pair(requests)
+    answers = requested_pairs(asked, student, offering, enrollment, seats)
+    return asked.join(answers, "_pair").select(
+        "request_seq", "_pair.student_id", "_pair.offering_id",
+        F.when(F.col("request_seq") == F.col("first_seq"), F.col("first")).otherwise(F.col("later")).alias("result"))
 
 
 def enroll_outcomes(t: Tables) -> DataFrame:

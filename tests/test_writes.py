@@ -53,6 +53,20 @@ def test_enroll_outcomes_equal_one_call_at_a_time(spark, folder):
     assert got == want
 
 
+def test_a_section_requested_over_many_blocks_fills_up_in_order(spark, tables, monkeypatch):
+    monkeypatch.setattr(en, "REQUESTS_PER_BLOCK", 5)
+    # Made-up rows for the test: 40 students ask for 17 seats, some of them twice, in blocks of 5 requests.
+    students = frame(spark, "student", [(f"S{i}", *[None] * 8) for i in range(40)])
+    offerings = frame(spark, "course_offering", [("O1", *[None] * 5, 17)])
+    asked = [(i, f"S{i * 7 % 40}", "O1", None) for i in range(60)]
+    t = tables.with_tables(student=students, course_offering=offerings, enrollment=frame(spark, "enrollment", []),
+                           enroll_request=frame(spark, "enroll_request", asked))
+    want = enroll_model([r[:3] for r in asked], [f"S{i}" for i in range(40)], {"O1": 17}, [])
+    assert {r.request_seq: r.result for r in en.enroll_outcomes(t).collect()} == want
+    assert [tuple(r) for r in en.capacity_demand(t).collect()] == [
+        ("O1", 60, 17, sum("maximum" in v for v in want.values()), 23)]
+
+
 def test_enroll_edge_cases(spark, tables):
     # Made-up rows for the test: one seat left in O1, O2 unlimited, O3 with capacity 0.
     offerings = frame(spark, "course_offering", [
