@@ -150,19 +150,19 @@ def audit_inserts(t: Tables, as_of: str = BATCH_TIME, actor: str = BATCH_ACTOR,
                       sized_by=keys)
 
 
-def capacity_demand(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
-    """Per requested section: requests, admitted, turned away as full, and distinct students turned away."""
-    outcomes = enroll_outcomes(t) if outcomes is None else outcomes
-    real = outcomes.where(~F.col("result").isin(MSG_NO_STUDENT, MSG_NO_OFFERING))
-    per_pair = real.groupBy("offering_id", "student_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("result") == MSG_ENROLLED, 1)).alias("ok"),
-        F.count(F.when(F.col("result") == MSG_FULL, 1)).alias("full"))
-    return per_pair.groupBy("offering_id").agg(
-        F.sum("n").cast("long").alias("requests"),
-        F.sum("ok").cast("long").alias("admitted"),
-        F.sum("full").cast("long").alias("rejected_full"),
-        F.count(F.when((F.col("full") > 0) & (F.col("ok") == 0), 1)).alias("rejected_students"))
+def capacity_demand(t: Tables) -> DataFrame:
+    """Per requested section: requests, admitted, turned away as full, and distinct students turned away.
+
+    All requests of a pair that was turned away found the section full, so the pairs' answers tell everything.
+    """
+    pairs = requested_pairs(requests_by_pair(t.enroll_request), t.student, t.course_offering, t.enrollment)
+    full = F.col("first") == MSG_FULL
+    return (pairs.where(~F.col("first").isin(MSG_NO_STUDENT, MSG_NO_OFFERING))
+            .groupBy(F.col("_pair.offering_id").alias("offering_id")).agg(
+                F.sum("requests").alias("requests"),
+                F.count(F.when(F.col("first") == MSG_ENROLLED, 1)).alias("admitted"),
+                F.coalesce(F.sum(F.when(full, F.col("requests"))), F.lit(0)).alias("rejected_full"),
+                F.count(F.when(full, 1)).alias("rejected_students")))
 
 
 def offering_waitlist(t: Tables, outcomes: DataFrame | None = None) -> DataFrame:
