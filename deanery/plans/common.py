@@ -21,12 +21,13 @@ def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
     return (df.select(*cols) if cols else df).distinct()
 
 
-def dealt(df: DataFrame, *cols: str) -> DataFrame:
+def dealt(df: DataFrame, *cols: str, spread: int = 1) -> DataFrame:
     """``df`` with rows equal in ``cols`` in one partition, in more partitions the more rows it has.
 
     So a task that groups or joins by ``cols`` needs no more memory when the table grows.
+    ``spread`` is how many rows such a task makes of each.
     """
-    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION))
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() * spread // ROWS_PER_PARTITION))
     return df.repartition(partitions, *cols)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from deanery.functions.rules import grade_points
 from deanery.operators.ordering import dense_ids
-from deanery.plans.common import accepted_marks, distinct_rows, mark_counts, section_seats
+from deanery.plans.common import accepted_marks, dealt, distinct_rows, mark_counts, section_seats
 from deanery.sources.tables import Tables
 
 AS_OF = "2025-10-15"
@@ -128,45 +128,69 @@ def grade_prediction(t: Tables, as_of: str = AS_OF, split: str = SPLIT) -> DataF
         "enrollment_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(4.0)).alias("predicted_points"))
 
 
+def summed_scores(heard: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """student_id, place, score: for each student the sum of ``nears`` per course in ``others``, less those with a NULL.
+
+    Both arrays are dealt by student before they are spread out, and what they hold is not shuffled again.
+    """
+    return (dealt(heard, "student_id", spread=neighbours + 1)
+            .select("student_id", "nears", F.posexplode("others").alias("_at", "place"))
+            .select("student_id", "place", F.col("nears")[F.col("_at")].alias("near"))
+            .groupBy("student_id", "place").agg(F.sum("near").alias("score"), F.count("near").alias("_scored"),
+                                                F.count("*").alias("_all"))
+            .where("_scored = _all").select("student_id", "place", "score"))
+
+
 def recommend(taken: DataFrame, students: DataFrame, courses: DataFrame, k: int,
               neighbours: int = NEIGHBOURS) -> DataFrame:
     """student_id, rank, course_id, score: the ``k`` best untaken ``courses`` for each of ``students``.
 
     ``taken`` holds distinct (student_id, course_id). Two courses are as near as the cosine between the
     sets of students who took them, and a course scores the sum over the courses the student has taken,
-    each speaking for its ``neighbours`` nearest. Pairs are formed per student and summed before the
-    shuffle, so they are bounded by the catalogue, not by how often courses are taken. Students with
-    fewer than ``k`` scored courses get the most taken courses they lack, with score 0, so everyone
-    gets ``k`` courses while untaken ones exist.
+    each speaking for its ``neighbours`` nearest. Students with fewer than ``k`` scored courses get the
+    most taken courses they lack, with score 0, so everyone gets ``k`` courses while untaken ones exist.
+
+    A course goes by its place among the most taken ones, which also settles equal scores. Its neighbours
+    travel to the students as one pair of arrays and are spread out only there, so what is shuffled grows
+    with the courses taken, not with every course that is scored for a student.
     """
     takers = courses.join(taken.groupBy("course_id").count(), "course_id", "left").select(
         "course_id", F.coalesce("count", F.lit(0)).alias("takers"))
-    sized = taken.join(takers, "course_id")
-    pairs = (sized.join(sized.select("student_id", F.col("course_id").alias("other"), F.col("takers").alias("other_takers")),
-                        "student_id").where("course_id != other")
-             .groupBy("course_id", "other").agg(
-                 (F.count("*") / F.sqrt(F.first("takers") * F.first("other_takers").cast("double"))).alias("near")))
-    nearest = Window.partitionBy("course_id").orderBy(F.desc("near"), "other")
-    pairs = pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= neighbours).drop("_n")
-    near = (taken.join(pairs, "course_id").groupBy("student_id", F.col("other").alias("course_id"))
-            .agg(F.sum("near").alias("score")).join(taken, ["student_id", "course_id"], "left_anti")
-            .join(students, "student_id", "left_semi").join(takers, "course_id"))
-    best = Window.partitionBy("student_id").orderBy(F.desc("score"), F.desc("takers"), "course_id")
-    scored = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    named = dense_ids(takers.withColumn("_rare", -F.col("takers")), ["course_id"], "name")
+    by_demand = (dense_ids(named, ["_rare", "course_id"], "place")
+                 .select("course_id", "takers", F.col("place").cast("int"), F.col("name").cast("int")).checkpoint())
+    own = taken.join(by_demand, "course_id").select("student_id", "place", "takers", "name").checkpoint()
+    other = own.select("student_id", *(F.col(c).alias(o) for c, o in (("place", "other"), ("takers", "other_takers"), ("name", "other_name"))))
+    halves = (own.join(other, "student_id").where("place < other").groupBy("place", "other").agg(
+        (F.count("*") / F.sqrt(F.first("takers") * F.first("other_takers").cast("double"))).alias("near"),
+        F.first("name").alias("name"), F.first("other_name").alias("other_name")))
+    pairs = halves.select(F.explode(F.array(F.struct("place", "other", "near", F.col("other_name").alias("name")),
+                                            F.struct(F.col("other").alias("place"), F.col("place").alias("other"), "near", "name")))
+                          .alias("_p")).select("_p.*")
+    nearest = Window.partitionBy("place").orderBy(F.desc("near"), "name")
+    lists = (pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= neighbours)
+             .groupBy("place").agg(F.collect_list("other").alias("others"), F.collect_list("near").alias("nears")))
+    # A taken course leads its own list, with no score, and so drops out of the student's candidates.
+    heard = (own.join(students, "student_id", "left_semi").join(lists, "place")
+             .select("student_id", F.concat(F.array("place"), "others").alias("others"),
+                     F.concat(F.array(F.lit(None).cast("double")), "nears").alias("nears")))
+    near = summed_scores(heard, neighbours)
+    best = Window.partitionBy("student_id").orderBy(F.desc("score"), "place")
+    scored = (near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+              .select("student_id", "rank", "place", "score").checkpoint())
     # A student who took n courses finds k others among the n + k most taken ones.
-    short = (students.join(taken.groupBy("student_id").agg(F.count("*").alias("own")), "student_id", "left")
+    short = (students.join(own.groupBy("student_id").agg(F.count("*").alias("own")), "student_id", "left")
              .join(scored.groupBy("student_id").agg(F.count("*").alias("scored")), "student_id", "left")
              .where(F.coalesce("scored", F.lit(0)) < k)
              .select("student_id", F.coalesce("scored", F.lit(0)).alias("scored"),
                      F.explode(F.sequence(F.lit(1), F.coalesce("own", F.lit(0)) + F.coalesce("scored", F.lit(0)) + k))
-                     .alias("place")))
-    by_demand = dense_ids(takers.withColumn("_rare", -F.col("takers")), ["_rare", "course_id"], "place")
-    found = ["student_id", "course_id"]
-    fill = (short.join(by_demand, "place").join(taken, found, "left_anti").join(scored.select(*found), found, "left_anti")
+                     .alias("place")).withColumn("place", F.col("place").cast("int")))
+    found = ["student_id", "place"]
+    fill = (short.join(by_demand.select("place"), "place", "left_semi").join(own, found, "left_anti").join(scored, found, "left_anti")
             .withColumn("rank", F.col("scored") + F.row_number().over(Window.partitionBy("student_id").orderBy("place")))
             .where(F.col("rank") <= k))
-    return scored.select("student_id", "rank", "course_id", "score").unionByName(
-        fill.select("student_id", F.col("rank").cast("int").alias("rank"), "course_id", F.lit(0.0).alias("score")))
+    return (scored.unionByName(fill.select("student_id", F.col("rank").cast("int").alias("rank"), "place", F.lit(0.0).alias("score")))
+            .join(by_demand, "place").select("student_id", "rank", "course_id", "score"))
 
 
 def courses_taken(t: Tables) -> DataFrame:

@@ -134,6 +134,15 @@ def test_recommendations_find_hidden_courses_better_than_popularity(spark, table
     assert len(wanted & found) > 1.1 * len(wanted & common)
 
 
+def test_course_scores_are_shuffled_once_per_taken_course(spark):
+    heard = spark.createDataFrame([("S1", [1, 2, 3], [None, 0.5, 0.25]), ("S1", [4, 2, 1], [None, 0.25, 0.5])],
+                                  "student_id string, others array<int>, nears array<double>")
+    scores = models.summed_scores(heard)
+    assert {tuple(r) for r in scores.collect()} == {("S1", 2, 0.75), ("S1", 3, 0.25)}
+    assert scores._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
 def test_recommendations_skip_taken_courses(spark, tables):
     recs = models.course_recommendation(tables, k=3)
     taken = (tables.enrollment.join(tables.course_offering.select("offering_id", "course_id"), "offering_id")
