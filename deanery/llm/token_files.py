@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deanery.llm.common import documents
+from deanery.llm.word_ids import WordIds
 from deanery.session import shared_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 #: A segment, one row of a file, ends with the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 20
-TEXTS_AT_ONCE = 1000
-WORDS_AT_ONCE = 200
-#: How many words' ids a Python worker remembers, at about 200 bytes each.
-REMEMBERED = 1_000_000
 RANK_BITS = 512
 
 Level = dict[str, bytes]
@@ -83,54 +80,19 @@ def ids_between(levels: list[Level], first: int, end: int) -> np.ndarray:
     return ids
 
 
-class WordIds(dict):
-    """Word to its token ids (packed 32-bit integers) by a tokenizer file of the ``tokenizers`` library.
+def word_ids(tokenizer: str) -> WordIds:
+    """Ids by a tokenizer file of the ``tokenizers`` library."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    A byte-level vocabulary starts a new piece at a single space between two characters that are no white
-    space. So a text is the sum of its words with the space before each, and every distinct word needs the
-    library once. Many words are encoded as one text, which is cut again at the ids that begin with a space.
-    """
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def __init__(self, tokenizer: str) -> None:
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        # The library writes the space byte as this letter.
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-
-    def whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not known yet. When too many are known, only those in ``words`` stay."""
-        new = [w for w in words - self.keys() if w and w.strip() == w]
-        if len(self) + len(new) > REMEMBERED:
-            kept = {w: self[w] for w in words & self.keys()}
-            self.clear()
-            self.update(kept)
-        groups = [new[i:i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)]
-        for some, ids in zip(groups, self.whole([" " + " ".join(some) for some in groups])):
-            raw, at = ids.tobytes(), [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
-            self.update((word, raw[a:b]) for word, a, b in zip(some, at[:-1], at[1:], strict=True))
-
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text. A text with any other white space at a space goes through the library as a whole."""
-        split = [text.split(" ") for text in texts]
-        self.learn({word for words in split for word in words[1:]})
-        out = []
-        for text, words, ids in zip(texts, split, self.whole([words[0] for words in split])):
-            try:
-                if len(words) > 1 and words[0][-1:].isspace():
-                    raise KeyError(words[0])
-                out.append(b"".join([ids.tobytes(), *map(self.__getitem__, words[1:])]))
-            except KeyError:
-                out.append(self.whole([text])[0].tobytes())
-        return out
+    # The library writes the space byte as this letter.
+    return WordIds(encode, {i: token.startswith("Ġ") for token, i in library.get_vocab(with_added_tokens=True).items()})
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> None:
@@ -148,26 +110,25 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if "words" not in own:
-            own["words"] = WordIds(own["tokenizer"])
-        end, before = np.array([END_ID], "<u4").tobytes(), 0
+            own["words"] = word_ids(own["tokenizer"])
+        end, before = np.array([END_ID], "<u4"), 0
         doc_ids, ends, held = [], [0], []
 
         def segment() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{
                 "part": part, "before": before, "n_ids": ends[-1], "doc_ids": doc_ids, "ends": ends[1:],
-                "levels": addressable(np.frombuffer(b"".join(held), "<u4"))}], SEGMENT)
+                "levels": addressable(np.concatenate(held))}], SEGMENT)
 
         for batch in batches:
             part = batch["part"][0].as_py() if len(batch) else None
-            for some in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, len(batch), TEXTS_AT_ONCE)):
-                for doc_id, ids in zip(some["doc_id"].to_pylist(), own["words"].encoded([t or "" for t in some["text"].to_pylist()])):
-                    doc_ids.append(doc_id)
-                    ends.append(ends[-1] + len(ids) // 4 + 1)
-                    held += (ids, end)
-                    if ends[-1] >= SEGMENT_IDS:
-                        yield segment()
-                        before += ends[-1]
-                        doc_ids, ends, held = [], [0], []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), own["words"](batch["text"])):
+                doc_ids.append(doc_id)
+                ends.append(ends[-1] + len(ids) + 1)
+                held += (ids, end)
+                if ends[-1] >= SEGMENT_IDS:
+                    yield segment()
+                    before += ends[-1]
+                    doc_ids, ends, held = [], [0], []
         if doc_ids:
             yield segment()
 
@@ -187,7 +148,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for segment in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
                 starts = [0, *segment["ends"]]
-                ids = [ids_between(segment["levels"], a, b).tobytes() for a, b in zip(starts, segment["ends"])]
+                raw = ids_between(segment["levels"], 0, starts[-1]).tobytes()
+                ids = [raw[4 * a:4 * b] for a, b in zip(starts, segment["ends"])]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(segment["doc_ids"], pa.int64()), pa.array([segment["start"] + a for a in starts[:-1]], pa.int64()),
                     pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])

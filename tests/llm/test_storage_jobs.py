@@ -12,9 +12,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from deanery.llm import infilling, manifest, token_files
+from deanery.llm import infilling, manifest, token_files, word_ids
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, root string, row string, tree string"
 WORDS = ["the", "of", "River", "stone,", "é", "中文", "😀", "x1", "don't", "'s", "\t", "A\nB", " ", "\x1f", "1,234.5", ""]
@@ -136,6 +137,24 @@ def test_token_files_give_back_every_id(spark, docs, tmp_path, monkeypatch):
         token_files.ids_of(spark, path, -1)
 
 
+@pytest.mark.parametrize("size", [1, 900, 1 << 20])
+def test_token_files_encode_each_distinct_word_once(monkeypatch, size):
+    monkeypatch.setattr(word_ids, "BYTES_AT_ONCE", size)
+    monkeypatch.setattr(word_ids, "WORDS_AT_ONCE", 7)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        words = token_files.word_ids(file.read())
+    plain, seen = words.encode, []
+    words.encode = lambda text: seen.append(text) or plain(text)
+    pick = random.Random(8)
+    texts = TEXTS + [" ".join(pick.choice(WORDS) for _ in range(pick.randrange(9))) for _ in range(500)]
+    assert [ids.tolist() for ids in words(pa.array(["cut off", *texts])[1:])] == [plain(text or "").tolist() for text in texts]
+    seen.clear()
+    assert len(list(words(pa.array([f"Row {i % 9} of the same old words" for i in range(300)])))) == 300
+    if size == 1 << 20:
+        assert " ".join(seen).split().count("old") == 1
+    assert list(words(pa.array([], pa.string()))) == []
+
+
 def test_token_files_with_repeated_ids_or_no_rows(spark, tmp_path):
     rows = [(None, "a"), (None, None), (5, "b c"), (5, "b c"), (5, "d")]
     token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "some"))
