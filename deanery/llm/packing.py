@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deanery.llm.byte_bpe import PATTERN, TextEncoder, vocabulary
 from deanery.llm.simhash import near_duplicate_groups
+from deanery.llm.word_ids import WordIds
 
 CAPACITY = 2048
 LOT_ROWS = 4096
@@ -67,6 +68,11 @@ class Encoder:
         return np.array(self.library.encode_ordinary(text), np.int32)
 
 
+def word_ids(ranks: dict[bytes, int]) -> WordIds:
+    """Ids by the vocabulary ``ranks``."""
+    return WordIds(Encoder(ranks).ids, {i: token.startswith(b" ") for token, i in ranks.items()})
+
+
 def codes(column: pa.ChunkedArray) -> list[int | None]:
     """A small number for each distinct value of ``column``; none for a missing one."""
     return column.combine_chunks().dictionary_encode().indices.to_pylist()
@@ -104,9 +110,9 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, clu
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         own = shared.value
-        if "encoder" not in own:
-            own["encoder"] = Encoder(own["ranks"])
-        ids = [own["encoder"].ids(text or "") for text in lot["text"].to_pylist()]
+        if "words" not in own:
+            own["words"] = word_ids(own["ranks"])
+        ids = [found for texts in lot["text"].chunks for found in own["words"](texts)]
         rest = pa.array([len(i) % capacity for i in ids], pa.int64())
         order = pc.sort_indices(lot.append_column("rest", rest), [
             ("rest", "descending"), *((c, "ascending") for c in ("doc_id", "source", "cluster", "text"))])

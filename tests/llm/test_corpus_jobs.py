@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -359,6 +360,15 @@ def test_packing_texts_of_white_space():
         assert encoder.ids(text).tolist() == own.ids(text).tolist()
 
 
+def test_packing_encodes_each_distinct_word_once():
+    words = packing.word_ids(BYTES)
+    plain, seen = words.encode, []
+    words.encode = lambda text: seen.append(text) or plain(text)
+    texts = [f"Row {i % 9} of the same old words" for i in range(300)] + ["two  spaces", "中" * 99, "a\n b", None]
+    assert [bytes(ids.tolist()).decode() for ids in words(pa.array(texts))] == [text or "" for text in texts]
+    assert [" ".join(seen).count(part) for part in ("old", "spaces", "中")] == [1, 1, 99]
+
+
 def test_packed_pieces_hold_the_texts(spark, docs):
     rows = docs.where("doc_id != 3").selectExpr("doc_id", "source", "doc_id AS cluster", "text")
     texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
